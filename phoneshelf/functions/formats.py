@@ -38,8 +38,8 @@ def is_json(text: Column) -> Column:
     return json_value(text, "string").isNotNull()
 
 
-_LITERAL_ITEM = r"""(?:None|'(?:[^'\\\r\n]++|\\.)*+'|"(?:[^"\\\r\n]++|\\.)*+")"""
-_ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U\p{XDigit}{8}|[0-7]{1,3}|.)"
+_ESCAPE = r"\\(?:x\p{XDigit}{2}|(?:u|U000\p{XDigit}|U0010)\p{XDigit}{4}|[0-7]{1,3}|[^xuU])"
+_LITERAL_ITEM = rf"""(?:None|'(?:[^'\\\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\r\n]++|{_ESCAPE})*+")"""
 
 # What follows the backslash in Python's one-character escapes -> the text it stands for.
 _SHORT_ESCAPES = {
@@ -64,7 +64,7 @@ def _list_pattern(item: str) -> str:
 def _unescaped(escape: Column) -> Column:
     body = F.substr(escape, F.lit(2))
     return (
-        F.when(body.rlike("^[xuU]."), character(F.substr(escape, F.lit(3)), 16))
+        F.when(body.rlike("^[xuU]"), character(F.substr(escape, F.lit(3)), 16))
         .when(body.rlike("^[0-7]"), character(body, 8))
         .otherwise(look_up(body, _SHORT_ESCAPES))
     )

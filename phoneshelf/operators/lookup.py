@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phoneshelf.operators.shaping import all_known, having
 from phoneshelf.sources.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.phoneshelf.lookup.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
+_SLICES_PER_TASK = 16
 
 
 class Lookup:
@@ -20,7 +22,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = checkpoint(table)
+        self.table = checkpoint(having(table, *keys))
         size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
         self.is_small = (size or 0) <= limit
@@ -32,8 +34,10 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = F.broadcast(self._hot_keys(rows))
-        salts = F.coalesce("_salts", F.lit(1))
+        slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = F.broadcast(self._hot_keys(rows, slices))
+        # Rows with a null key match nothing, but would otherwise crowd into one task as well.
+        salts = F.when(all_known(*self.keys), F.coalesce("_salts", F.lit(1))).otherwise(slices)
         dealt = rows.join(hot, self.keys, "left").select(
             *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
         )
@@ -42,9 +46,8 @@ class Lookup:
         )
         return dealt.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+    def _hot_keys(self, rows: DataFrame, slices: int) -> DataFrame:
         """Keys with more rows than one slice of the join; there are fewer of them than slices."""
-        slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slice_rows = max(rows.count() / slices, 1)
         sizes = rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / slice_rows).alias("_salts"))
         return checkpoint(sizes.where(F.col("_salts") > 1))

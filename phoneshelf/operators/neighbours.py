@@ -3,7 +3,7 @@
 1. Items at the same place collapse into one point, so a crowd of equal items costs nothing.
 2. A bounded sample cuts space into cells that hold about equally many points.
 3. Each cell finds, for each of its points, a radius that is sure to contain enough neighbours, and
-   sends the point to every cell which that radius reaches: mostly just its own.
+   sends the point to every cell which that radius reaches: its own and a few adjoining ones.
 4. Each cell answers its visitors, and the best answers per point are kept.
 """
 

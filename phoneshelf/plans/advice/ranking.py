@@ -86,9 +86,12 @@ def learn_personal_ranking(
     labels = {"label": F.col("is_pick").cast("int"), "is_held_out": lot("wish", SEED) < HELD_OUT_SHARE}
     examples = checkpoint(_candidates(shoppers, phones).withColumns({**features, **labels}))
 
+    training = examples.where(~F.col("is_held_out"))
+    if training.isEmpty():
+        raise ValueError("There are no shoppers with candidate phones to learn from.")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     learner = Pipeline(stages=[assembler, LogisticRegression(maxIter=20, regParam=0.001)])
-    model = learner.fit(examples.where(~F.col("is_held_out")))
+    model = learner.fit(training)
     model.write().overwrite().save(child(out_dir, "ranking_model"))
 
     scored = model.transform(examples).withColumn("score", F.get(vector_to_array("probability"), 1))
