@@ -1,6 +1,6 @@
 """Small expression helpers that the other modules share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def percent(part: Column, whole: ColumnOrName) -> Column:
     return F.try_divide(100.0 * part, whole)
 
 
+def row_hash(values: Sequence[ColumnOrName], seed: int = 0) -> Column:
+    """64 bits that stand for the values. Spark's hash skips nulls, so their places are added."""
+    return F.xxhash64(F.lit(seed), F.array(*map(F.isnull, values)), *values)
+
+
 def utc_day(instant: ColumnOrName) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone is."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

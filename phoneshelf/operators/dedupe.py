@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phoneshelf.functions.basics import row_hash
+
 
 def first_copies(rows: DataFrame, id_column: str) -> DataFrame:
     """One row for each set of rows that differ only in their id: its smallest id and ``copies``."""
@@ -16,12 +18,6 @@ def first_copies(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def _fingerprint(columns: Sequence[str]) -> list[Column]:
-    """128 bits that stand for the values. Spark's hash skips nulls, so their places are added."""
-    null_places = F.array(*map(F.isnull, columns))
-    return [F.xxhash64(F.lit(half), null_places, *columns).alias(f"_half{half}") for half in (0, 1)]
-
-
 def once_per_distinct_row(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep`` and the number of ``copies`` of each distinct row.
 
@@ -29,11 +25,9 @@ def once_per_distinct_row(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     chance that any two different ones share a fingerprint is about one in 10^15.
     """
     others = [name for name in rows.columns if name not in keep]
-    return (
-        rows.groupBy(*_fingerprint(others), *keep)
-        .agg(F.count("*").alias("copies"))
-        .select(*keep, "copies")
-    )
+    fingerprint = [row_hash(others, half).alias(f"_half{half}") for half in (0, 1)]
+    distinct = rows.groupBy(*fingerprint, *keep).agg(F.count("*").alias("copies"))
+    return distinct.select(*keep, "copies")
 
 
 def newest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:

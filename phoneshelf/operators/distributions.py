@@ -13,6 +13,9 @@ from phoneshelf.operators.frequencies import known_values
 from phoneshelf.operators.quantiles import weighted_mean
 from phoneshelf.sources.workspace import checkpoint
 
+HISTOGRAM_BINS = 30
+DENSITY_POINTS = 200
+
 _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 10  # bandwidths; farther out, the kernel is below 10^-21 of its peak
 
@@ -21,7 +24,7 @@ def _numbered(rows: DataFrame, name: str, count: int) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
 
 
-def histograms(counts: DataFrame, bins: int) -> DataFrame:
+def histograms(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins over each attribute's range, empty ones included; the last is closed.
 
     Returns ``attribute``, ``bin_no``, ``bin_low``, ``bin_high`` and ``weight``.
@@ -69,7 +72,7 @@ def _curve_shapes(known: DataFrame, points: int) -> DataFrame:
     )
 
 
-def densities(counts: DataFrame, points: int) -> DataFrame:
+def densities(counts: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     """A Gaussian kernel density estimate with Scott's bandwidth, at evenly spaced points.
 
     Values closer than a 64th of the bandwidth are first merged into their centre of mass, and each

@@ -25,6 +25,12 @@ def value_counts(rows: DataFrame, columns: Sequence[str], kind: str = "double")
     )
 
 
+def counts_by_group(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
+    """The ``weight`` of each ``value`` of one numeric column within each group."""
+    value = F.col(column).cast("double").alias("value")
+    return rows.groupBy(*groups, value).agg(F.count("*").alias("weight"))
+
+
 def known_values(counts: DataFrame) -> DataFrame:
     """A frequency table without its rows for null."""
     return counts.where(F.isnotnull("value"))

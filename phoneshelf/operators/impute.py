@@ -1,6 +1,6 @@
 """Values that fill the gaps of numeric columns, chosen by a rule per column."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,11 +31,20 @@ class Mean:
 
     digits: int | None = None
 
+    def of(self, value: Column, weight: Column) -> Column:
+        """The aggregate, kept within the values' range so that a constant column stays constant."""
+        mean = F.least(F.greatest(weighted_mean(value, weight), F.min(value)), F.max(value))
+        return mean if self.digits is None else F.bround(mean, self.digits)
+
 
 @dataclass(frozen=True)
 class Minimum:
     """The smallest value."""
 
+    def of(self, value: Column, _weight: Column) -> Column:
+        """The aggregate."""
+        return F.min(value)
+
 
 Rule = ByFrequency | Mean | Minimum
 
@@ -49,8 +58,9 @@ def _frequency_picks(counts: DataFrame, rules: Mapping[str, ByFrequency]) -> Dat
         .where(F.col("attribute").isin(*rules))
         .withColumn("standing", F.col("weight") * look_up("attribute", direction))
     )
+    order = ["standing", "value"]
     return (
-        top_per_group(candidates, ["attribute"], ["standing", "value"], max(wanted.values()), "rank")
+        top_per_group(candidates, ["attribute"], order, max(wanted.values()), "rank")
         .where(F.col("rank") <= look_up("attribute", wanted))
         .select("attribute", F.col("value").alias("picked"))
     )
@@ -59,10 +69,7 @@ def _frequency_picks(counts: DataFrame, rules: Mapping[str, ByFrequency]) -> Dat
 def _statistic(rule: Rule) -> Column:
     if isinstance(rule, ByFrequency):
         return F.avg("picked")
-    if isinstance(rule, Minimum):
-        return F.min("value")
-    mean = weighted_mean(F.col("value"), F.col("weight"))
-    return mean if rule.digits is None else F.bround(mean, rule.digits)
+    return rule.of(F.col("value"), F.col("weight"))
 
 
 def fill_values(counts: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
@@ -87,17 +94,13 @@ def fit_fills(counts: DataFrame, rules: Mapping[str, Rule]) -> Fills:
     return {row.attribute: row.fill_value for row in fill_values(counts, rules).collect()}
 
 
-def column_means(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> Fills:
-    """The columns' means from one pass, without a frequency table.
-
-    A mean is kept within the column's range, so that rounding cannot make a constant column vary.
-    """
-
-    def mean(name: str) -> Column:
-        estimate = weighted_mean(F.col(name), F.col(weight)) if weight else F.avg(name)
-        return F.least(F.greatest(estimate, F.min(name)), F.max(name)).alias(name)
-
-    return rows.agg(*map(mean, columns)).first().asDict()
+def direct_fills(
+    rows: DataFrame, rules: Mapping[str, Mean | Minimum], weight: str | None = None
+) -> Fills:
+    """Like ``fit_fills``, but from one pass over the rows, for rules that need no frequencies."""
+    times = F.col(weight) if weight else F.lit(1)
+    fills = [rule.of(F.col(name), times).alias(name) for name, rule in rules.items()]
+    return rows.agg(*fills).first().asDict()
 
 
 def fill_gaps(rows: DataFrame, fills: Fills) -> DataFrame:

@@ -1,68 +1,71 @@
-"""For each query, the best few items that meet all of its conditions: exact, by equi-joins alone.
+"""For each query, the best few items that meet all of its conditions, without pairing them all.
 
 A condition asks that an item's value equal the query's, or be at least the query's. A null in the
 query asks nothing; a null in the item fails whatever is asked.
 
-Queries are never compared with items. Instead this builds a range tree as a table:
-
-* A value becomes a level, the number of queried thresholds that it meets.
-* Levels are grouped into blocks at a few scales, and each combination of blocks and of equal or
-  ignored values is a node that keeps only its own best few items.
-* "At least level t" is a short list of whole blocks, so a query is a short list of nodes, and its
-  answer is among their items.
-
-Work therefore grows with the number of items plus the number of queries, not with their product.
+1. A value becomes a *level*: the number of queried thresholds that it meets. Items with the same
+   values and levels suit the same queries, so only the best few of them are kept.
+2. Queries and items meet in *panels*: one for each combination of equal values that is asked for.
+   Where a condition has very many levels, these are written as digits and the panels are split by
+   the leading digits. A panel is thus a small grid with a few items per point, whatever the data.
+3. A task answers all queries of a panel from bitmaps of its items.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phoneshelf.operators import bitmaps
 from phoneshelf.operators.frequencies import known_values, value_counts
 from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.ordering import running_totals, sorted_blocks, top_per_group
 
-_MAX_FAN_OUT = 16
+# Tasks receive that module's code with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(bitmaps)
+
+PANEL_POINTS = 1 << 16
 _ANY_VALUE = "*"
 
 
 @dataclass(frozen=True)
 class _Axis:
-    """The levels 0 to ``top`` of one condition, in blocks of ``fan_out ** scale`` levels."""
+    """The ``levels`` of one condition, written with this many ``digits``.
 
-    top: int
+    An item's level is at least a query's if they differ at most in the last digit and the item's is
+    no smaller, or else if the item has the greater digit where they first differ.
+    """
 
-    @property
-    def scales(self) -> int:
-        return max(math.ceil(math.log(self.top + 1, _MAX_FAN_OUT)), 1)
+    levels: int
+    digits: int = 1
 
     @property
-    def fan_out(self) -> int:
-        return math.ceil((self.top + 1) ** (1 / self.scales))
-
-    def _block(self, index: Column, scale: int) -> Column:
-        return index * self.scales + scale
-
-    def blocks_around(self, level: Column) -> Column:
-        """The block at each scale that contains the level."""
-        scales = range(self.scales)
-        return F.array(*(self._block(F.floor(level / self.fan_out**s), s) for s in scales))
-
-    def blocks_from(self, level: Column) -> Column:
-        """Disjoint blocks that together cover this level and all above it."""
-        stretches = []
-        for scale in range(self.scales):
-            width = self.fan_out**scale
-            first, last = F.ceil(level / width), F.lit(self.top // width)
-            if scale < self.scales - 1:
-                last = F.least(last, F.ceil(first / self.fan_out) * self.fan_out - 1)
-            ends = self._block(first, scale), self._block(last, scale)
-            blocks = F.sequence(*ends, F.lit(self.scales))
-            stretches.append(F.when(first <= last, blocks).otherwise(F.array()))
-        return F.concat(*stretches)
+    def base(self) -> int:
+        return math.ceil(self.levels ** (1 / self.digits))
+
+    def places(self, level: Column, is_query: bool) -> Column:
+        """For each digit, the ``panel`` of the levels that agree before it, and the ``digit``."""
+
+        def place(position: int) -> Column:
+            leading = F.floor(level / self.base**position)
+            panel = F.floor(leading / self.base) * self.digits + position
+            digit = leading % self.base + int(is_query and position > 0)
+            return F.struct(panel.alias("panel"), digit.alias("digit"))
+
+        return F.array(*map(place, range(self.digits)))
+
+
+def _axes(levels: Mapping[str, int], panel_points: int) -> dict[str, _Axis]:
+    """The fewest digits per condition with which a panel has at most ``panel_points`` points."""
+    axes = {name: _Axis(count) for name, count in levels.items()}
+    while math.prod(axis.base for axis in axes.values()) > max(panel_points, 2 ** len(axes)):
+        widest = max(axes, key=lambda name: axes[name].base)
+        axes[widest] = replace(axes[widest], digits=axes[widest].digits + 1)
+    return axes
 
 
 class _Levels:
@@ -76,12 +79,12 @@ class _Levels:
         totals = running_totals(blocks, ["attribute"], ["value"], "asked")
         levels = totals.select("attribute", "value", "running_total")
         self.lookup = Lookup(levels.toDF("_column", "_value", "_level"), ["_column", "_value"])
-        tops = dict(self.lookup.table.groupBy("_column").max("_level").collect())
-        self.axes = {name: _Axis(tops.get(name, 0)) for name in columns}
+        highest = dict(self.lookup.table.groupBy("_column").max("_level").collect())
+        self.counts = {name: highest.get(name, 0) + 1 for name in columns}
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The rows with levels in place of values; null is level 0."""
-        for name in self.axes:
+        for name in self.counts:
             keyed = rows.withColumns({"_column": F.lit(name), "_value": rows[name].cast("double")})
             found = self.lookup.join(keyed).withColumn(name, F.coalesce("_level", F.lit(0)))
             rows = found.select(*rows.columns)
@@ -89,33 +92,64 @@ class _Levels:
 
 
 def _tagged(name: str) -> Column:
-    """A join key for a value that must be equal; null gives the key of "any value"."""
+    """A key for a value that must be equal; null gives the key of "any value"."""
     return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(_ANY_VALUE))
 
 
+def _in_panels(rows: DataFrame, axes: Mapping[str, _Axis], is_query: bool) -> DataFrame:
+    """Each row once per ``panel`` that it belongs to, with digits in place of its levels."""
+    for name, axis in axes.items():
+        rows = rows.withColumn(name, F.explode(axis.places(F.col(name), is_query)))
+    panel = F.concat_ws("/", *(F.col(name).panel for name in axes))
+    return rows.withColumns({"panel": panel, **{name: F.col(name).digit for name in axes}})
+
+
+def _best(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """For each key, the best item of each of its ``count`` best families."""
+    families = rows.groupBy(*keys, "family").agg(F.min("merit").alias("merit"))
+    return top_per_group(families, keys, ["merit"], count, "rank")
+
+
 def best_matches(
-    queries: DataFrame, items: DataFrame, equal: Sequence[str], at_least: Sequence[str], count: int
+    queries: DataFrame,
+    items: DataFrame,
+    equal: Sequence[str],
+    at_least: Sequence[str],
+    count: int,
+    panel_points: int = PANEL_POINTS,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``family`` and ``merit`` of each query's best matching items.
 
     Both tables have the columns ``equal`` and ``at_least``. ``queries`` has a unique ``query_id``.
     ``items`` has a ``merit``, of which the smallest is best, and a ``family``, of which only the
-    best match counts. Both are read twice.
+    best match counts. Both are read more than once.
     """
-    node = [*equal, *at_least]
-
-    def best(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        families = rows.groupBy(*keys, "family").agg(F.min("merit").alias("merit"))
-        return top_per_group(families, keys, ["merit"], count, "rank")
-
+    at_least, point = list(at_least), [*reversed(at_least), *equal]
     levels = _Levels(queries, items, at_least)
+    axes = _axes(levels.counts, panel_points)
     tags = {name: _tagged(name) for name in equal}
-    entries = best(levels.of(items).withColumns(tags), node)
-    probes = levels.of(queries).withColumns(tags)
+    asked = levels.of(queries).withColumns(tags)
+
+    offered = _best(levels.of(items).withColumns(tags), point, count)
     for name in equal:
         own_and_any = F.array_distinct(F.array(name, F.lit(_ANY_VALUE)))
-        entries = entries.withColumn(name, F.explode(own_and_any))
-    for name, axis in levels.axes.items():
-        entries = entries.withColumn(name, F.explode(axis.blocks_around(F.col(name))))
-        probes = probes.withColumn(name, F.explode(axis.blocks_from(F.col(name))))
-    return best(probes.join(best(entries, node), node), ["query_id"])
+        offered = offered.withColumn(name, F.explode(own_and_any))
+    wanted = queries.withColumns(tags).select(*equal).distinct()
+    offered = _best(offered.join(wanted, list(equal), "left_semi"), point, count).drop("rank")
+
+    def answer(panel_queries: pa.Table, panel_items: pa.Table) -> pa.Table:
+        ranking = panel_items.sort_by("merit")
+        query, rank, item = bitmaps.first_matches(panel_queries, ranking, at_least, "family", count)
+        found = ranking.select(["family", "merit"]).take(item)
+        found = found.append_column("query_id", panel_queries["query_id"].take(query))
+        return found.append_column("rank", [rank])
+
+    schema = items.select("family", "merit").schema.add(queries.schema["query_id"])
+    answers = (
+        _in_panels(asked, axes, is_query=True)
+        .groupBy(*equal, "panel")
+        .cogroup(_in_panels(offered, axes, is_query=False).groupBy(*equal, "panel"))
+        .applyInArrow(answer, schema.add("rank", "integer"))
+    )
+    in_several_panels = any(axis.digits > 1 for axis in axes.values())
+    return _best(answers, ["query_id"], count) if in_several_panels else answers

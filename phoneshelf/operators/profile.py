@@ -1,4 +1,4 @@
-"""Profiles of any table: its size, its gaps and its numeric columns."""
+"""Profiles of any table: its size, its columns, its gaps and its numbers."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from phoneshelf.functions.basics import percent
+from phoneshelf.functions.basics import look_up, percent
 from phoneshelf.operators.frequencies import known_values, value_counts, with_every_attribute
 from phoneshelf.operators.ordering import top
 from phoneshelf.operators.quantiles import summarise
@@ -33,6 +33,28 @@ def size_check(copies: DataFrame, column_count: int, min_rows: int, min_columns:
     )
 
 
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Each column's type, its exact numbers of values and of distinct values, and its mode.
+
+    The mode is ``top_value``, as text; among equally frequent values it is the smallest.
+    """
+    counts = known_values(value_counts(rows, rows.columns, "string"))
+    is_numeric = F.col("attribute").isin(numeric_columns(rows))
+    number = F.when(is_numeric, F.col("value")).cast("double")
+    return (
+        with_every_attribute(counts, rows.columns)
+        .groupBy("attribute")
+        .agg(
+            look_up("attribute", dict(rows.dtypes)).alias("data_type"),
+            F.sum("weight").alias("value_count"),
+            F.count("value").alias("distinct_count"),
+            F.min_by("value", F.struct(-F.col("weight"), number, "value")).alias("top_value"),
+            F.max("weight").alias("top_count"),
+        )
+        .withColumnRenamed("attribute", "column_name")
+    )
+
+
 def missing_values(rows: DataFrame) -> DataFrame:
     """Every column's ``missing_count`` and ``missing_pct``, ranked from the emptiest."""
     names = rows.columns

@@ -1,6 +1,6 @@
 """Exact quantiles and box statistics of groups of any size.
 
-The input has the group columns, a non-null ``value`` and its ``weight``. Spark's ``percentile``
+``counts`` has the group columns, a non-null ``value`` and its ``weight``. Spark's ``percentile``
 would gather all distinct values of a group in one task's memory; here they stay spread over sorted
 blocks, and a running total tells which of them stand at the wanted positions.
 """
@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phoneshelf.operators.frequencies import counts_by_group
 from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.ordering import running_totals, sorted_blocks
 
@@ -19,7 +20,8 @@ _FENCE_REACH = 1.5  # interquartile ranges
 
 def weighted_mean(value: Column, weight: Column) -> Column:
     """The aggregate mean of the non-null values, each counted ``weight`` times."""
-    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+    total = F.sum(value.cast("double") * weight)
+    return F.try_divide(total, F.sum(F.when(value.isNotNull(), weight)))
 
 
 def _quantile(fraction: float) -> Column:
@@ -56,7 +58,7 @@ def summarise(
     return _summarised(sorted_blocks(counts, groups, ["value"]), groups, quantiles)
 
 
-def with_fences(summary: DataFrame) -> DataFrame:
+def _with_fences(summary: DataFrame) -> DataFrame:
     """Add ``low_fence`` and ``high_fence``, beyond which a value is an outlier."""
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     reach = _FENCE_REACH * (upper - lower)
@@ -69,7 +71,7 @@ def box_stats(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     A whisker ends at the last value within its fence, but never inside the box.
     """
     blocks = sorted_blocks(counts, groups, ["value"])
-    boxes = Lookup(with_fences(_summarised(blocks, groups, QUARTILES)), groups)
+    boxes = Lookup(_with_fences(_summarised(blocks, groups, QUARTILES)), groups)
     is_inside = F.col("value").between(F.col("low_fence"), F.col("high_fence"))
     inside = F.when(is_inside, F.col("value"))
     return (
@@ -81,3 +83,22 @@ def box_stats(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
             F.sum(F.when(is_inside, 0).otherwise(F.col("weight"))).alias("outlier_count"),
         )
     )
+
+
+def outliers(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
+    """The rows whose non-null ``column`` is beyond a fence of their group's box.
+
+    Added are the ``side``, ``low`` or ``high``, and the ``fence`` that the value has passed.
+    """
+    value, low, high = F.col(column), F.col("low_fence"), F.col("high_fence")
+    fences = _with_fences(summarise(counts_by_group(rows, groups, column), groups))
+    return (
+        Lookup(fences.select(*groups, low, high), groups)
+        .join(rows, "inner")
+        .where(~value.between(low, high))
+        .select(
+            *rows.columns,
+            F.when(value < low, "low").otherwise("high").alias("side"),
+            F.when(value < low, low).otherwise(high).alias("fence"),
+        )
+    )

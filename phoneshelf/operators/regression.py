@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+BAND_POINTS = 100
+
 _Z_95 = 1.959964
 
 # Merging the running means of several tasks leaves a constant column with a standard deviation of
@@ -71,11 +73,13 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _squared_residuals(line, y: str) -> Column:
-    """A fitted line with the range of x and its squared residuals times 1, d and d squared,
-    where d is how far a row's x lies from the mean."""
-    x = F.when(F.isnotnull(y), F.col(line.x_name)).cast("double")
-    squared = (F.col(y) - (line.intercept + line.slope * x)) ** 2
+def _squared_residuals(line: Row) -> Column:
+    """A fitted line with the range of its x and three sums of its squared residuals.
+
+    In ``e0``, ``e1`` and ``e2`` they are weighted by that power of x's distance from its mean.
+    """
+    x = F.when(F.isnotnull(line.y_name), F.col(line.x_name)).cast("double")
+    squared = (F.col(line.y_name) - (line.intercept + line.slope * x)) ** 2
     lever = x - line.mean_x
     fixed = ("x_name", "pair_count", "mean_x", "sxx", "slope", "intercept")
     return F.struct(
@@ -88,15 +92,17 @@ def _squared_residuals(line, y: str) -> Column:
     )
 
 
-def confidence_bands(rows: DataFrame, xs: Sequence[str], y: str, points: int) -> DataFrame:
-    """The 95 percent band around the least-squares line of ``y`` on each of ``xs``.
+def confidence_bands(
+    rows: DataFrame, pairs: Sequence[tuple[str, str]], points: int = BAND_POINTS
+) -> DataFrame:
+    """The 95 percent band around the least-squares line of each ``(x, y)`` pair of columns.
 
     Resampling the rows converges on White's heteroscedasticity-consistent standard error, which
     takes two passes in all instead of one for every resample. A constant x has no band.
 
     Returns ``x_name``, ``point_no``, ``x``, ``fitted``, ``band_low`` and ``band_high``.
     """
-    lines = fit_lines(rows, [(x, y) for x in xs]).where(F.isnotnull("slope")).collect()
+    lines = fit_lines(rows, pairs).where(F.isnotnull("slope")).collect()
     if not lines:
         figures = "x double, fitted double, band_low double, band_high double"
         return rows.sparkSession.createDataFrame([], f"x_name string, point_no int, {figures}")
@@ -106,7 +112,7 @@ def confidence_bands(rows: DataFrame, xs: Sequence[str], y: str, points: int) ->
     margin = _Z_95 * F.sqrt(F.greatest(variance, F.lit(0.0)))
     fitted = F.col("intercept") + F.col("slope") * x
     return (
-        rows.agg(F.array(*(_squared_residuals(line, y) for line in lines)).alias("lines"))
+        rows.agg(F.array(*map(_squared_residuals, lines)).alias("lines"))
         .select(F.inline("lines"))
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .select(

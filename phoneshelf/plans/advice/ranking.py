@@ -28,7 +28,7 @@ from phoneshelf.sources.tables import read_table, save_table
 from phoneshelf.sources.workspace import checkpoint, child, output_folder
 
 # A shopper's candidates are their picks, and those they would get by giving up each of these.
-CONCESSIONS = (("brand", "os_family"), ("ram", "storage", "battery"), ("thrift", "is_used"), TERMS)
+CONCESSIONS = (("brand", "os_family"), ("ram", "storage", "battery"), ("thrift", "newness"), TERMS)
 HELD_OUT_SHARE = 0.2
 SEED = 42
 

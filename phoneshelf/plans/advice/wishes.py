@@ -12,10 +12,10 @@ from phoneshelf.sources.workspace import checkpoint
 
 PICKS = 5
 
-# The terms in which wishes and phones are compared. ``thrift`` is the negated price, which turns a
-# budget into a lower bound like the others.
-EQUAL_TERMS = ("brand", "os_family", "is_used")
-MINIMUM_TERMS = ("ram", "storage", "battery", "thrift")
+# The terms in which wishes and phones are compared. ``newness`` is 1 for a new phone and 0 for a
+# used one, and ``thrift`` is the negated price, so that both wishes are lower bounds like the rest.
+EQUAL_TERMS = ("brand", "os_family")
+MINIMUM_TERMS = ("newness", "ram", "storage", "battery", "thrift")
 TERMS = (*EQUAL_TERMS, *MINIMUM_TERMS)
 
 
@@ -24,7 +24,7 @@ def shopper_wishes(shoppers: DataFrame) -> DataFrame:
     wish = F.struct(
         F.lower(trim("brand")).alias("brand"),
         F.lower(trim("os_family")).alias("os_family"),
-        F.when(~F.col("accepts_used"), False).alias("is_used"),
+        F.when(~F.col("accepts_used"), 1).alias("newness"),
         F.col("min_ram").alias("ram"),
         F.col("min_storage").alias("storage"),
         F.col("min_battery").alias("battery"),
@@ -48,7 +48,7 @@ def phones_on_sale(listings: DataFrame) -> DataFrame:
         merit.alias("merit"),
         F.lower(trim("hang_dien_thoai")).alias("brand"),
         F.lower(word("he_dieu_hanh", 0)).alias("os_family"),
-        F.col("la_dien_thoai_cu").alias("is_used"),
+        (~F.col("la_dien_thoai_cu")).cast("int").alias("newness"),
         "ram",
         F.col("bo_nho_trong").alias("storage"),
         F.col("dung_luong_pin").alias("battery"),

@@ -9,6 +9,7 @@ from phoneshelf.plans.exploration.estimates import (
 from phoneshelf.plans.exploration.filling import (
     attribute_densities,
     attribute_histograms,
+    attribute_markers,
     imputation_values,
     top_spec_values,
 )
@@ -16,6 +17,7 @@ from phoneshelf.plans.exploration.prepare import prepare_exploration_table
 from phoneshelf.plans.exploration.profiles import (
     attribute_value_counts,
     category_profile,
+    column_overview,
     missing_value_profile,
     numeric_profile,
 )
@@ -31,11 +33,13 @@ from phoneshelf.plans.exploration.shares import (
 __all__ = [
     "attribute_densities",
     "attribute_histograms",
+    "attribute_markers",
     "attribute_value_counts",
     "brand_share_bucketed",
     "camera_totals",
     "category_profile",
     "colour_popularity",
+    "column_overview",
     "cpu_family_share",
     "dataset_size_gate",
     "dedupe_listings",

@@ -1,15 +1,12 @@
--- uses: filled_numbers
+-- uses: charted_numbers
 WITH ranges AS (
     SELECT attribute, if(min(number) = max(number), 0.5, 0) AS margin,
            min(number) - margin AS lo, max(number) + margin AS hi
-    FROM filled_numbers
-    WHERE attribute IN ('thoi_gian_bao_hanh', 'danh_gia', 'so_luong_binh_luan',
-                        'kich_thuoc_man_hinh', 'dung_luong_pin', 'do_sang_man_hinh',
-                        'rear_total', 'front_total')
+    FROM charted_numbers
     GROUP BY attribute
 ), binned AS (
     SELECT attribute, least(floor(30 * (number - lo) / (hi - lo)), 29) AS bin_no, count(*) AS n
-    FROM filled_numbers JOIN ranges USING (attribute)
+    FROM charted_numbers JOIN ranges USING (attribute)
     GROUP BY ALL
 )
 SELECT attribute, bin_no, lo + bin_no * (hi - lo) / 30 AS bin_low,

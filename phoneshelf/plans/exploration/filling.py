@@ -10,6 +10,7 @@ from phoneshelf.operators.distributions import densities, histograms
 from phoneshelf.operators.frequencies import known_values, value_counts
 from phoneshelf.operators.impute import ByFrequency, Mean, fill_counts, fill_values, fit_fills
 from phoneshelf.operators.ordering import top_per_group
+from phoneshelf.operators.quantiles import summarise
 from phoneshelf.plans.exploration.archive import (
     CAMERA_TOTALS,
     camera_total_columns,
@@ -39,8 +40,6 @@ CHARTED_COLUMNS = (
     "dung_luong_pin",
     "do_sang_man_hinh",
 )
-HISTOGRAM_BINS = 30
-DENSITY_POINTS = 200
 
 
 def filled_prices() -> dict[str, Column]:
@@ -84,10 +83,15 @@ def top_spec_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of warranty, rating, comments, battery, screen size, brightness and cameras."""
-    bins = histograms(_charted_counts(spark, data_dir), HISTOGRAM_BINS)
+    bins = histograms(_charted_counts(spark, data_dir))
     return bins.withColumnRenamed("weight", "listing_count")
 
 
 def attribute_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density curves that go with ``attribute_histograms``."""
-    return densities(_charted_counts(spark, data_dir), DENSITY_POINTS)
+    return densities(_charted_counts(spark, data_dir))
+
+
+def attribute_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The means and quartiles to mark on ``attribute_histograms``, and so taken after filling."""
+    return summarise(known_values(_charted_counts(spark, data_dir)), ["attribute"])

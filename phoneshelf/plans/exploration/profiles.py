@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from phoneshelf.operators.frequencies import known_values, value_counts, value_shares
 from phoneshelf.operators.ordering import ranked
-from phoneshelf.operators.profile import describe_numbers, missing_values
+from phoneshelf.operators.profile import describe_columns, describe_numbers, missing_values
 from phoneshelf.operators.quantiles import QUARTILES
 from phoneshelf.plans.exploration.archive import dedupe_listings, distinct_listings
 from phoneshelf.schema import LISTING, NUMERIC_COLUMNS
@@ -76,6 +76,11 @@ def profile_categories(distinct: DataFrame) -> DataFrame:
     )
 
 
+def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at every column: its type, how many values it has and which is most common."""
+    return describe_columns(dedupe_listings(spark, data_dir).select(*LISTING))
+
+
 def missing_value_profile(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

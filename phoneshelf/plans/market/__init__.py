@@ -6,8 +6,11 @@ from phoneshelf.plans.market.brands import (
     top_models_of_top_brands,
 )
 from phoneshelf.plans.market.customers import (
+    comment_outliers,
     comments_by_discount,
+    customer_trend_bands,
     discount_comment_trend,
+    discount_density,
     discount_histogram,
     rating_by_warranty,
 )
@@ -25,14 +28,18 @@ from phoneshelf.plans.market.specs import (
     encode_spec_scores,
     pair_plot_sample,
     spec_price_correlations,
+    spec_score_densities,
 )
 
 __all__ = [
     "brand_mean_price",
+    "comment_outliers",
     "comments_by_discount",
     "cpu_scores",
+    "customer_trend_bands",
     "design_term_counts",
     "discount_comment_trend",
+    "discount_density",
     "discount_histogram",
     "encode_spec_scores",
     "explore_price_relations",
@@ -44,6 +51,7 @@ __all__ = [
     "price_trend_lines",
     "rating_by_warranty",
     "spec_price_correlations",
+    "spec_score_densities",
     "top_brands_by_comments",
     "top_designs",
     "top_models_of_top_brands",

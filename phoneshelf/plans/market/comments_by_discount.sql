@@ -1,16 +1,8 @@
--- uses: listing_discounts
-WITH boxes AS (
-    SELECT discount > 0 AS is_discounted, quantile_cont(comments, [0.25, 0.5, 0.75]) AS q
-    FROM listing_discounts
-    GROUP BY ALL
-), placed AS (
-    SELECT *, comments BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS inside
-    FROM listing_discounts JOIN boxes ON is_discounted = (discount > 0)
-)
+-- uses: boxed_comments
 SELECT is_discounted, count(*) AS listing_count, avg(comments) AS mean_comments,
        q[1] AS lower_quartile, q[2] AS median_value, q[3] AS upper_quartile,
        least(min(comments) FILTER (inside), q[1]) AS whisker_low,
        greatest(max(comments) FILTER (inside), q[3]) AS whisker_high,
        count(*) FILTER (NOT inside) AS outlier_count
-FROM placed
+FROM boxed_comments
 GROUP BY is_discounted, q

@@ -1,42 +1,51 @@
 """Whether discounts draw comments, and whether longer warranties go with better ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phoneshelf.operators.distributions import histograms
-from phoneshelf.operators.frequencies import value_counts
-from phoneshelf.operators.quantiles import box_stats
-from phoneshelf.operators.regression import fit_lines
+from phoneshelf.operators.distributions import densities, histograms
+from phoneshelf.operators.frequencies import counts_by_group, value_counts
+from phoneshelf.operators.quantiles import box_stats, outliers
+from phoneshelf.operators.regression import confidence_bands, fit_lines
 from phoneshelf.operators.shaping import having
 from phoneshelf.sources.tables import read_table
 from phoneshelf.sources.workspace import checkpoint
 
-DISCOUNT_BINS = 30
+_COMMENTS = "so_luong_binh_luan"
+_COMMENT_TREND = ("reduction", _COMMENTS)
+_RATING_TREND = ("thoi_gian_bao_hanh", "danh_gia")
+
+
+def _with_discount(listings: DataFrame) -> DataFrame:
+    """Add the ``discount``, of any sign, ``is_discounted``, and the ``reduction`` if it is."""
+    discount = F.col("gia_cu") - F.col("gia_moi")
+    return listings.withColumns(
+        {
+            "discount": discount,
+            "is_discounted": discount > 0,
+            "reduction": F.when(discount > 0, discount),
+        }
+    )
 
 
 def _discounts(listings: DataFrame) -> DataFrame:
-    """Each listing with both prices and a comment count, and its ``discount``, of any sign."""
-    known = having(listings, "gia_cu", "gia_moi", "so_luong_binh_luan")
-    return known.select((known.gia_cu - known.gia_moi).alias("discount"), "so_luong_binh_luan")
+    """The listings that have both prices and a comment count, with their discount."""
+    return _with_discount(having(listings, "gia_cu", "gia_moi", _COMMENTS))
+
+
+def _discount_counts(listings: DataFrame) -> DataFrame:
+    return checkpoint(value_counts(_discounts(listings), ["discount"]))
 
 
 def discount_bins(listings: DataFrame) -> DataFrame:
     """The histogram of the discounts."""
-    counts = checkpoint(value_counts(_discounts(listings), ["discount"]))
-    bins = histograms(counts, DISCOUNT_BINS)
+    bins = histograms(_discount_counts(listings))
     return bins.drop("attribute").withColumnRenamed("weight", "listing_count")
 
 
 def comment_boxes(listings: DataFrame) -> DataFrame:
     """Mean and box statistics of the comment counts, for discounted and for other listings."""
-    counts = (
-        _discounts(listings)
-        .groupBy(
-            (F.col("discount") > 0).alias("is_discounted"),
-            F.col("so_luong_binh_luan").cast("double").alias("value"),
-        )
-        .agg(F.count("*").alias("weight"))
-    )
+    counts = counts_by_group(_discounts(listings), ["is_discounted"], _COMMENTS)
     return box_stats(counts, ["is_discounted"]).withColumnsRenamed(
         {"value_count": "listing_count", "mean_value": "mean_comments"}
     )
@@ -44,11 +53,9 @@ def comment_boxes(listings: DataFrame) -> DataFrame:
 
 def discount_trend(listings: DataFrame) -> DataFrame:
     """The correlation of discount and comments, and their line over the true reductions."""
-    discount = F.col("discount")
-    rows = _discounts(listings).withColumn("reduction", F.when(discount > 0, discount))
-    lines = fit_lines(rows, [(x, "so_luong_binh_luan") for x in ("discount", "reduction")])
+    lines = fit_lines(_discounts(listings), [("discount", _COMMENTS), _COMMENT_TREND])
 
-    def figure(x: str, name: str):
+    def figure(x: str, name: str) -> Column:
         return F.max(F.when(F.col("x_name") == x, F.col(name)))
 
     return lines.agg(
@@ -63,7 +70,7 @@ def discount_trend(listings: DataFrame) -> DataFrame:
 def warranty_ratings(listings: DataFrame) -> DataFrame:
     """The mean rating per warranty length, beside the trend over all rated listings."""
     rated = having(listings, "danh_gia")
-    line = fit_lines(rated, [("thoi_gian_bao_hanh", "danh_gia")])
+    line = fit_lines(rated, [_RATING_TREND])
     return (
         rated.groupBy("thoi_gian_bao_hanh")
         .agg(F.count("*").alias("listing_count"), F.avg("danh_gia").alias("mean_rating"))
@@ -77,11 +84,24 @@ def discount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return discount_bins(read_table(spark, data_dir, "phone_listings"))
 
 
+def discount_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smooth density curve that goes with ``discount_histogram``."""
+    counts = _discount_counts(read_table(spark, data_dir, "phone_listings"))
+    return densities(counts).drop("attribute")
+
+
 def comments_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the comment counts of discounted and other listings."""
     return comment_boxes(read_table(spark, data_dir, "phone_listings"))
 
 
+def comment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings whose comment count lies beyond the whiskers of ``comments_by_discount``."""
+    discounts = _discounts(read_table(spark, data_dir, "phone_listings"))
+    commented = discounts.select("row_id", "is_discounted", _COMMENTS)
+    return outliers(commented, ["is_discounted"], _COMMENTS)
+
+
 def discount_comment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether larger price reductions go with more comments."""
     return discount_trend(read_table(spark, data_dir, "phone_listings"))
@@ -90,3 +110,13 @@ def discount_comment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_by_warranty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether longer warranties go with better ratings."""
     return warranty_ratings(read_table(spark, data_dir, "phone_listings"))
+
+
+def customer_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 95 percent confidence bands of comments over reduction and of rating over warranty.
+
+    Where a flat line fits inside a band, the trend may be chance.
+    """
+    listings = _with_discount(read_table(spark, data_dir, "phone_listings"))
+    bands = confidence_bands(listings, [_COMMENT_TREND, _RATING_TREND])
+    return bands.withColumnRenamed("x_name", "attribute")

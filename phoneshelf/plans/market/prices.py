@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phoneshelf.operators.lookup import Lookup
-from phoneshelf.operators.quantiles import box_stats, summarise, with_fences
+from phoneshelf.operators.frequencies import counts_by_group
+from phoneshelf.operators.quantiles import box_stats, outliers
 from phoneshelf.operators.regression import confidence_bands, correlation_matrix, fit_lines
 from phoneshelf.operators.shaping import having
 from phoneshelf.sources.tables import read_table, save_tables
@@ -12,9 +12,9 @@ from phoneshelf.sources.workspace import output_folder
 
 RELATED_COLUMNS = ("gia_moi", "dung_luong_pin", "ram", "bo_nho_trong", "kich_thuoc_man_hinh")
 MEMORY_COLUMNS = ("ram", "bo_nho_trong")
-BAND_POINTS = 100
 
 _MEMORY_SIZE = ("attribute", "attribute_value")
+_PRICE_TRENDS = [(name, "gia_moi") for name in MEMORY_COLUMNS]
 
 
 def _by_memory_size(listings: DataFrame) -> DataFrame:
@@ -22,12 +22,7 @@ def _by_memory_size(listings: DataFrame) -> DataFrame:
     sizes = having(listings, "gia_moi").unpivot(
         ["row_id", "gia_moi"], list(MEMORY_COLUMNS), *_MEMORY_SIZE
     )
-    return having(sizes, "attribute_value")
-
-
-def _price_counts(sized: DataFrame) -> DataFrame:
-    price = F.col("gia_moi").cast("double").alias("value")
-    return sized.groupBy(*_MEMORY_SIZE, price).agg(F.count("*").alias("weight"))
+    return having(sizes.select("attribute", "row_id", "attribute_value", "gia_moi"), *_MEMORY_SIZE)
 
 
 def price_correlations(listings: DataFrame) -> DataFrame:
@@ -37,14 +32,15 @@ def price_correlations(listings: DataFrame) -> DataFrame:
 
 def price_lines(listings: DataFrame) -> DataFrame:
     """The least-squares lines of price on RAM and on storage."""
-    lines = fit_lines(having(listings, "gia_moi"), [(name, "gia_moi") for name in MEMORY_COLUMNS])
+    lines = fit_lines(having(listings, "gia_moi"), _PRICE_TRENDS)
     r2 = (F.col("correlation") ** 2).alias("r2")
     return lines.select(F.col("x_name").alias("attribute"), "pair_count", "slope", "intercept", r2)
 
 
 def price_boxes(listings: DataFrame) -> DataFrame:
     """Box statistics of price for each RAM size and each storage size."""
-    boxes = box_stats(_price_counts(_by_memory_size(listings)), _MEMORY_SIZE)
+    counts = counts_by_group(_by_memory_size(listings), _MEMORY_SIZE, "gia_moi")
+    boxes = box_stats(counts, _MEMORY_SIZE)
     return boxes.drop("mean_value").withColumnRenamed("value_count", "listing_count")
 
 
@@ -56,7 +52,7 @@ def price_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 95 percent confidence band around each of the ``price_trend_lines``."""
     priced = having(read_table(spark, data_dir, "phone_listings"), "gia_moi")
-    bands = confidence_bands(priced, MEMORY_COLUMNS, "gia_moi", BAND_POINTS)
+    bands = confidence_bands(priced, _PRICE_TRENDS)
     return bands.withColumnsRenamed({"x_name": "attribute", "fitted": "fitted_price"})
 
 
@@ -68,21 +64,7 @@ def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings priced beyond the fences of the box for their RAM or storage size."""
     sized = _by_memory_size(read_table(spark, data_dir, "phone_listings"))
-    fences = with_fences(summarise(_price_counts(sized), _MEMORY_SIZE))
-    price, low, high = F.col("gia_moi"), F.col("low_fence"), F.col("high_fence")
-    return (
-        Lookup(fences.select(*_MEMORY_SIZE, low, high), _MEMORY_SIZE)
-        .join(sized, "inner")
-        .where(~price.between(low, high))
-        .select(
-            "attribute",
-            "row_id",
-            "attribute_value",
-            price,
-            F.when(price < low, "low").otherwise("high").alias("side"),
-            F.when(price < low, low).otherwise(high).alias("fence"),
-        )
-    )
+    return outliers(sized, _MEMORY_SIZE, "gia_moi")
 
 
 def explore_price_relations(

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phoneshelf.functions import scores
+from phoneshelf.operators.distributions import densities
 from phoneshelf.operators.encode import frequency_codes
-from phoneshelf.operators.impute import Fills, column_means, fill_gaps
+from phoneshelf.operators.frequencies import value_counts
+from phoneshelf.operators.impute import Fills, Mean, Minimum, direct_fills, fill_gaps
 from phoneshelf.operators.ordering import top
 from phoneshelf.operators.regression import fit_lines
 from phoneshelf.operators.sampling import draw
@@ -36,18 +38,17 @@ SCORES = (
     "front_score",
     "rear_score",
 )
-_MEAN_FILLED_COLUMNS = (
-    "ram",
-    "bo_nho_trong",
-    "dung_luong_pin",
-    "kich_thuoc_man_hinh",
-    "tan_so_quet",
-    "do_sang_man_hinh",
-    "cong_suat_sac",
-)
 SAMPLE_SIZE = 1_000
 SAMPLE_SEED = 7
 
+_FROM_LONG_TEXT = ("cpu_score", "front_score", "rear_score")
+_CHIP_RULES = {"process_nm": Mean(), "clock_ghz": Mean()}
+_SCORE_RULES = {
+    name: Minimum() if name == "so_the_sim" else Mean()
+    for name in SCORES
+    if name not in _FROM_LONG_TEXT
+}
+
 
 def _chip_figures() -> dict[str, Column]:
     return {"process_nm": scores.process_nm("cpu"), "clock_ghz": scores.clock_ghz("cpu")}
@@ -76,13 +77,13 @@ class SpecScorer:
 
     def __init__(self, priced: DataFrame):
         chips = checkpoint(_chips(priced))
-        self.chip_means = column_means(chips, ["process_nm", "clock_ghz"], weight="count")
+        self.chip_means = direct_fills(chips, _CHIP_RULES, weight="count")
         self.screens = frequency_codes(priced, "loai_man_hinh", "screen_score")
         labelled = self.screens.join(priced).withColumns(_label_scores())
+        scored_chips = _with_cpu_score(chips, self.chip_means)
         self.fills = {
-            **column_means(_with_cpu_score(chips, self.chip_means), ["cpu_score"], weight="count"),
-            **column_means(labelled, [*_label_scores(), "screen_score", *_MEAN_FILLED_COLUMNS]),
-            "so_the_sim": priced.agg(F.min("so_the_sim")).first()[0],
+            **direct_fills(scored_chips, {"cpu_score": Mean()}, weight="count"),
+            **direct_fills(labelled, _SCORE_RULES),
         }
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def spec_correlations(listings: DataFrame) -> DataFrame:
 def cpu_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each priced listing's chip: the clock speed of all cores over the process size."""
     priced = having(read_table(spark, data_dir, "phone_listings"), "gia_moi")
-    means = column_means(_chips(priced), ["process_nm", "clock_ghz"], weight="count")
+    means = direct_fills(_chips(priced), _CHIP_RULES, weight="count")
     scored = _with_cpu_score(spread(priced).withColumns(_chip_figures()), means)
     return scored.select("row_id", "process_nm", "clock_ghz", "cpu_score")
 
@@ -139,3 +140,9 @@ def pair_plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     priced = having(read_table(spark, data_dir, "phone_listings"), "gia_moi")
     return SpecScorer(priced).score(draw(priced, "row_id", SAMPLE_SIZE, SAMPLE_SEED))
+
+
+def spec_score_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The density curves of price and every score: the diagonal of the grid of scatter plots."""
+    scored = spec_scores(read_table(spark, data_dir, "phone_listings"))
+    return densities(checkpoint(value_counts(scored, ["gia_moi", *SCORES])))

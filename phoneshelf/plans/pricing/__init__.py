@@ -8,12 +8,13 @@ from phoneshelf.plans.pricing.evaluation import (
     price_model_forest,
     price_model_tree,
 )
-from phoneshelf.plans.pricing.features import build_model_table, train_test_split
+from phoneshelf.plans.pricing.features import build_model_table, category_codes, train_test_split
 from phoneshelf.plans.pricing.serving import predict_missing_prices
 
 __all__ = [
     "boosting_error_curve",
     "build_model_table",
+    "category_codes",
     "compare_price_models",
     "predict_missing_prices",
     "price_feature_importance",

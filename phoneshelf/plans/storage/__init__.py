@@ -1,5 +1,6 @@
-"""Delivered files, the object store, the warehouse and the current catalog."""
+"""Delivered files, the archive, the object store, the warehouse and the current catalog."""
 
+from phoneshelf.plans.storage.archive import build_listing_archive
 from phoneshelf.plans.storage.catalog import upsert_current_catalog
 from phoneshelf.plans.storage.deliveries import (
     publish_product_messages,
@@ -10,6 +11,7 @@ from phoneshelf.plans.storage.export import export_listings_to_store
 from phoneshelf.plans.storage.warehouse import load_listing_warehouse
 
 __all__ = [
+    "build_listing_archive",
     "export_listings_to_store",
     "load_listing_warehouse",
     "publish_product_messages",

@@ -1,10 +1,10 @@
 """Publishing the listing archive to an object store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from phoneshelf.functions.basics import row_hash
 from phoneshelf.operators.shaping import spread
-from phoneshelf.schema import TABLES
 from phoneshelf.sources.csv_folder import read_csv, write_csv
 from phoneshelf.sources.tables import read_table
 from phoneshelf.sources.workspace import child, output_folder
@@ -14,17 +14,25 @@ class ExportMismatch(RuntimeError):
     """What arrived in the store is not what was sent."""
 
 
-def _checksum(rows: DataFrame) -> DataFrame:
+def _checksum(rows: DataFrame) -> list[Column]:
     """The number of rows and the sum of their hashes, with empty text taken as null."""
     values = [F.nullif(name, F.lit("")) if kind == "string" else name for name, kind in rows.dtypes]
-    return rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(20, 0)")))
+    total = F.sum(row_hash(values).cast("decimal(20, 0)"))
+    return [F.count("*").alias("rows"), total.cast("string").alias("checksum")]
 
 
-def verify_export(sent: DataFrame, arrived: DataFrame) -> None:
-    """Raise ``ExportMismatch`` unless both hold the same rows; neither is shuffled."""
-    first, second = _checksum(sent).union(_checksum(arrived)).collect()
-    if tuple(first) != tuple(second):
-        raise ExportMismatch(f"Row count and checksum differ: {tuple(first)} and {tuple(second)}")
+def export_verified(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as CSV and return them as read back; ``ExportMismatch`` if they differ.
+
+    The checksum of what is sent is taken during the write, so the source is read only once.
+    """
+    sent = Observation()
+    write_csv(rows.observe(sent, *_checksum(rows)), path)
+    arrived = read_csv(rows.sparkSession, path, dict(rows.dtypes))
+    found = arrived.agg(*_checksum(arrived)).first().asDict()
+    if found != sent.get:
+        raise ExportMismatch(f"Sent {sent.get}, but {path} holds {found}.")
+    return arrived
 
 
 def export_listings_to_store(
@@ -34,9 +42,6 @@ def export_listings_to_store(
 
     ``out_dir`` is the store's root: a folder, or a URI such as ``s3a://bucket``.
     """
-    listings = read_table(spark, data_dir, "phone_listings")
+    listings = spread(read_table(spark, data_dir, "phone_listings"))
     path = child(output_folder(spark, out_dir, "store"), "raw", "listings")
-    write_csv(spread(listings), path)
-    arrived = read_csv(spark, path, TABLES["phone_listings"])
-    verify_export(listings, arrived)
-    return arrived
+    return export_verified(listings, path)

@@ -8,8 +8,9 @@ import re
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from phoneshelf.schema import MESSAGE, ddl
 from phoneshelf.sources.workspace import find_paths
@@ -58,12 +59,12 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic retains."""
-        return self._subscribed(spark.read)
+        return self._subscribed(spark, spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, and those still to come, as a stream."""
         reader = spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch)
-        return self._subscribed(reader)
+        return self._subscribed(spark, reader)
 
     def publish(self, messages: DataFrame) -> None:
         """Send rows of ``msg_key`` and ``payload``, and wait until all replicas have them."""
@@ -71,11 +72,15 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
         records.write.format("kafka").options(**options).save()
 
-    def _subscribed(self, reader) -> DataFrame:
+    def _subscribed(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader
+    ) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            # Splits the offsets of a topic with few or uneven partitions over all cores.
+            "minPartitions": spark.sparkContext.defaultParallelism,
         }
         return kafka_messages(reader.format("kafka").options(**options).load())
 

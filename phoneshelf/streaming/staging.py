@@ -90,7 +90,7 @@ def stream_drop_repeats(
     unique = NumberedFolders(child(consumer.out_dir, "unique_messages"), "batch")
     tallies = NumberedFolders(child(consumer.out_dir, "message_tallies"), "batch")
     messages = having(consumer.messages(), "payload")
-    consumer.run(messages.writeStream.foreachBatch(partial(_store_unseen, unique, tallies)))
+    consumer.for_each_batch(messages, partial(_store_unseen, unique, tallies))
     return (
         tallies.read(spark, _TALLY)
         .groupBy(*_SAME_MESSAGE, "payload_bytes")
