@@ -5,7 +5,7 @@ a phone is a good example for a shopper if it is among that shopper's picks. Wha
 much a missed wish costs against rating and popularity, which lets it order near misses too.
 """
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -91,8 +91,10 @@ def learn_personal_ranking(
         raise ValueError("There are no shoppers with candidate phones to learn from.")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     learner = Pipeline(stages=[assembler, LogisticRegression(maxIter=20, regParam=0.001)])
-    model = learner.fit(training)
-    model.write().overwrite().save(child(out_dir, "ranking_model"))
+    model_path = child(out_dir, "ranking_model")
+    learner.fit(training).write().overwrite().save(model_path)
+    # A freshly fitted model holds on to the session, which cannot always be sent to the tasks.
+    model = PipelineModel.load(model_path)
 
     scored = model.transform(examples).withColumn("score", F.get(vector_to_array("probability"), 1))
     order = [F.desc("score"), "row_id"]

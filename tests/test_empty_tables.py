@@ -30,6 +30,7 @@ FIXED_ROW_COUNTS = {
     "spec_price_correlations": 14,
     "explore_price_relations": 25,
     "missing_value_profile": 26,
+    "column_overview": 26,
 }
 
 

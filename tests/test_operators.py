@@ -12,7 +12,7 @@ from phoneshelf.operators import cells, neighbours
 from phoneshelf.operators.dedupe import once_per_distinct_row
 from phoneshelf.operators.encode import indicator_vocabulary, one_hot
 from phoneshelf.operators.frequencies import value_counts
-from phoneshelf.operators.impute import ByFrequency, Mean, Minimum, column_means, fit_fills
+from phoneshelf.operators.impute import ByFrequency, Mean, Minimum, direct_fills, fit_fills
 from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.matching import best_matches
 from phoneshelf.operators.ordering import BLOCK, ranked, sorted_blocks
@@ -109,7 +109,7 @@ def test_fill_rules(spark):
 
 def test_a_constant_column_has_no_correlation_despite_rounding(spark):
     frame = spark.range(0, 9_973, 1, 7).withColumn("same", F.lit(6.67))
-    assert column_means(frame, ["same"]) == {"same": 6.67}
+    assert direct_fills(frame, {"same": Mean()}) == {"same": 6.67}
     lines = fit_lines(frame, [("same", "id"), ("id", "same")]).collect()
     assert [line.correlation for line in lines] == [None, None]
     assert [line.slope for line in lines] == [None, pytest.approx(0)]

@@ -14,9 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from phoneshelf.plans import storage
+from phoneshelf.plans.storage import export
 from phoneshelf.plans.storage.catalog import Catalog
 from phoneshelf.plans.storage.deliveries import LISTING_FILE, MISSING_WORDS
-from phoneshelf.plans.storage.export import ExportMismatch, verify_export
 from phoneshelf.schema import RECORD_FIELDS
 from phoneshelf.sources.csv_folder import read_csv, write_csv
 from phoneshelf.sources.tables import read_table
@@ -210,11 +210,12 @@ def test_export_replaces_the_earlier_one(spark, data_dir, small_dir, tmp_path):
     assert list((tmp_path / "new" / "store" / "raw").rglob("*.csv"))
 
 
-def test_export_fails_loudly(spark, tmp_path):
+def test_export_fails_loudly(spark, tmp_path, monkeypatch):
     with pytest.raises(AnalysisException):
         storage.export_listings_to_store(spark, str(tmp_path / "missing"), tmp_path)
-    with pytest.raises(ExportMismatch):
-        verify_export(spark.range(5), spark.range(1, 6))
+    monkeypatch.setattr(export, "read_csv", lambda *_: spark.range(1, 6))
+    with pytest.raises(export.ExportMismatch):
+        export.export_verified(spark.range(5), str(tmp_path / "altered"))
 
 
 def test_catalog_is_the_same_for_any_loads_in_any_order(spark, tmp_path):
