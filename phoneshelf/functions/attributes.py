@@ -43,7 +43,7 @@ def _quantity(text: ColumnOrName, unit: str) -> Column:
 
 
 def _scaled_if_below(number: Column, limit: int, factor: int) -> Column:
-    return F.when(number < limit, number * factor).otherwise(number)
+    return number * F.when(number < limit, factor).otherwise(1)
 
 
 def brand(name: ColumnOrName) -> Column:
@@ -85,18 +85,15 @@ def storage_gb(text: ColumnOrName) -> Column:
     return _scaled_if_below(first_number(text), 2, _UNIT_STEP)
 
 
-def _label_sizes(label: ColumnOrName) -> Column:
-    return F.slice(matches(label, NUMBER), 1, 2).cast("array<double>")
-
-
 def label_ram_gb(label: ColumnOrName) -> Column:
     """RAM from a memory label such as ``6-128GB``; a label with one number names none."""
-    return F.try_element_at(_label_sizes(label), F.lit(-2))
+    return first_match(label, rf"\A\D*+({NUMBER})\D++\d", 1).cast("double")
 
 
 def label_storage_gb(label: ColumnOrName) -> Column:
     """Storage from a memory label such as ``6-128GB`` or ``1TB``; below 4 means terabytes."""
-    return _scaled_if_below(F.try_element_at(_label_sizes(label), F.lit(-1)), 4, _UNIT_STEP)
+    size = first_match(label, rf"(?:{NUMBER}\D++)?({NUMBER})", 1).cast("double")
+    return _scaled_if_below(size, 4, _UNIT_STEP)
 
 
 def screen_inches(text: ColumnOrName) -> Column:

@@ -15,8 +15,8 @@ def _bitmap(flags: np.ndarray) -> int:
 
 def first_matches(
     queries: pa.Table, items: pa.Table, columns: list[str], family: str, count: int
-) -> np.ndarray:
-    """Query rows, ranks from 1 and item rows of the first ``count`` items that suit each query.
+) -> tuple[pa.Array, pa.Array]:
+    """The rows of the first ``count`` items that suit each query, as list offsets and values.
 
     An item suits if it reaches the query's value in all ``columns`` and no earlier item of its
     ``family`` does.
@@ -32,13 +32,11 @@ def first_matches(
     def unrelated(item: int) -> int:
         return _bitmap(families != families[item])
 
-    found = []
-    for query, minimums in enumerate(zip(*queries.select(columns).to_pydict().values())):
+    offsets, found = [0], []
+    for minimums in zip(*queries.select(columns).to_pydict().values(), strict=True):
         suitable = reduce(and_, (reaching(*condition) for condition in enumerate(minimums)))
-        for rank in range(1, count + 1):
-            if not suitable:
-                break
-            first = (suitable ^ (suitable - 1)).bit_length() - 1
-            found.append((query, rank, first))
-            suitable &= unrelated(first)
-    return np.array(found, dtype=np.int32).reshape(-1, 3).T
+        while suitable and len(found) < offsets[-1] + count:
+            found.append((suitable & -suitable).bit_length() - 1)
+            suitable &= unrelated(found[-1])
+        offsets.append(len(found))
+    return pa.array(offsets, pa.int32()), pa.array(found, pa.int32())

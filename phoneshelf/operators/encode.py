@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phoneshelf.operators.frequencies import counts_of
 from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.ordering import ranked
 
 MAX_INDICATORS = 20_000
 
 
-def frequency_codes(rows: DataFrame, column: str, code: str) -> Lookup:
-    """Each non-null category with the number of rows that have it."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias(code))
-    return Lookup(counts, [column])
+def frequency_codes(counts: DataFrame, column: str, code: str) -> Lookup:
+    """Each non-null category of a frequency table's ``column``, with how many rows have it."""
+    return Lookup(counts_of(counts, column, code), [column])
 
 
 def label_codes(counts: DataFrame) -> DataFrame:
@@ -28,15 +28,18 @@ def indicator_names(columns: Sequence[str]) -> Column:
     return F.array(*(F.concat(F.lit(f"{name}_"), name) for name in columns))
 
 
-def indicator_vocabulary(rows: DataFrame, column: str, limit: int = MAX_INDICATORS) -> list[str]:
-    """All names in a column of ``indicator_names``, sorted.
+def indicator_vocabulary(
+    rows: DataFrame, column: str, min_rows: float = 1, limit: int = MAX_INDICATORS
+) -> list[str]:
+    """The names that at least ``min_rows`` rows have in a column of ``indicator_names``, sorted.
 
     Each becomes a column or a feature, so more than ``limit`` is an error rather than a schema.
     """
-    names = rows.select(F.explode(column).alias("name")).dropna().distinct().take(limit + 1)
+    counts = rows.select(F.explode(column).alias("name")).dropna().groupBy("name").count()
+    names = counts.where(F.col("count") >= min_rows).orderBy("name").take(limit + 1)
     if len(names) > limit:
         raise ValueError(f"More than {limit} categories; fold the rare ones before encoding them.")
-    return sorted(row.name for row in names)
+    return [row.name for row in names]
 
 
 def one_hot(rows: DataFrame, column: str, vocabulary: Sequence[str]) -> DataFrame:

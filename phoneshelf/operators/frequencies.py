@@ -31,6 +31,12 @@ def counts_by_group(rows: DataFrame, groups: Sequence[str], column: str) -> Data
     return rows.groupBy(*groups, value).agg(F.count("*").alias("weight"))
 
 
+def counts_of(counts: DataFrame, attribute: str, weight: str = "weight") -> DataFrame:
+    """One attribute's known values, in a column of its name, with their ``weight``."""
+    own = known_values(counts).where(F.col("attribute") == attribute)
+    return own.select("value", "weight").toDF(attribute, weight)
+
+
 def known_values(counts: DataFrame) -> DataFrame:
     """A frequency table without its rows for null."""
     return counts.where(F.isnotnull("value"))
@@ -43,8 +49,10 @@ def with_every_attribute(counts: DataFrame, attributes: Iterable[str]) -> DataFr
 
 
 def value_shares(counts: DataFrame) -> DataFrame:
-    """Each known value with its ``share_pct``, and its attribute's ``num_values`` and
-    ``missing_pct``. The table is read twice, so pass a checkpointed one."""
+    """Each known value's ``share_pct``, with its attribute's ``num_values`` and ``missing_pct``.
+
+    The table is read twice, so pass a checkpointed one.
+    """
     known = F.sum(F.when(F.isnotnull("value"), F.col("weight")))
     one_row_per_attribute = counts.groupBy("attribute").agg(
         known.alias("known"),

@@ -13,6 +13,12 @@ _BROADCAST_BYTES = 32 << 20
 _SLICES_PER_TASK = 16
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a checkpointed table is small enough to send to every executor."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A table with one row per key, computed once, measured, and then joined to other rows.
 
@@ -23,9 +29,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = checkpoint(having(table, *keys))
-        size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-        self.is_small = (size or 0) <= limit
+        self.is_small = fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` with the table's other columns; ``how`` is ``left`` or ``inner``.

@@ -8,7 +8,8 @@ query asks nothing; a null in the item fails whatever is asked.
 2. Queries and items meet in *panels*: one for each combination of equal values that is asked for.
    Where a condition has very many levels, these are written as digits and the panels are split by
    the leading digits. A panel is thus a small grid with a few items per point, whatever the data.
-3. A task answers all queries of a panel from bitmaps of its items.
+3. A task answers each queried point of a panel once, from bitmaps of the panel's items, and the
+   answers are joined back to the queries. No task ever holds the queries themselves.
 """
 
 import math
@@ -19,11 +20,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from phoneshelf.operators import bitmaps
 from phoneshelf.operators.frequencies import known_values, value_counts
 from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.ordering import running_totals, sorted_blocks, top_per_group
+from phoneshelf.schema import ddl
 
 # Tasks receive that module's code with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(bitmaps)
@@ -110,6 +114,18 @@ def _best(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return top_per_group(families, keys, ["merit"], count, "rank")
 
 
+def _contenders(
+    items: DataFrame, wanted: DataFrame, at_least: Sequence[str], count: int
+) -> DataFrame:
+    """The best items at each point, under every ``wanted`` combination of tags that they suit."""
+    point = [*reversed(at_least), *wanted.columns]
+    offered = _best(items, point, count)
+    for name in wanted.columns:
+        own_and_any = F.array_distinct(F.array(name, F.lit(_ANY_VALUE)))
+        offered = offered.withColumn(name, F.explode(own_and_any))
+    return _best(offered.join(wanted, wanted.columns, "left_semi"), point, count).drop("rank")
+
+
 def best_matches(
     queries: DataFrame,
     items: DataFrame,
@@ -118,38 +134,44 @@ def best_matches(
     count: int,
     panel_points: int = PANEL_POINTS,
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``family`` and ``merit`` of each query's best matching items.
+    """Each query's own columns with the ``rank``, ``family`` and ``merit`` of its best matches.
 
-    Both tables have the columns ``equal`` and ``at_least``. ``queries`` has a unique ``query_id``.
-    ``items`` has a ``merit``, of which the smallest is best, and a ``family``, of which only the
-    best match counts. Both are read more than once.
+    Both tables have the columns ``equal`` and ``at_least``; the other columns of ``queries``
+    identify a query. ``items`` has a ``merit``, of which the smallest is best, and a ``family``, of
+    which only the best match counts. Both are read more than once.
     """
-    at_least, point = list(at_least), [*reversed(at_least), *equal]
+    equal, at_least = list(equal), list(at_least)
+    own = [name for name in queries.columns if name not in equal + at_least]
     levels = _Levels(queries, items, at_least)
     axes = _axes(levels.counts, panel_points)
     tags = {name: _tagged(name) for name in equal}
-    asked = levels.of(queries).withColumns(tags)
 
-    offered = _best(levels.of(items).withColumns(tags), point, count)
-    for name in equal:
-        own_and_any = F.array_distinct(F.array(name, F.lit(_ANY_VALUE)))
-        offered = offered.withColumn(name, F.explode(own_and_any))
     wanted = queries.withColumns(tags).select(*equal).distinct()
-    offered = _best(offered.join(wanted, list(equal), "left_semi"), point, count).drop("rank")
+    offered = _contenders(levels.of(items).withColumns(tags), wanted, at_least, count)
+    asked = _in_panels(levels.of(queries).withColumns(tags), axes, is_query=True)
+    asked = asked.select(*own, F.struct(*equal, "panel", *at_least).alias("point"))
+    best = offered.select(F.array(F.struct("family", "merit")).alias("best"))
+    answered = StructType.fromDDL(ddl(dict(asked.select("point").dtypes + best.dtypes)))
 
-    def answer(panel_queries: pa.Table, panel_items: pa.Table) -> pa.Table:
+    def answer(points: pa.Table, panel_items: pa.Table) -> pa.Table:
         ranking = panel_items.sort_by("merit")
-        query, rank, item = bitmaps.first_matches(panel_queries, ranking, at_least, "family", count)
-        found = ranking.select(["family", "merit"]).take(item)
-        found = found.append_column("query_id", panel_queries["query_id"].take(query))
-        return found.append_column("rank", [rank])
+        offsets, rows = bitmaps.first_matches(points, ranking, at_least, "family", count)
+        found = ranking.select(["family", "merit"]).take(rows).to_struct_array().combine_chunks()
+        lists = pa.ListArray.from_arrays(offsets, found)
+        return pa.table([points["point"], lists], schema=to_arrow_schema(answered))
 
-    schema = items.select("family", "merit").schema.add(queries.schema["query_id"])
     answers = (
-        _in_panels(asked, axes, is_query=True)
+        asked.select("point", "point.*")
+        .distinct()
         .groupBy(*equal, "panel")
         .cogroup(_in_panels(offered, axes, is_query=False).groupBy(*equal, "panel"))
-        .applyInArrow(answer, schema.add("rank", "integer"))
+        .applyInArrow(answer, answered)
+    )
+    matches = (
+        Lookup(answers, ["point"])
+        .join(asked, "inner")
+        .select(*own, F.posexplode("best").alias("place", "match"))
+        .select(*own, "match.*", (F.col("place") + 1).alias("rank"))
     )
     in_several_panels = any(axis.digits > 1 for axis in axes.values())
-    return _best(answers, ["query_id"], count) if in_several_panels else answers
+    return _best(matches, own, count) if in_several_panels else matches

@@ -10,7 +10,6 @@ from phoneshelf.functions.basics import look_up, percent
 from phoneshelf.operators.frequencies import known_values, value_counts, with_every_attribute
 from phoneshelf.operators.ordering import top
 from phoneshelf.operators.quantiles import summarise
-from phoneshelf.sources.workspace import checkpoint
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -71,9 +70,11 @@ def missing_values(rows: DataFrame) -> DataFrame:
     return top(per_column, [F.desc("missing_count"), "column_name"], len(names), "missing_rank")
 
 
-def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``attribute``: ``missing_pct``, extremes, exact quartiles and mean."""
-    counts = checkpoint(value_counts(rows, columns))
+def describe_numbers(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``attribute``: ``missing_pct``, extremes, exact quartiles and mean.
+
+    ``counts`` is the checkpointed frequency table of ``columns``.
+    """
     missing = F.sum(F.when(F.isnull("value"), F.col("weight")))
     gaps = (
         with_every_attribute(counts, columns)

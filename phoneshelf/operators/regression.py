@@ -5,26 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from phoneshelf.operators.shaping import having, name_rows
+
 BAND_POINTS = 100
 
 _Z_95 = 1.959964
 
-# Merging the running means of several tasks leaves a constant column with a standard deviation of
-# a few units in its last digit. Relative to the mean, anything below this is such noise.
-_ROUNDING_NOISE = 1e-14
 
+def _points(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """The complete ``x`` and ``y`` of each ``pair``, and one null point so that none is absent.
 
-def _moments(x: str, y: str) -> Column:
-    return F.struct(
-        F.lit(x).alias("x_name"),
-        F.lit(y).alias("y_name"),
-        F.regr_count(y, x).alias("pair_count"),
-        F.regr_avgx(y, x).alias("mean_x"),
-        F.regr_avgy(y, x).alias("mean_y"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
-    )
+    One narrow aggregate over these compiles and runs faster than a wide one over the rows.
+    """
+    cells = [
+        cell
+        for place, pair in enumerate(pairs)
+        for cell in (F.lit(place), *(F.col(name).cast("double") for name in pair))
+    ]
+    points = rows.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y"))
+    blanks = name_rows(rows.sparkSession, "pair", range(len(pairs)))
+    return having(points, "x", "y").unionByName(blanks, allowMissingColumns=True)
 
 
 def fit_lines(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -34,25 +34,33 @@ def fit_lines(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     pair, with ``x_name``, ``y_name``, ``pair_count``, ``slope``, ``intercept``, Pearson's
     ``correlation`` and the moments behind them. What a constant column leaves undefined is null.
     """
-
-    def unless_constant(squares: str, mean: str) -> Column:
-        noise = F.col("pair_count") * (F.col(mean) * _ROUNDING_NOISE) ** 2
-        return F.when(F.col(squares) > noise, F.col(squares))
-
-    sxx, syy = unless_constant("sxx", "mean_x"), unless_constant("syy", "mean_y")
-    slope = F.col("sxy") / sxx
-    ratio = F.col("sxy") / F.sqrt(sxx * syy)
-    return (
-        rows.agg(F.array(*(_moments(x, y) for x, y in pairs)).alias("pairs"))
-        .select(F.inline("pairs"))
-        .withColumns(
-            {
-                "slope": slope,
-                "intercept": F.col("mean_y") - slope * F.col("mean_x"),
-                "correlation": F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio),
-            }
+    moments = (
+        _points(rows, pairs)
+        .groupBy("pair")
+        .agg(
+            F.get(F.lit([x for x, _ in pairs]), "pair").alias("x_name"),
+            F.get(F.lit([y for _, y in pairs]), "pair").alias("y_name"),
+            F.count("x").alias("pair_count"),
+            F.min("x").alias("least_x"),
+            F.max("x").alias("greatest_x"),
+            F.avg("x").alias("mean_x"),
+            F.avg("y").alias("mean_y"),
+            # Rounding leaves even a constant column with some variance, but never with a range.
+            F.when(F.min("x") < F.max("x"), F.regr_sxx("y", "x")).alias("sxx"),
+            F.when(F.min("y") < F.max("y"), F.regr_syy("y", "x")).alias("syy"),
+            F.regr_sxy("y", "x").alias("sxy"),
         )
     )
+    slope = F.try_divide("sxy", "sxx")
+    ratio = F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy")))
+    in_order = moments.orderBy("pair").limit(len(pairs)).drop("pair")
+    return in_order.withColumns(
+        {
+            "slope": slope,
+            "intercept": F.col("mean_y") - slope * F.col("mean_x"),
+            "correlation": F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio),
+        }
+    )
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -74,18 +82,16 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _squared_residuals(line: Row) -> Column:
-    """A fitted line with the range of its x and three sums of its squared residuals.
+    """A fitted line with three sums of its squared residuals.
 
     In ``e0``, ``e1`` and ``e2`` they are weighted by that power of x's distance from its mean.
     """
-    x = F.when(F.isnotnull(line.y_name), F.col(line.x_name)).cast("double")
+    x = F.col(line.x_name).cast("double")
     squared = (F.col(line.y_name) - (line.intercept + line.slope * x)) ** 2
     lever = x - line.mean_x
-    fixed = ("x_name", "pair_count", "mean_x", "sxx", "slope", "intercept")
+    fixed = ("x_name", "pair_count", "least_x", "greatest_x", "mean_x", "sxx", "slope", "intercept")
     return F.struct(
         *(F.lit(line[name]).alias(name) for name in fixed),
-        F.min(x).alias("low"),
-        F.max(x).alias("high"),
         F.sum(squared).alias("e0"),
         F.sum(squared * lever).alias("e1"),
         F.sum(squared * lever * lever).alias("e2"),
@@ -106,7 +112,8 @@ def confidence_bands(
     if not lines:
         figures = "x double, fitted double, band_low double, band_high double"
         return rows.sparkSession.createDataFrame([], f"x_name string, point_no int, {figures}")
-    x = F.col("low") + F.col("point_no") * (F.col("high") - F.col("low")) / (points - 1)
+    low, high = F.col("least_x"), F.col("greatest_x")
+    x = low + F.col("point_no") * (high - low) / (points - 1)
     level, tilt = 1 / F.col("pair_count"), (x - F.col("mean_x")) / F.col("sxx")
     variance = level**2 * F.col("e0") + 2 * level * tilt * F.col("e1") + tilt**2 * F.col("e2")
     margin = _Z_95 * F.sqrt(F.greatest(variance, F.lit(0.0)))

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Use all cores for costly per-row work on an input with few splits.
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Use all cores for costly per-row work on a scan with few splits.
 
-    An input that already has a split for every core, as any large one does, is not shuffled.
+    A scan with splits for most of the cores, as any large one has, is not shuffled. A stream cannot
+    tell its splits, so it is judged by the batch scan that it is ``like``.
     """
-    if scan.isStreaming:
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * splits <= cores else rows
 
 
 def all_known(*columns: str) -> Column:
@@ -48,6 +48,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def name_rows(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+def name_rows(spark: SparkSession, column: str, names: Iterable[str | int]) -> DataFrame:
     """One row per name, for reports that list a column even when the table has no rows."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))

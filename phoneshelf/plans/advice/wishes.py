@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phoneshelf.functions.text import trim, word
-from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.matching import best_matches
 from phoneshelf.operators.shaping import having, spread
 from phoneshelf.sources.tables import read_table
-from phoneshelf.sources.workspace import checkpoint
 
 PICKS = 5
 
@@ -61,20 +59,14 @@ def picks_for(wishers: DataFrame, phones: DataFrame) -> DataFrame:
 
     Every distinct wish is answered once, however many rows share it.
     """
-    wishes = wishers.select("wish").distinct()
-    queries = checkpoint(wishes.withColumn("query_id", F.monotonically_increasing_id()))
-    matches = best_matches(
-        spread(queries).select("query_id", "wish.*"), phones, EQUAL_TERMS, MINIMUM_TERMS, PICKS
-    )
-    pick = F.struct(
+    queries = wishers.select("*", "wish.*")
+    return best_matches(queries, phones, EQUAL_TERMS, MINIMUM_TERMS, PICKS).select(
+        *wishers.columns,
         F.col("rank").alias("pick_rank"),
         "merit.row_id",
         F.col("family").alias("duong_dan"),
         "merit.gia_moi",
     )
-    picks = matches.groupBy("query_id").agg(F.collect_list(pick).alias("picks"))
-    answers = Lookup(picks.join(queries, "query_id").select("wish", "picks"), ["wish"])
-    return answers.join(wishers, "inner").select(*wishers.columns, F.inline("picks"))
 
 
 def recommend_for_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:

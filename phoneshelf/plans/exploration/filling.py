@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phoneshelf.functions.basics import look_up
+from phoneshelf.functions.scores import camera_total
 from phoneshelf.operators.distributions import densities, histograms
 from phoneshelf.operators.frequencies import known_values, value_counts
 from phoneshelf.operators.impute import ByFrequency, Mean, fill_counts, fill_values, fit_fills
 from phoneshelf.operators.ordering import top_per_group
 from phoneshelf.operators.quantiles import summarise
-from phoneshelf.plans.exploration.archive import (
-    CAMERA_TOTALS,
-    camera_total_columns,
-    distinct_listings,
-)
+from phoneshelf.operators.readings import Readers, Readings
+from phoneshelf.plans.exploration.archive import CAMERA_TOTALS, distinct_listings
+from phoneshelf.sources.tables import read_table
 from phoneshelf.sources.workspace import checkpoint
 
 FILL_RULES = {
@@ -40,6 +39,7 @@ CHARTED_COLUMNS = (
     "dung_luong_pin",
     "do_sang_man_hinh",
 )
+CAMERA_READERS: Readers = {cameras: {name: camera_total} for name, cameras in CAMERA_TOTALS.items()}
 
 
 def filled_prices() -> dict[str, Column]:
@@ -58,8 +58,9 @@ def _filled_counts(distinct: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _charted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = distinct_listings(spark, data_dir, *CHARTED_COLUMNS, *CAMERA_TOTALS.values())
-    charted = distinct.withColumns(camera_total_columns())
+    listings = read_table(spark, data_dir, "phone_listings")
+    cameras = Readings(value_counts(listings, list(CAMERA_READERS), "string"), CAMERA_READERS)
+    charted = cameras.add_to(distinct_listings(spark, data_dir, *CHARTED_COLUMNS, *CAMERA_READERS))
     return checkpoint(_filled_counts(charted, [*CHARTED_COLUMNS, *CAMERA_TOTALS]))
 
 

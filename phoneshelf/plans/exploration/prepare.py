@@ -1,43 +1,58 @@
-"""The whole exploration as one job."""
+"""The whole exploration as one job.
+
+Repeats are removed once. Two frequency tables, of the numbers and of the texts, then give both the
+profiles and everything that preparing the listings needs, so the listings are shuffled only once.
+"""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phoneshelf.concurrency import side_by_side
 from phoneshelf.functions.categories import base_colour
-from phoneshelf.operators.frequencies import value_counts
 from phoneshelf.operators.impute import fill_gaps, fit_fills
 from phoneshelf.operators.lookup import Lookup
+from phoneshelf.operators.readings import Readings
 from phoneshelf.plans.exploration import profiles
-from phoneshelf.plans.exploration.archive import (
-    CAMERA_TOTALS,
-    archive_size,
-    camera_total_columns,
-    dedupe_listings,
+from phoneshelf.plans.exploration.archive import CAMERA_TOTALS, archive_size, dedupe_listings
+from phoneshelf.plans.exploration.filling import (
+    CAMERA_READERS,
+    FILL_RULES,
+    TEXT_FILLS,
+    filled_prices,
 )
-from phoneshelf.plans.exploration.filling import FILL_RULES, TEXT_FILLS, filled_prices
 from phoneshelf.plans.exploration.shares import brand_buckets
 from phoneshelf.schema import LISTING
-from phoneshelf.sources.tables import save_table, save_tables, scratch_table
-from phoneshelf.sources.workspace import checkpoint, child, output_folder
+from phoneshelf.sources.tables import save_tables, scratch_table
+from phoneshelf.sources.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
 
-def prepared_listings(distinct: DataFrame) -> DataFrame:
-    """Distinct listings with gaps filled, colours and brands normalised and cameras totalled."""
-    fills = fit_fills(checkpoint(value_counts(distinct, list(FILL_RULES))), FILL_RULES)
-    brands = brand_buckets(distinct).select("hang_dien_thoai", "brand", "brand_group")
-    branded = Lookup(brands, ["hang_dien_thoai"]).join(distinct)
-    normalised = {"mau_sac": base_colour("mau_sac"), "hang_dien_thoai": F.col("brand")}
+def prepared_listings(distinct: DataFrame, numbers: DataFrame, texts: DataFrame) -> DataFrame:
+    """Distinct listings with gaps filled, colours and brands normalised and cameras totalled.
+
+    ``numbers`` and ``texts`` are the checkpointed frequency tables of those listings.
+    """
+    readings = Readings(texts, {**CAMERA_READERS, "mau_sac": {"colour": base_colour}})
+    brands = brand_buckets(texts).select("hang_dien_thoai", "brand", "brand_group")
+    branded = Lookup(brands, ["hang_dien_thoai"]).join(readings.add_to(distinct))
+    normalised = {"mau_sac": F.col("colour"), "hang_dien_thoai": F.col("brand")}
     return (
-        fill_gaps(branded, {**fills, **TEXT_FILLS})
-        .withColumns({**filled_prices(), **normalised, **camera_total_columns()})
+        fill_gaps(branded, {**fit_fills(numbers, FILL_RULES), **TEXT_FILLS})
+        .withColumns({**filled_prices(), **normalised})
         .select("row_id", *LISTING, "brand_group", *CAMERA_TOTALS)
     )
 
 
+def _check_prices(stored: DataFrame) -> None:
+    for name in filled_prices():
+        if name in stored.columns and stored.where(F.isnull(name)).count():
+            raise RuntimeError(f"Some listings have no {name} even after filling.")
+
+
 def prepare_exploration_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -46,21 +61,23 @@ def prepare_exploration_table(
     Writes ``size_check``, the three profiles taken before filling, and ``prepared_listings``. The
     stored table omits the columns that were more than half empty; the returned rows keep them.
     """
-    out_dir = output_folder(spark, out_dir, "exploration")
     distinct = scratch_table(dedupe_listings(spark, data_dir))
-    reports = save_tables(
-        distinct,
-        out_dir,
-        size_check=archive_size,
-        missing_value_profile=profiles.profile_gaps,
-        numeric_profile=profiles.profile_numbers,
-        category_profile=profiles.profile_categories,
+    texts, numbers, gaps = side_by_side(
+        spark,
+        partial(profiles.text_counts, distinct, *CAMERA_READERS),
+        partial(profiles.number_counts, distinct),
+        partial(checkpoint, profiles.profile_gaps(distinct)),
     )
-    log.info("Size check: %s", reports["size_check"].first().asDict())
-
-    prepared = prepared_listings(distinct)
-    if not prepared.where(F.isnull("gia_moi") | F.isnull("gia_cu")).isEmpty():
-        raise RuntimeError("Some listings have no price even after filling.")
-    sparse = profiles.dropped_columns(reports["missing_value_profile"])
-    save_table(prepared.drop(*sparse), child(out_dir, "prepared_listings"))
+    prepared = prepared_listings(distinct, numbers, texts)
+    stored = save_tables(
+        spark,
+        output_folder(spark, out_dir, "exploration"),
+        numeric_profile=partial(profiles.profile_numbers, numbers),
+        category_profile=partial(profiles.profile_categories, texts),
+        missing_value_profile=lambda: gaps,
+        size_check=partial(archive_size, distinct),
+        prepared_listings=partial(prepared.drop, *profiles.dropped_columns(gaps)),
+    )
+    log.info("Size check: %s", stored["size_check"].first().asDict())
+    _check_prices(stored["prepared_listings"])
     return prepared

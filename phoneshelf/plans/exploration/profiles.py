@@ -54,19 +54,29 @@ def dropped_columns(gaps: DataFrame) -> list[str]:
     return [row.column_name for row in gaps.where("is_dropped").collect()]
 
 
-def profile_numbers(distinct: DataFrame) -> DataFrame:
+def number_counts(distinct: DataFrame) -> DataFrame:
+    """The frequency table of the numeric columns."""
+    return checkpoint(value_counts(distinct, NUMERIC_COLUMNS))
+
+
+def text_counts(distinct: DataFrame, *other_columns: str) -> DataFrame:
+    """The frequency table of the categorical columns and of any other text columns."""
+    return checkpoint(value_counts(distinct, [*CATEGORY_COLUMNS, *other_columns], "string"))
+
+
+def profile_numbers(numbers: DataFrame) -> DataFrame:
     """Missing share, extremes and quartiles of each numeric column to two decimals; its mean."""
     rounded = ["missing_pct", "min_value", *QUARTILES, "max_value"]
-    return describe_numbers(distinct, NUMERIC_COLUMNS).select(
+    return describe_numbers(numbers, NUMERIC_COLUMNS).select(
         F.col("attribute").alias("column_name"),
         *(F.bround(name, 2).alias(name) for name in rounded),
         "mean_value",
     )
 
 
-def profile_categories(distinct: DataFrame) -> DataFrame:
+def profile_categories(texts: DataFrame) -> DataFrame:
     """Every value of each categorical column with its share, to one decimal."""
-    return value_shares(checkpoint(value_counts(distinct, CATEGORY_COLUMNS, "string"))).select(
+    return value_shares(texts.where(F.col("attribute").isin(*CATEGORY_COLUMNS))).select(
         F.col("attribute").alias("column_name"),
         F.col("value").alias("category"),
         F.col("weight").alias("listing_count"),
@@ -98,12 +108,12 @@ def missing_value_profile(
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric column by missing share, extremes, exact quartiles and mean."""
-    return profile_numbers(distinct_listings(spark, data_dir, *NUMERIC_COLUMNS))
+    return profile_numbers(number_counts(distinct_listings(spark, data_dir, *NUMERIC_COLUMNS)))
 
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every categorical column by missing share, number of values and their shares."""
-    return profile_categories(distinct_listings(spark, data_dir, *CATEGORY_COLUMNS))
+    return profile_categories(text_counts(distinct_listings(spark, data_dir, *CATEGORY_COLUMNS)))
 
 
 def attribute_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from phoneshelf.functions import categories
 from phoneshelf.functions.basics import percent
 from phoneshelf.functions.text import word
+from phoneshelf.operators.frequencies import counts_of, value_counts
 from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.ordering import ranked
 from phoneshelf.operators.shaping import with_computed
@@ -88,31 +89,28 @@ def cpu_family_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def brand_buckets(distinct: DataFrame) -> DataFrame:
+def brand_buckets(counts: DataFrame) -> DataFrame:
     """Each spelling of a brand with its ``listing_count`` and three ever coarser names.
 
     ``unified`` merges case variants, ``brand`` folds rare brands into Other, and ``brand_group``
-    folds those with a small market share as well.
+    folds those with a small market share as well. ``counts`` is a checkpointed frequency table.
     """
-    branded = distinct.where(F.isnotnull("hang_dien_thoai"))
-    spellings = checkpoint(_spellings(branded, "hang_dien_thoai"))
+    spellings = counts_of(counts, "hang_dien_thoai", "listing_count")
     listings, total = F.col("brand_listings"), spellings.agg(_listings()).scalar()
-    other = F.lit(categories.OTHER)
+    brand = F.when(listings < MIN_BRAND_LISTINGS, categories.OTHER).otherwise(F.col("unified"))
+    group = F.when(100 * listings < MIN_BRAND_PCT * total, categories.OTHER).otherwise(brand)
     return (
         spellings.withColumn("unified", categories.unified_brand("hang_dien_thoai"))
         .withColumn("brand_listings", F.sum("listing_count").over(Window.partitionBy("unified")))
-        .withColumn("brand", F.when(listings < MIN_BRAND_LISTINGS, other).otherwise(F.col("unified")))
-        .withColumn(
-            "brand_group",
-            F.when(100 * listings < MIN_BRAND_PCT * total, other).otherwise(F.col("brand")),
-        )
+        .withColumns({"brand": brand, "brand_group": group})
     )
 
 
 def brand_share_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market share of each major brand, and of all the others together."""
+    distinct = distinct_listings(spark, data_dir, "hang_dien_thoai")
     return (
-        brand_buckets(distinct_listings(spark, data_dir, "hang_dien_thoai"))
+        brand_buckets(checkpoint(value_counts(distinct, ["hang_dien_thoai"], "string")))
         .groupBy("brand_group")
         .agg(_listings(), F.count_distinct("unified").alias("brand_count"))
         .withColumn("share_pct", _share_among_few())

@@ -1,5 +1,7 @@
 """How price relates to memory, battery and screen size."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,11 +76,12 @@ def explore_price_relations(
 
     Writes ``correlation_matrix``, ``price_trend_lines`` and ``price_box_stats``.
     """
+    listings = read_table(spark, data_dir, "phone_listings")
     tables = save_tables(
-        read_table(spark, data_dir, "phone_listings"),
+        spark,
         output_folder(spark, out_dir, "price-relations"),
-        correlation_matrix=price_correlations,
-        price_trend_lines=price_lines,
-        price_box_stats=price_boxes,
+        correlation_matrix=partial(price_correlations, listings),
+        price_trend_lines=partial(price_lines, listings),
+        price_box_stats=partial(price_boxes, listings),
     )
     return tables["correlation_matrix"]

@@ -1,6 +1,6 @@
 """The market analysis as one job."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,19 @@ from phoneshelf.plans.market import brands, customers, designs, specs
 from phoneshelf.sources.tables import read_table, save_tables
 from phoneshelf.sources.workspace import output_folder
 
+# The tables that the job writes; those with the most steps come first.
+REPORTS = {
+    "specs": specs.spec_correlations,
+    "comments_by_discount": customers.comment_boxes,
+    "brand_price": brands.brand_prices,
+    "discount_histogram": customers.discount_bins,
+    "models": brands.discussed_models,
+    "warranty": customers.warranty_ratings,
+    "discount": customers.discount_trend,
+    "design": designs.design_terms,
+    "brands": brands.discussed_brands,
+}
+
 # Question -> the columns of its table that give an answer's label and figure. A question without a
 # label column has a single answer, labelled with the figure's name.
 ANSWERS = {
@@ -37,17 +50,7 @@ def market_questions_report(
     Writes each question's full table under its name, and beside them ``discount_histogram`` and
     ``comments_by_discount``. Returns the headline figures as ``question``, ``label``, ``answer``.
     """
-    tables = save_tables(
-        read_table(spark, data_dir, "phone_listings"),
-        output_folder(spark, out_dir, "market"),
-        specs=specs.spec_correlations,
-        comments_by_discount=customers.comment_boxes,
-        discount_histogram=customers.discount_bins,
-        discount=customers.discount_trend,
-        warranty=customers.warranty_ratings,
-        brands=brands.discussed_brands,
-        models=brands.discussed_models,
-        design=designs.design_terms,
-        brand_price=brands.brand_prices,
-    )
+    listings = read_table(spark, data_dir, "phone_listings")
+    reports = {name: partial(report, listings) for name, report in REPORTS.items()}
+    tables = save_tables(spark, output_folder(spark, out_dir, "market"), **reports)
     return reduce(DataFrame.union, (_answers(question, tables[question]) for question in ANSWERS))

@@ -1,12 +1,6 @@
-"""Every specification of the priced listings as a number, and how each goes with price.
+"""Every specification of the priced listings as a number, and how each goes with price."""
 
-The statistics that fill gaps come from light passes that read few columns. The costly reading of
-chip and camera text happens once per row, in the last pass.
-"""
-
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phoneshelf.functions import scores
@@ -15,10 +9,11 @@ from phoneshelf.operators.encode import frequency_codes
 from phoneshelf.operators.frequencies import value_counts
 from phoneshelf.operators.impute import Fills, Mean, Minimum, direct_fills, fill_gaps
 from phoneshelf.operators.ordering import top
+from phoneshelf.operators.readings import Readers, Readings
 from phoneshelf.operators.regression import fit_lines
 from phoneshelf.operators.sampling import draw
-from phoneshelf.operators.shaping import having, spread
-from phoneshelf.schema import FRONT_CAMERAS, REAR_CAMERAS
+from phoneshelf.operators.shaping import having
+from phoneshelf.schema import FRONT_CAMERAS, LISTING, REAR_CAMERAS
 from phoneshelf.sources.tables import read_table
 from phoneshelf.sources.workspace import checkpoint
 
@@ -41,22 +36,19 @@ SCORES = (
 SAMPLE_SIZE = 1_000
 SAMPLE_SEED = 7
 
-_FROM_LONG_TEXT = ("cpu_score", "front_score", "rear_score")
-_CHIP_RULES = {"process_nm": Mean(), "clock_ghz": Mean()}
-_SCORE_RULES = {
-    name: Minimum() if name == "so_the_sim" else Mean()
-    for name in SCORES
-    if name not in _FROM_LONG_TEXT
+_CHIP_READERS: Readers = {"cpu": {"process_nm": scores.process_nm, "clock_ghz": scores.clock_ghz}}
+_READERS: Readers = {
+    **_CHIP_READERS,
+    "he_dieu_hanh": {"os_score": scores.system_score},
+    "loai_pin": {"battery_score": scores.battery_score},
+    FRONT_CAMERAS: {"front_score": scores.camera_score},
+    REAR_CAMERAS: {"rear_score": scores.camera_score},
 }
+_NUMBER_RULES = {name: Mean() for name in SCORES if name in LISTING} | {"so_the_sim": Minimum()}
 
 
-def _chip_figures() -> dict[str, Column]:
-    return {"process_nm": scores.process_nm("cpu"), "clock_ghz": scores.clock_ghz("cpu")}
-
-
-def _chips(priced: DataFrame) -> DataFrame:
-    """The figures of each distinct chip description, with the ``count`` of its listings."""
-    return priced.groupBy("cpu").count().withColumns(_chip_figures()).drop("cpu")
+def _means(counts: DataFrame, *columns: str, weight: str = "weight") -> Fills:
+    return direct_fills(counts, dict.fromkeys(columns, Mean()), weight)
 
 
 def _with_cpu_score(rows: DataFrame, means: Fills) -> DataFrame:
@@ -65,45 +57,37 @@ def _with_cpu_score(rows: DataFrame, means: Fills) -> DataFrame:
     return fill_gaps(known, means).withColumn("cpu_score", F.try_divide("clock_ghz", "process_nm"))
 
 
-def _label_scores() -> Mapping[str, Column]:
-    return {
-        "os_score": scores.system_score("he_dieu_hanh"),
-        "battery_score": scores.battery_score("loai_pin"),
-    }
-
-
 class SpecScorer:
-    """Learns frequencies and means from priced listings, and then scores any of those listings."""
+    """Learns frequencies and means from priced listings, and then scores any of those listings.
+
+    Learning takes one pass over the text columns and one over the numbers.
+    """
 
     def __init__(self, priced: DataFrame):
-        chips = checkpoint(_chips(priced))
-        self.chip_means = direct_fills(chips, _CHIP_RULES, weight="count")
-        self.screens = frequency_codes(priced, "loai_man_hinh", "screen_score")
-        labelled = self.screens.join(priced).withColumns(_label_scores())
-        scored_chips = _with_cpu_score(chips, self.chip_means)
+        counts = checkpoint(value_counts(priced, [*_READERS, "loai_man_hinh"], "string"))
+        self.texts = Readings(counts, _READERS)
+        self.screens = frequency_codes(counts, "loai_man_hinh", "screen_score")
+        self.text_means = _means(
+            self.texts.table, "process_nm", "clock_ghz", "os_score", "battery_score"
+        )
         self.fills = {
-            **direct_fills(scored_chips, {"cpu_score": Mean()}, weight="count"),
-            **direct_fills(labelled, _SCORE_RULES),
+            **self.text_means,
+            **_means(_with_cpu_score(self.texts.of("cpu"), self.text_means), "cpu_score"),
+            **_means(self.screens.table, "screen_score", weight="screen_score"),
+            **direct_fills(priced, _NUMBER_RULES),
         }
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``row_id``, ``gia_moi`` and all ``SCORES``, with their gaps filled."""
-        read = self.screens.join(rows).withColumns(
-            {
-                **_chip_figures(),
-                **_label_scores(),
-                "front_score": scores.camera_score(FRONT_CAMERAS),
-                "rear_score": scores.camera_score(REAR_CAMERAS),
-            }
-        )
-        filled = fill_gaps(_with_cpu_score(read, self.chip_means), self.fills)
+        read = self.screens.join(self.texts.add_to(rows))
+        filled = fill_gaps(_with_cpu_score(read, self.text_means), self.fills)
         return filled.select("row_id", "gia_moi", *(F.col(name).cast("double") for name in SCORES))
 
 
 def spec_scores(listings: DataFrame) -> DataFrame:
     """The scores of all priced listings."""
     priced = having(listings, "gia_moi")
-    return SpecScorer(priced).score(spread(priced))
+    return SpecScorer(priced).score(priced)
 
 
 def spec_correlations(listings: DataFrame) -> DataFrame:
@@ -118,8 +102,8 @@ def spec_correlations(listings: DataFrame) -> DataFrame:
 def cpu_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each priced listing's chip: the clock speed of all cores over the process size."""
     priced = having(read_table(spark, data_dir, "phone_listings"), "gia_moi")
-    means = direct_fills(_chips(priced), _CHIP_RULES, weight="count")
-    scored = _with_cpu_score(spread(priced).withColumns(_chip_figures()), means)
+    chips = Readings(value_counts(priced, ["cpu"], "string"), _CHIP_READERS)
+    scored = _with_cpu_score(chips.add_to(priced), _means(chips.table, "process_nm", "clock_ghz"))
     return scored.select("row_id", "process_nm", "clock_ghz", "cpu_score")
 
 

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phoneshelf.concurrency import side_by_side
+from phoneshelf.functions.basics import look_up
+from phoneshelf.operators.ordering import top
 from phoneshelf.operators.regression import error_measures
+from phoneshelf.operators.shaping import name_rows
 from phoneshelf.plans.pricing.features import TARGET, split_model_table, write_model_table
-from phoneshelf.plans.pricing.models import LEARNERS, TrainingSet, learner
+from phoneshelf.plans.pricing.models import LEARNERS, TrainingSet
 from phoneshelf.sources.tables import save_table
 from phoneshelf.sources.workspace import checkpoint, child, output_folder
 
@@ -30,10 +33,13 @@ class Experiment:
 
         Both are written, beside the ``model``, to the folder ``kind`` in ``out_dir``.
         """
-        model = self.training.fit(learner(kind))
-        model.save(child(out_dir, kind, "model"))
+        model = self.training.fit(kind)
         scored = model.predict(self.table).select("row_id", TARGET, "is_test", "predicted_price")
-        predictions = save_table(scored, child(out_dir, kind, "predictions"))
+        predictions, _ = side_by_side(
+            scored.sparkSession,
+            partial(save_table, scored, child(out_dir, kind, "predictions")),
+            partial(model.save, child(out_dir, kind, "model")),
+        )
 
         is_test = F.col("is_test")
         errors = predictions.agg(
@@ -54,7 +60,9 @@ def _predictions(kind: str, spark: SparkSession, data_dir: str, out_dir: str | N
     return predictions
 
 
-def price_model_boosted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def price_model_boosted(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Train and save gradient-boosted trees, record their test errors and score every row."""
     return _predictions("boosted", spark, data_dir, out_dir)
 
@@ -78,33 +86,38 @@ def compare_price_models(
     """
     out_dir = output_folder(spark, out_dir, "price-models")
     experiment = Experiment(spark, data_dir)
-    steps = {kind: partial(experiment.trial, kind, out_dir) for kind in LEARNERS}
-    steps["model_table"] = partial(write_model_table, experiment.table.drop("is_test"), out_dir)
-    outcomes = side_by_side(spark, steps)
-    comparison = reduce(DataFrame.union, (outcomes[kind][1] for kind in LEARNERS))
+    *trials, _ = side_by_side(
+        spark,
+        *(partial(experiment.trial, kind, out_dir) for kind in LEARNERS),
+        partial(write_model_table, experiment.table.drop("is_test"), out_dir),
+    )
+    comparison = reduce(DataFrame.union, (errors for _, errors in trials))
     return save_table(comparison, child(out_dir, "comparison"))
 
 
 def price_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the attributes by how much they drive price according to the random forest."""
-    shares = Experiment(spark, data_dir).training.fit(learner("forest")).importances()
-    ranking = sorted(shares, key=lambda feature: (-shares[feature], feature))
-    return spark.createDataFrame(
-        [(feature, shares[feature], rank) for rank, feature in enumerate(ranking, start=1)],
-        "feature string, importance double, importance_rank int",
-    )
+    shares = Experiment(spark, data_dir).training.fit("forest").importances()
+    features = name_rows(spark, "feature", shares)
+    weighed = features.withColumn("importance", look_up("feature", shares))
+    ranking = top(weighed, [F.desc("importance"), "feature"], len(shares), "importance_rank")
+    return ranking.select(*weighed.columns, "importance_rank")
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test error after each added tree, marking where boosting should stop."""
     experiment = Experiment(spark, data_dir)
-    training = experiment.training
-    trees = training.fit(learner("boosted", **CURVE_SETTINGS)).regressor
-    held_out = training.encode(experiment.table.where("is_test"))
-    train_mse = trees.evaluateEachIteration(training.examples, "squared")
-    test_mse = trees.evaluateEachIteration(held_out, "squared")
-    best = test_mse.index(min(test_mse))
-    return spark.createDataFrame(
-        [(step + 1, train_mse[step], error, step == best) for step, error in enumerate(test_mse)],
-        "round_no int, train_mse double, test_mse double, is_best boolean",
+    trees = experiment.training.fit("boosted", **CURVE_SETTINGS).regressor
+
+    def errors(is_test: bool) -> list[float]:
+        rows = experiment.table.where(F.col("is_test") == is_test)
+        return list(trees.evaluateEachIteration(experiment.training.encode(rows), "squared"))
+
+    train_mse, test_mse = errors(is_test=False), errors(is_test=True)
+    round_no = F.col("round_no")
+    return name_rows(spark, "round_no", range(1, len(test_mse) + 1)).select(
+        round_no,
+        F.element_at(F.lit(train_mse), round_no).alias("train_mse"),
+        F.element_at(F.lit(test_mse), round_no).alias("test_mse"),
+        (round_no == test_mse.index(min(test_mse)) + 1).alias("is_best"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phoneshelf.plans.pricing.features import TARGET, model_table
-from phoneshelf.plans.pricing.models import PriceModel, TrainingSet, learner
+from phoneshelf.plans.pricing.models import PriceModel, TrainingSet
 from phoneshelf.sources.tables import read_table
 from phoneshelf.sources.workspace import checkpoint, child, mark_complete, output_folder
 
@@ -14,7 +14,7 @@ SERVING_KIND = "tree"
 
 def publish_price_model(listings: DataFrame, path: str, kind: str = SERVING_KIND) -> None:
     """Train on the whole model table and save the model; the folder is then marked complete."""
-    TrainingSet(checkpoint(model_table(listings))).fit(learner(kind)).save(path)
+    TrainingSet(checkpoint(model_table(listings))).fit(kind).save(path)
     mark_complete(listings.sparkSession, path)
 
 

@@ -33,14 +33,15 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def save_tables(
-    rows: DataFrame, folder: str, **reports: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, folder: str, **reports: Callable[[], DataFrame]
 ) -> dict[str, DataFrame]:
-    """Derive several tables from the same rows side by side, and save each under its name."""
+    """Make several tables side by side, and save each under its name."""
 
     def save(name: str) -> DataFrame:
-        return save_table(reports[name](rows), child(folder, name))
+        return save_table(reports[name](), child(folder, name))
 
-    return side_by_side(rows.sparkSession, {name: partial(save, name) for name in reports})
+    tables = side_by_side(spark, *(partial(save, name) for name in reports))
+    return dict(zip(reports, tables, strict=True))
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

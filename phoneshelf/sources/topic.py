@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from phoneshelf.operators.shaping import spread
 from phoneshelf.schema import MESSAGE, ddl
 from phoneshelf.sources.workspace import find_paths
 
@@ -34,7 +35,8 @@ class FolderTopic:
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         pattern = re.sub(r"([^/]+)/*$", r"{\1}", self.path)
         reader = spark.readStream.schema(ddl(MESSAGE))
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
+        messages = reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
+        return spread(messages, like=self.read(spark))
 
     def next_offset(self, spark: SparkSession) -> int:
         """An offset above that of every stored message."""

@@ -160,8 +160,8 @@ def test_a_point_visits_few_more_cells_than_any_exact_search_must():
     assert len(space.within(points, radii)[0]) < 1.5 * len(space.within(points, true_radii)[0])
 
 
-@pytest.mark.parametrize("thresholds", [1, 15, 16, 400])
-def test_best_matches_for_any_number_of_thresholds(spark, thresholds):
+@pytest.mark.parametrize(("thresholds", "panel_points"), [(1, 256), (15, 256), (16, 256), (400, 64)])
+def test_best_matches_for_any_number_of_thresholds(spark, thresholds, panel_points):
     chance = random.Random(6)
 
     def terms(spread):
@@ -184,5 +184,6 @@ def test_best_matches_for_any_number_of_thresholds(spark, thresholds):
         equal=["kind"],
         at_least=["x", "y"],
         count=3,
+        panel_points=panel_points,
     )
     assert_same_rows(rows_of(found.select("query_id", "rank", "family", "merit")), expected)
