@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
             )
-        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="new Parquet table for the result")
         command.add_argument("--show", type=int, default=20, help="rows to print if not saving")
     return parser
 

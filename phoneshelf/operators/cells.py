@@ -50,7 +50,8 @@ class Cells:
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(rows)), self.axis[nodes]] = beyond
             crosses = np.linalg.norm(far_gaps, axis=1) <= radii[rows] * _SLACK
-            near, far = self.first_child[nodes] + (beyond > 0), self.first_child[nodes] + (beyond <= 0)
+            near = self.first_child[nodes] + (beyond > 0)
+            far = self.first_child[nodes] + (beyond <= 0)
             rows = np.concatenate([rows, rows[crosses]])
             nodes = np.concatenate([near, far[crosses]])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
@@ -76,7 +77,8 @@ def _by_cell(rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndar
 
 
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum(np.subtract.outer(q, p) ** 2 for q, p in zip(queries.T, points.T, strict=True)))
+    by_axis = zip(queries.T, points.T, strict=True)
+    return np.sqrt(sum(np.subtract.outer(*positions) ** 2 for positions in by_axis))
 
 
 def _kth_smallest(distances: np.ndarray, k: int) -> np.ndarray:
@@ -117,3 +119,16 @@ def closest(
     first, end = np.searchsorted(query, query), np.searchsorted(query, query, side="right")
     keep = distance <= distance[np.minimum(first + k, end) - 1]
     return query[keep], point[keep], distance[keep]
+
+
+def search_radii(points: np.ndarray, space: Cells, k: int) -> np.ndarray:
+    """``safe_radii`` of the points of one cell, as tight as they can be where they leave the cell.
+
+    Otherwise a point with few others in its leaf would have to visit all of ``space``.
+    """
+    radii = safe_radii(points, k)
+    if len(points) >= k:
+        leaving = np.flatnonzero(np.bincount(space.within(points, radii)[0]) > 1)
+        query, _, distance = closest(points[leaving], radii[leaving], points, k)
+        radii[leaving] = distance[np.searchsorted(query, range(len(leaving)), side="right") - 1]
+    return radii

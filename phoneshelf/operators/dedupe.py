@@ -30,6 +30,14 @@ def once_per_distinct_row(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     return distinct.select(*keep, "copies")
 
 
+def gaps_per_distinct_row(rows: DataFrame) -> DataFrame:
+    """Each distinct row with true in place of its values; only its nulls cross the shuffle."""
+    flags = F.array(*(F.when(F.isnotnull(name), True) for name in rows.columns))
+    return once_per_distinct_row(rows.withColumn("_flags", flags), ["_flags"]).select(
+        *(F.get("_flags", place).alias(name) for place, name in enumerate(rows.columns))
+    )
+
+
 def newest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the columns ``by``. Works on streams too."""
     rest = [name for name in rows.columns if name not in (*keys, *by)]

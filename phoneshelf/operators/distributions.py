@@ -83,7 +83,8 @@ def densities(counts: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     """
     known = known_values(counts)
     shapes = checkpoint(_curve_shapes(known, points))
-    value, weight, low, step, bandwidth = map(F.col, ["value", "weight", "low", "step", "bandwidth"])
+    value, weight = F.col("value"), F.col("weight")
+    low, step, bandwidth = F.col("low"), F.col("step"), F.col("bandwidth")
     x = low + F.col("point_no") * step
 
     def nearest_point(position: Column) -> Column:

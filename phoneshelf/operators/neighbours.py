@@ -62,7 +62,7 @@ def _close_points(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
 
     def visits(residents: pa.Table) -> pa.Table:
         places = cells.coordinates(residents, axes)
-        radii = cells.safe_radii(places, k)
+        radii = cells.search_radii(places, space, k)
         rows, reached = space.within(places, radii)
         sent = residents.select(axes).take(rows)
         return sent.append_column("radius", [radii[rows]]).append_column("cell", [reached])

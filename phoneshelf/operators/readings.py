@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phoneshelf.operators.frequencies import value_counts
 from phoneshelf.operators.lookup import fits_broadcast
 from phoneshelf.sources.workspace import checkpoint
 
@@ -31,6 +32,11 @@ class Readings:
         self.table = checkpoint(counts.where(attribute.isin(*readers)).withColumns(readings))
         self.is_small = fits_broadcast(self.table)
 
+    @classmethod
+    def from_rows(cls, rows: DataFrame, readers: Readers) -> "Readings":
+        """Count the texts in one pass over those columns alone, and read them."""
+        return cls(value_counts(rows, list(readers), "string"), readers)
+
     def of(self, source: str) -> DataFrame:
         """The part of ``table`` that holds the texts of one column."""
         return self.table.where(F.col("attribute") == source)

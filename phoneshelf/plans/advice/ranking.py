@@ -83,7 +83,10 @@ def learn_personal_ranking(
     shoppers = shopper_wishes(read_table(spark, data_dir, "shopper_profiles"))
     phones = phones_on_sale(read_table(spark, data_dir, "phone_listings"))
     features = _features()
-    labels = {"label": F.col("is_pick").cast("int"), "is_held_out": lot("wish", SEED) < HELD_OUT_SHARE}
+    labels = {
+        "label": F.col("is_pick").cast("int"),
+        "is_held_out": lot("wish", SEED) < HELD_OUT_SHARE,
+    }
     examples = checkpoint(_candidates(shoppers, phones).withColumns({**features, **labels}))
 
     training = examples.where(~F.col("is_held_out"))

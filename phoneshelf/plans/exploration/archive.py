@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phoneshelf.functions.formats import list_sum, number_list
+from phoneshelf.functions.formats import number_list
+from phoneshelf.functions.scores import camera_total
 from phoneshelf.operators.dedupe import first_copies, once_per_distinct_row
 from phoneshelf.operators.profile import size_check
-from phoneshelf.operators.shaping import spread
+from phoneshelf.operators.readings import Readings
 from phoneshelf.schema import FRONT_CAMERAS, LISTING, REAR_CAMERAS
 from phoneshelf.sources.tables import read_table
 
@@ -39,12 +40,10 @@ def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def camera_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's rear and front cameras as lists of numbers, and the lists' sums."""
-    return (
-        spread(read_table(spark, data_dir, "phone_listings"))
-        .select(
-            "row_id",
-            number_list(REAR_CAMERAS).alias("rear_list"),
-            number_list(FRONT_CAMERAS).alias("front_list"),
-        )
-        .withColumns({"rear_total": list_sum("rear_list"), "front_total": list_sum("front_list")})
-    )
+    listings = read_table(spark, data_dir, "phone_listings")
+    readers = {
+        REAR_CAMERAS: {"rear_list": number_list, "rear_total": camera_total},
+        FRONT_CAMERAS: {"front_list": number_list, "front_total": camera_total},
+    }
+    read = Readings.from_rows(listings, readers).add_to(listings)
+    return read.select("row_id", "rear_list", "front_list", *CAMERA_TOTALS)

@@ -58,8 +58,7 @@ def _filled_counts(distinct: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _charted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    listings = read_table(spark, data_dir, "phone_listings")
-    cameras = Readings(value_counts(listings, list(CAMERA_READERS), "string"), CAMERA_READERS)
+    cameras = Readings.from_rows(read_table(spark, data_dir, "phone_listings"), CAMERA_READERS)
     charted = cameras.add_to(distinct_listings(spark, data_dir, *CHARTED_COLUMNS, *CAMERA_READERS))
     return checkpoint(_filled_counts(charted, [*CHARTED_COLUMNS, *CAMERA_TOTALS]))
 

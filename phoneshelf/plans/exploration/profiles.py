@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phoneshelf.operators.dedupe import gaps_per_distinct_row
 from phoneshelf.operators.frequencies import known_values, value_counts, value_shares
 from phoneshelf.operators.ordering import ranked
 from phoneshelf.operators.profile import describe_columns, describe_numbers, missing_values
 from phoneshelf.operators.quantiles import QUARTILES
 from phoneshelf.plans.exploration.archive import dedupe_listings, distinct_listings
 from phoneshelf.schema import LISTING, NUMERIC_COLUMNS
-from phoneshelf.sources.tables import save_table
+from phoneshelf.sources.tables import read_table, save_table
 from phoneshelf.sources.workspace import checkpoint, child, output_folder
 
 MAX_MISSING_PCT = 50
@@ -87,8 +88,8 @@ def profile_categories(texts: DataFrame) -> DataFrame:
 
 
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first look at every column: its type, how many values it has and which is most common."""
-    return describe_columns(dedupe_listings(spark, data_dir).select(*LISTING))
+    """A first look at every column, repeats included: its type, its values and the commonest."""
+    return describe_columns(read_table(spark, data_dir, "phone_listings").drop("row_id"))
 
 
 def missing_value_profile(
@@ -99,10 +100,10 @@ def missing_value_profile(
     Writes the distinct listings, without the columns that are more than half empty, to the table
     ``dense_listings``.
     """
-    distinct = checkpoint(dedupe_listings(spark, data_dir).drop("copies"))
-    gaps = checkpoint(profile_gaps(distinct))
+    listings = read_table(spark, data_dir, "phone_listings").drop("row_id")
+    gaps = checkpoint(profile_gaps(gaps_per_distinct_row(listings)))
     path = child(output_folder(spark, out_dir, "missing-values"), "dense_listings")
-    save_table(distinct.drop(*dropped_columns(gaps)), path)
+    save_table(dedupe_listings(spark, data_dir).drop("copies", *dropped_columns(gaps)), path)
     return gaps
 
 

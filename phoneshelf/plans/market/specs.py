@@ -102,7 +102,7 @@ def spec_correlations(listings: DataFrame) -> DataFrame:
 def cpu_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each priced listing's chip: the clock speed of all cores over the process size."""
     priced = having(read_table(spark, data_dir, "phone_listings"), "gia_moi")
-    chips = Readings(value_counts(priced, ["cpu"], "string"), _CHIP_READERS)
+    chips = Readings.from_rows(priced, _CHIP_READERS)
     scored = _with_cpu_score(chips.add_to(priced), _means(chips.table, "process_nm", "clock_ghz"))
     return scored.select("row_id", "process_nm", "clock_ghz", "cpu_score")
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phoneshelf.functions.basics import bind
 from phoneshelf.functions.formats import json_value
 from phoneshelf.operators.shaping import spread, with_computed
 from phoneshelf.schema import RECORD_FIELDS, SPEC_LABELS, VARIANT_FIELDS
@@ -35,7 +36,8 @@ def _decoded(payload: Column, fields: Sequence[str]) -> Column:
     # Only a payload that fails the first reading is read again, without its variants.
     variants = f"`{RECORD_FIELDS['variants']}`"
     whole = json_value(payload, _text_struct(keys, f"{variants}: {_VARIANTS_TYPE}")).value
-    return F.coalesce(whole, texts.withField(variants, F.lit(None).cast(_VARIANTS_TYPE)))
+    no_variants = F.lit(None).cast(_VARIANTS_TYPE)
+    return F.coalesce(whole, bind(texts, lambda record: record.withField(variants, no_variants)))
 
 
 def product_records(messages: DataFrame, fields: Sequence[str] = tuple(RECORD_FIELDS)) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phoneshelf.functions.formats import number_list
+from phoneshelf.operators.readings import Readings
 from phoneshelf.operators.shaping import spread
 from phoneshelf.plans.storage.deliveries import accepted, listing_records
 from phoneshelf.schema import FRONT_CAMERAS, LISTING, REAR_CAMERAS, ddl
@@ -37,9 +38,11 @@ class Warehouse:
 
     def load_archive(self, listings: DataFrame) -> None:
         """Append the archive's rows that are not loaded yet."""
-        cameras = {name: number_list(name) for name in (REAR_CAMERAS, FRONT_CAMERAS)}
-        unseen = self._unseen(spread(listings), "archive", "row_id")
-        self._append(unseen.withColumns(cameras), "archive", "row_id")
+        lists = {REAR_CAMERAS: "rear_list", FRONT_CAMERAS: "front_list"}
+        cameras = Readings.from_rows(listings, {text: {lists[text]: number_list} for text in lists})
+        unseen = cameras.add_to(self._unseen(spread(listings), "archive", "row_id"))
+        typed = unseen.withColumns({text: F.col(lists[text]) for text in lists})
+        self._append(typed, "archive", "row_id")
 
     def load_files(self, files: DataFrame) -> None:
         """Append the accepted records of the files that are not loaded yet."""

@@ -4,6 +4,9 @@ import random
 
 from tests.support import add_rows, listing, message, payload
 
+_NAMES = ["Điện thoại\xa0OPPO A", "xBkav\xa0 B", "Thành Hưng CŨ", "Điện thoại ", "a\tb c"]
+_WARRANTIES = ["30 ngày", "30 + 1", "6 đến 12", "06-12", "12+12", "9" * 12, None]
+_BROKEN_SHEETS = [None, "[]", '{"RAM:": "4', '{"RAM:": "4"}x']
 _SHEETS = [
     {},
     {
@@ -61,17 +64,17 @@ def odd_messages() -> list[dict]:
     usable = [
         payload(
             pick(_SHEETS),
-            ten=pick(["Điện thoại\xa0OPPO A", "xBkav\xa0 B", "Thành Hưng CŨ", "Điện thoại ", "a\tb c"]),
+            ten=pick(_NAMES),
             loai_dien_thoai=pick(["Máy cũ", "Máy cu\u0303", "apple watch", ""]),
             variants=pick(_VARIANTS),
-            thoi_gian_bao_hanh=pick(["30 ngày", "30 + 1", "6 đến 12", "06-12", "12+12", "9" * 12, None]),
+            thoi_gian_bao_hanh=pick(_WARRANTIES),
             danh_gia=pick(["4,9/5", "-1.5", "chưa có", None]),
             so_luong_binh_luan=pick([12, -3, "-3", "\xa0045 ", "1.204", 2.5, "9" * 20, None]),
             duong_dan=pick(["https://shop.example/hot"] * 2 + ["u", "U", "", None]),
         )
         for _ in range(120)
     ]
-    sheets = [payload(thong_so_ky_thuat=text) for text in (None, "[]", '{"RAM:": "4', '{"RAM:": "4"}x')]
+    sheets = [payload(thong_so_ky_thuat=text) for text in _BROKEN_SHEETS]
     bodies = _UNUSABLE * 2 + usable + usable[:20] + sheets
     chance.shuffle(bodies)
     return [
@@ -80,6 +83,7 @@ def odd_messages() -> list[dict]:
     ]
 
 
+_CAMERA_LISTS = ["[50.0, 8.0]", "50.0,8.0", " [ 12 ]\xa0", "[50.0, 8.0", "[]", "1,", None]
 _LISTING_VALUES = {
     "ten": ["Acme cũ", "Acme Cũ", "Acme cu\u0303", "Zed 🔥", "\uff5e", "", None],
     "loai_dien_thoai": ["Acme", None],
@@ -111,7 +115,7 @@ _LISTING_VALUES = {
     "so_the_sim": [1, 2, 2, None],
     "loai_pin": ["Li-Po", "Li-Ion", "Si/C", "li-po", None],
     "cong_suat_sac": [18.0, 22.5, 33.0, None],
-    "do_phan_giai_cam_sau": ["[50.0, 8.0]", "50.0,8.0", " [ 12 ]\xa0", "[50.0, 8.0", "[]", "1,", None],
+    "do_phan_giai_cam_sau": _CAMERA_LISTS,
     "do_phan_giai_cam_truoc": ["16.0", "[[8]]", "-1", "", None],
 }
 
@@ -120,7 +124,8 @@ def odd_listings() -> list[dict]:
     """Listings with a dominant brand, rare brands, repeats, a constant and an empty column."""
     chance = random.Random(2)
     rows = [
-        {name: chance.choice(values) for name, values in _LISTING_VALUES.items()} for _ in range(397)
+        {name: chance.choice(values) for name, values in _LISTING_VALUES.items()}
+        for _ in range(397)
     ]
     rows += [row | {"hang_dien_thoai": f"Rare{place % 9}"} for place, row in enumerate(rows[:30])]
     rows += rows[:40] + [rows[0]] * 200

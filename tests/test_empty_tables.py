@@ -59,4 +59,5 @@ def test_counts_are_zero_rather_than_null(spark, empty_dir):
     assert rows_of(jobs()["dataset_size_gate"](spark, empty_dir)) == [(0, 26, 0, 0, False)]
     assert rows_of(jobs()["price_status_counts"](spark, empty_dir)) == [(0, 0, 0, 0)]
     assert rows_of(jobs()["discount_comment_trend"](spark, empty_dir)) == [(0, None, 0, None, None)]
-    assert {row[1:] for row in rows_of(jobs()["imputation_values"](spark, empty_dir))} == {(None, 0)}
+    fills = rows_of(jobs()["imputation_values"](spark, empty_dir))
+    assert {row[1:] for row in fills} == {(None, 0)}

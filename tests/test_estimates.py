@@ -5,8 +5,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from phoneshelf.operators import sketches
 from phoneshelf.plans import exploration, market
 from phoneshelf.plans.exploration.estimates import FREE_TEXT_COLUMNS, IDENTIFYING_COLUMNS
 from phoneshelf.schema import NUMERIC_COLUMNS
@@ -68,13 +71,54 @@ def test_frequent_values(spark, folder, listings):
             assert abs(estimate - counts[value]) <= 0.001 * total
 
 
-def test_densities(spark, folder):
+def test_sketches_keep_their_bounds_with_far_more_values_than_counters(spark):
+    number = F.col("id")
+    value = F.when(number % 4 == 0, F.floor(F.sqrt(number % 90_001))).otherwise(-number)
+    rows = spark.range(0, 600_000, 1, 12).select(value.cast("string").alias("text"))
+    counts = Counter(rows.toArrow()["text"].to_pylist())
+    frequent = sketches.approximate_frequent_values(rows, ["text"], 0.001, 0.0005)
+    reported = dict(frequent.select("category", "count_estimate").collect())
+    assert set() < {text for text, n in counts.items() if n >= 600} <= set(reported)
+    assert all(counts[text] >= 300 and abs(n - counts[text]) <= 300 for text, n in reported.items())
+
+    grouped = rows.withColumn("size", F.length("text"))
+    distinct = sketches.approximate_distinct_counts(grouped, ["text"], "size").where("size IS NULL")
+    assert distinct.first().distinct_estimate == pytest.approx(len(counts), rel=0.03)
+
+
+def charted_values(folder):
     values = defaultdict(list)
     for row in stated(folder, "filled_numbers"):
         values[row["attribute"]].append(row["number"])
-    curves = exploration.attribute_densities(spark, folder).toPandas().sort_values("point_no")
     charted = {row["attribute"] for row in stated(folder, "attribute_histograms")}
-    assert set(curves.attribute) == {name for name in charted if len(set(values[name])) > 1}
+    return {name: values[name] for name in charted}
+
+
+def score_values(folder):
+    scores = stated(folder, "encode_spec_scores")
+    return {name: known(scores, name) for name in scores[0] if name != "row_id"}
+
+
+def discount_values(folder):
+    return {"discount": known(stated(folder, "listing_discounts"), "discount")}
+
+
+def discount_curve(spark, folder):
+    return market.discount_density(spark, folder).withColumn("attribute", F.lit("discount"))
+
+
+@pytest.mark.parametrize(
+    ("job", "values_of"),
+    [
+        (exploration.attribute_densities, charted_values),
+        (market.spec_score_densities, score_values),
+        (discount_curve, discount_values),
+    ],
+)
+def test_densities(spark, folder, job, values_of):
+    values = values_of(folder)
+    curves = job(spark, folder).toPandas().sort_values("point_no")
+    assert set(curves.attribute) == {name for name in values if len(set(values[name])) > 1}
     for attribute, curve in curves.groupby("attribute"):
         sample = np.array(values[attribute])
         grid = np.linspace(sample.min(), sample.max(), 200)
@@ -86,19 +130,30 @@ def test_densities(spark, folder):
         assert curve.density.to_numpy() == pytest.approx(exact, abs=0.001 * exact.max())
 
 
-def test_trend_bands_agree_with_resampling(spark, data_dir):
-    bands = market.price_trend_bands(spark, data_dir).toPandas().sort_values("point_no")
-    assert set(bands.attribute) == {"ram", "bo_nho_trong"}
-    rows, chance = table_rows(data_dir, "phone_listings"), np.random.default_rng(1)
-    for attribute, band in bands.groupby("attribute"):
-        pairs = np.array([[row[attribute], row["gia_moi"]] for row in rows], dtype=float)
+@pytest.mark.parametrize(
+    ("job", "outcomes"),
+    [
+        (market.price_trend_bands, {"ram": "gia_moi", "bo_nho_trong": "gia_moi"}),
+        (
+            market.customer_trend_bands,
+            {"reduction": "so_luong_binh_luan", "thoi_gian_bao_hanh": "danh_gia"},
+        ),
+    ],
+)
+def test_trend_bands_agree_with_resampling(spark, data_dir, job, outcomes):
+    bands = job(spark, data_dir).withColumnRenamed("fitted_price", "fitted").toPandas()
+    assert set(bands.attribute) == set(outcomes)
+    rows, chance = pd.DataFrame(table_rows(data_dir, "phone_listings")), np.random.default_rng(1)
+    rows["reduction"] = (rows.gia_cu - rows.gia_moi).where(rows.gia_cu > rows.gia_moi)
+    for attribute, band in bands.sort_values("point_no").groupby("attribute"):
+        pairs = rows[[attribute, outcomes[attribute]]].to_numpy(dtype=float)
         pairs = pairs[~np.isnan(pairs).any(axis=1)]
         grid = np.linspace(pairs[:, 0].min(), pairs[:, 0].max(), 100)
         samples = [pairs, *(chance.choice(pairs, len(pairs)) for _ in range(1_000))]
         fitted, *resampled = (np.polyval(np.polyfit(*sample.T, 1), grid) for sample in samples)
         low, high = np.percentile(resampled, [2.5, 97.5], axis=0)
         assert band.x.to_numpy() == pytest.approx(grid)
-        assert band.fitted_price.to_numpy() == pytest.approx(fitted)
+        assert band.fitted.to_numpy() == pytest.approx(fitted)
         assert fitted - band.band_low.to_numpy() == pytest.approx(fitted - low, rel=0.2)
         assert band.band_high.to_numpy() - fitted == pytest.approx(high - fitted, rel=0.2)
 

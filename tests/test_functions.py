@@ -47,7 +47,12 @@ CASES = {
     attributes.label_storage_gb: {"4-64GB": 64.0, "12-1TB": 1024.0, "128GB": 128.0, "": None},
     attributes.ram_gb: {"8 GB": 8.0, "768 MB": 0.75, "99": 99.0, None: None},
     attributes.storage_gb: {"1 TB": 1024.0, "2GB": 2.0, "256GB": 256.0, "không": None},
-    attributes.screen_inches: {"6,7 Inches": 6.7, "6.71 inches": 6.71, "6. inches": 6.0, '6"': None},
+    attributes.screen_inches: {
+        "6,7 Inches": 6.7,
+        "6.71 inches": 6.71,
+        "6. inches": 6.0,
+        '6"': None,
+    },
     attributes.refresh_hz: {"120Hz": 120.0, "120\xa0Hz": 120.0, "1-120 hz, 240Hz": 120.0},
     attributes.brightness_nits: {"1.6 nits": 1600.0, "500 nits": 500.0, "0 nits": 0.0, None: None},
     attributes.panel_type: {"Super amoled": "AMOLED", "LCD như OLED": "OLED", "TFT": None},
@@ -69,7 +74,12 @@ CASES = {
     categories.unified_brand: {"x9tel": "X9Tel", " Thành Hưng": "Thành_Hưng", "T&Q": "T&Q", "": ""},
     scores.clock_ghz: {"2x2.5 GHz & 6x2GHz": 17.0, "2x1.2.3 GHz": 0.0, "2.2 GHz": 0.0, None: 0.0},
     scores.camera_score: {"[50.0, 8.0]": 58.5, "[]": 0.0, None: 0.0},
-    formats.number_list: {"[50.0, 8]": [50.0, 8.0], "50.0,8": [50.0, 8.0], "[50.0, 8": [], None: []},
+    formats.number_list: {
+        "[50.0, 8]": [50.0, 8.0],
+        "50.0,8": [50.0, 8.0],
+        "[50.0, 8": [],
+        None: [],
+    },
     text.trim: {"\u2003\xa0a b\n": "a b", "\u200ba": "\u200ba", " ": "", None: None},
 }
 
@@ -102,7 +112,8 @@ def is_strict_json(value):
 def test_is_json_agrees_with_a_strict_parser_on_damaged_texts(spark):
     chance = random.Random(4)
     whole = json.dumps({"a": [1, -2.5e3, None, True, {"b": 'x"\\\né'}], "c": ""})
-    texts = [whole, "null", "0", '""', " [] ", "", " ", "NaN", "1,2", "1]", "[1,]", "{'a': 1}", "01"]
+    texts = [whole, "null", "0", '""', " [] ", "", " "]
+    texts += ["NaN", "1,2", "1]", "[1,]", "{'a': 1}", "01"]
     texts += [whole[:end] for end in range(len(whole))]
     for _ in range(2_000):
         place = chance.randrange(len(whole))
@@ -130,5 +141,6 @@ def test_list_literals_are_read_as_python_reads_them(spark):
 
 
 def test_other_texts_are_no_list_literal(spark):
-    texts = ["[['a']", "[['a]]", "['a']", "[None]", "[[1]]", "[['a']] x", "[[,]]", r"[['\x4']]", None]
+    texts = ["[['a']", "[['a]]", "['a']", "[None]", "[[1]]"]
+    texts += ["[['a']] x", "[[,]]", r"[['\x4']]", None]
     assert applied(spark, formats.nested_list_literal, texts) == [None] * len(texts)

@@ -13,10 +13,12 @@ from phoneshelf.operators.dedupe import once_per_distinct_row
 from phoneshelf.operators.encode import indicator_vocabulary, one_hot
 from phoneshelf.operators.frequencies import value_counts
 from phoneshelf.operators.impute import ByFrequency, Mean, Minimum, direct_fills, fit_fills
-from phoneshelf.operators.lookup import Lookup
-from phoneshelf.operators.matching import best_matches
+from phoneshelf.operators.lookup import BROADCAST_SETTING, Lookup
+from phoneshelf.operators.matching import PANEL_POINTS, best_matches
 from phoneshelf.operators.ordering import BLOCK, ranked, sorted_blocks
+from phoneshelf.operators.profile import describe_columns
 from phoneshelf.operators.quantiles import summarise
+from phoneshelf.operators.readings import Readings
 from phoneshelf.operators.regression import error_measures, fit_lines
 from phoneshelf.operators.runs import value_runs
 from tests.support import assert_same_rows, rows_of
@@ -47,7 +49,8 @@ def test_ranks_continue_across_blocks(spark):
 
 def test_quantiles_are_exact(spark):
     chance = random.Random(2)
-    rows = [(chance.choice(GROUPS), chance.gauss(0, 9), chance.choice([1, 1, 70])) for _ in range(999)]
+    weights = [1, 1, 70]
+    rows = [(chance.choice(GROUPS), chance.gauss(0, 9), chance.choice(weights)) for _ in range(999)]
     rows += [("single", 5.0, 1), ("pair", 1.0, 1), ("pair", 2.0, 1)]
     fractions = {"p0": 0.0, "p10": 0.1, "p50": 0.5, "p99": 0.99, "p100": 1.0}
     counts = spark.createDataFrame(rows, "g string, value double, weight bigint")
@@ -86,6 +89,30 @@ def test_a_large_lookup_deals_out_its_hot_key(spark):
     assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_readings_equal_reading_each_row(spark, configure, broadcast_bytes):
+    configure({BROADCAST_SETTING: str(broadcast_bytes)})
+    pick = random.Random(7).choice
+    rows = [(pick(["ab", "AB", "", None]), pick(["ab", "c", None])) for _ in range(99)]
+    frame = spark.createDataFrame(rows, "a string, b string")
+    readers = {"a": {"size": F.length, "absent": F.isnull}, "b": {"loud": F.upper}}
+    readings = Readings.from_rows(frame, readers)
+    expected = frame.select("*", F.length("a"), F.isnull("a"), F.upper("b"))
+    assert readings.is_small == bool(broadcast_bytes)
+    assert_same_rows(rows_of(readings.add_to(frame)), rows_of(expected))
+
+
+def test_a_columns_mode_is_its_smallest_most_frequent_value(spark):
+    rows = [(10, "b", None), (9, "a", None), (10, "b", None), (9, "", None), (None, "a", None)]
+    frame = spark.createDataFrame(rows, "number int, text string, empty double")
+    expected = [
+        ("number", "int", 4, 2, "9", 2),
+        ("text", "string", 5, 3, "a", 2),
+        ("empty", "double", 0, 0, None, 0),
+    ]
+    assert_same_rows(rows_of(describe_columns(frame)), expected)
+
+
 def test_distinct_rows_differ_by_where_their_nulls_are(spark):
     rows = [(1, "x", None), (1, None, "x"), (1, "x", ""), (1, "", "x"), (1, "x", None)]
     frame = spark.createDataFrame(rows, "kept int, a string, b string")
@@ -160,7 +187,22 @@ def test_a_point_visits_few_more_cells_than_any_exact_search_must():
     assert len(space.within(points, radii)[0]) < 1.5 * len(space.within(points, true_radii)[0])
 
 
-@pytest.mark.parametrize(("thresholds", "panel_points"), [(1, 256), (15, 256), (16, 256), (400, 64)])
+def test_a_lone_point_does_not_visit_all_of_space():
+    points = np.random.default_rng(6).integers(0, 9, (60_000, 5)).astype(float)
+    points[0, 0] = -500
+    space = cells.Cells(points[1:], 1_000)
+    homes = space.home(points)
+    twins = np.tile(points[1:][homes[1:] == homes[0]][0], (200, 1))
+    residents = np.concatenate([points[:1], twins])
+    assert np.isinf(cells.safe_radii(residents, 6)[0])
+    radius = cells.search_radii(residents, space, 6)[:1]
+    assert radius == pytest.approx(np.linalg.norm(residents[0] - residents[1]))
+    assert len(space.within(points[:1], radius)[0]) < len(set(homes))
+
+
+@pytest.mark.parametrize(
+    ("thresholds", "panel_points"), [(1, 256), (15, 256), (16, 256), (400, 64), (400, PANEL_POINTS)]
+)
 def test_best_matches_for_any_number_of_thresholds(spark, thresholds, panel_points):
     chance = random.Random(6)
 

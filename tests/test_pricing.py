@@ -10,19 +10,25 @@ import pytest
 
 from phoneshelf.plans import pricing
 from phoneshelf.plans.pricing.features import FEATURE_SOURCES, model_table
-from phoneshelf.plans.pricing.models import PriceModel
+from phoneshelf.plans.pricing.models import PriceModel, TrainingSet
 from phoneshelf.sources.tables import read_table
 from phoneshelf.streaming import stream_predict_prices
 from tests.odd_rows import odd_listings
-from tests.support import add_rows, assert_same_rows, forget_last_commit, rows_of, stated, table_rows
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    forget_last_commit,
+    rows_of,
+    stated,
+    table_rows,
+)
 
 LEAST_R2 = {"boosted": 0.88, "tree": 0.8, "forest": 0.85}
 
 
 def test_saved_table_has_a_column_per_category(spark, small_dir, tmp_path):
-    indicators = dict(
-        pricing.build_model_table(spark, small_dir, tmp_path).select("row_id", "indicators").collect()
-    )
+    table = pricing.build_model_table(spark, small_dir, tmp_path)
+    indicators = dict(table.select("row_id", "indicators").collect())
     saved = {}
     for path in (tmp_path / "model_table").glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
@@ -78,7 +84,9 @@ def test_comparison_reports_each_models_held_out_errors(spark, data_dir, tmp_pat
 def test_held_out_prices_never_reach_a_model(spark, small_dir, tmp_path, kind, job):
     is_test = {row[0]: row[2] for row in rows_of(pricing.train_test_split(spark, small_dir))}
     listings = [row for row in table_rows(small_dir, "phone_listings") if row["row_id"] in is_test]
-    altered = [row | {"gia_moi": row["row_id"]} if is_test[row["row_id"]] else row for row in listings]
+    altered = [
+        row | {"gia_moi": row["row_id"]} if is_test[row["row_id"]] else row for row in listings
+    ]
     folder = add_rows(tmp_path / "data", "phone_listings", altered[::-1])
 
     columns = ["row_id", "predicted_price"]
@@ -91,8 +99,18 @@ def test_held_out_prices_never_reach_a_model(spark, small_dir, tmp_path, kind, j
     assert_same_rows(rows_of(reloaded.predict(table).select(*columns)), predicted)
 
 
+@pytest.mark.parametrize("size", [1, 9, 300])
+def test_each_leaf_holds_the_mean_price_of_its_rows(spark, small_dir, size):
+    table = model_table(read_table(spark, small_dir, "phone_listings"))
+    rows = table.orderBy("row_id").limit(size)
+    predicted = TrainingSet(rows).fit("tree").predict(rows).toPandas()
+    leaves = predicted.groupby("predicted_price").gia_moi
+    assert leaves.mean().to_numpy() == pytest.approx(leaves.mean().index.to_numpy())
+    assert leaves.size().min() >= min(5, size // 2)
+
+
 def test_memory_drives_price(spark, data_dir):
-    rows = sorted(rows_of(pricing.price_feature_importance(spark, data_dir)), key=lambda row: row[2])
+    rows = rows_of(pricing.price_feature_importance(spark, data_dir).orderBy("importance_rank"))
     shares = {feature: share for feature, share, _ in rows}
     assert [row[2] for row in rows] == list(range(1, 19))
     assert list(shares.values()) == sorted(shares.values(), reverse=True)
@@ -124,7 +142,8 @@ def test_unknown_categories_are_priced_but_unknown_features_are_not(spark, tmp_p
         row | {"hang_dien_thoai": "Unseen"} if row["gia_moi"] is None else row
         for row in odd_listings()
     ]
-    estimates = pricing.predict_missing_prices(spark, add_rows(tmp_path, "phone_listings", listings))
+    folder = add_rows(tmp_path, "phone_listings", listings)
+    estimates = pricing.predict_missing_prices(spark, folder)
     is_priced = {row_id: price is not None for row_id, _, price in rows_of(estimates)}
     unpriced = [row for row in listings if row["gia_moi"] is None]
     assert is_priced == {row["row_id"]: has_all_features(row) for row in unpriced}
@@ -146,4 +165,5 @@ def test_stream_resumes_with_the_same_model(spark, data_dir, tmp_path):
     stream_predict_prices(spark, data_dir, out_dir, source)
     forget_last_commit(out_dir / "progress")
     without_archive = add_rows(tmp_path, "phone_messages", messages[1::2])
-    assert_same_rows(rows_of(stream_predict_prices(spark, without_archive, out_dir)), rows_of(whole))
+    resumed = stream_predict_prices(spark, without_archive, out_dir)
+    assert_same_rows(rows_of(resumed), rows_of(whole))

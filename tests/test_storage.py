@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from phoneshelf.plans import storage
+from phoneshelf.plans import exploration, storage
 from phoneshelf.plans.storage import export
 from phoneshelf.plans.storage.catalog import Catalog
 from phoneshelf.plans.storage.deliveries import LISTING_FILE, MISSING_WORDS
@@ -21,7 +21,14 @@ from phoneshelf.schema import RECORD_FIELDS
 from phoneshelf.sources.csv_folder import read_csv, write_csv
 from phoneshelf.sources.tables import read_table
 from tests.odd_rows import odd_listings, odd_messages
-from tests.support import add_rows, assert_matches_statement, assert_same_rows, rows_of, table_rows
+from tests.support import (
+    add_rows,
+    assert_matches_statement,
+    assert_same_rows,
+    rows_of,
+    stated,
+    table_rows,
+)
 
 AWKWARD_LETTERS = ['"', ",", "\\", "\r\n", "\n", "\r", " ", "\t", "#", "'", "é", "🔥", "\ufeff", "a"]
 
@@ -46,7 +53,7 @@ def files_of(header, records):
         b"",
         None,
     ]
-    return [{"file_id": n, "file_path": "f.csv", "content": body} for n, body in enumerate(contents)]
+    return [{"file_id": n, "file_path": "f", "content": body} for n, body in enumerate(contents)]
 
 
 def odd_crawl_files():
@@ -149,7 +156,8 @@ def plainly_read(folder, table, convert):
 def test_delivered_files(spark, files_dir, tmp_path, job, table, convert, output):
     good, bad = plainly_read(files_dir, table, convert)
     assert good and bad
-    assert_same_rows(rows_of(job(spark, files_dir, tmp_path)), [tuple(row.values()) for row in good])
+    expected = [tuple(row.values()) for row in good]
+    assert_same_rows(rows_of(job(spark, files_dir, tmp_path)), expected)
     rejected = spark.read.parquet(str(tmp_path / output / "is_accepted=false"))
     assert_same_rows(rows_of(rejected.where("record IS NOT NULL").select("file_id")), bad)
 
@@ -174,14 +182,16 @@ def test_published_messages_give_back_their_records(spark, files_dir, tmp_path):
 def test_warehouse_ignores_a_repeated_load(spark, files_dir, tmp_path):
     groups = defaultdict(list)
     delivered, _ = plainly_read(files_dir, "listing_files", listing_record)
-    for source, rows in [("archive", table_rows(files_dir, "phone_listings")), ("files", delivered)]:
+    archived = table_rows(files_dir, "phone_listings")
+    for source, rows in [("archive", archived), ("files", delivered)]:
         for row in rows:
             groups[source, row["hang_dien_thoai"]].append(row)
     expected = []
     for key, rows in groups.items():
         prices = [row["gia_moi"] for row in rows if row["gia_moi"] is not None]
         figures = (min(prices), max(prices), fmean(prices)) if prices else (None, None, None)
-        expected.append((*key, len(rows), len({row["duong_dan"] for row in rows} - {None}), *figures))
+        products = {row["duong_dan"] for row in rows} - {None}
+        expected.append((*key, len(rows), len(products), *figures))
 
     for table in (None, None, "named_warehouse"):
         summary = storage.load_listing_warehouse(spark, files_dir, tmp_path, table)
@@ -190,6 +200,16 @@ def test_warehouse_ignores_a_repeated_load(spark, files_dir, tmp_path):
     spark.sql("DROP TABLE named_warehouse")
 
 
+def test_an_archive_built_from_messages_feeds_the_analysis(spark, tmp_path):
+    folder, out_dir = add_rows(tmp_path, "phone_messages", odd_messages()), str(tmp_path / "out")
+    archive = storage.build_listing_archive(spark, folder, out_dir)
+    cameras = {row[0]: row[1:3] for row in rows_of(exploration.camera_totals(spark, out_dir))}
+    restored = [(*row[1:-2], *cameras[row[0]]) for row in rows_of(archive)]
+    expected = [tuple(row.values())[2:] for row in stated(folder, "clean_listings")]
+    assert len(cameras) == len(expected)
+    assert_same_rows(restored, expected)
+
+
 def test_any_text_survives_a_csv_folder(spark, tmp_path):
     chance = random.Random(8)
     columns = {"first": "string", "number": "double", "list": "array<double>", "last": "string"}

@@ -77,7 +77,7 @@ def test_each_distinct_payload_of_a_day_is_stored_once(spark, tmp_path):
         folder = add_rows(tmp_path, "phone_messages", odd_messages()[part::3])
         streaming.stream_drop_repeats(spark, folder, tmp_path / "out")
     stored = spark.read.parquet(str(tmp_path / "out" / "unique_messages"))
-    distinct = "SELECT DISTINCT sent_at::DATE, payload FROM phone_messages WHERE payload IS NOT NULL"
+    distinct = "SELECT DISTINCT sent_at::DATE, payload FROM phone_messages WHERE payload NOTNULL"
     expected = [tuple(row.values()) for row in query(folder, distinct).to_pylist()]
     assert_same_rows(rows_of(stored.select("crawl_day", "payload")), expected)
     assert max(row["copies"] for row in stated(folder, "stream_drop_repeats")) > 1
@@ -90,4 +90,5 @@ def test_kafka_records_become_messages_with_unique_offsets(spark):
         [(None, b"x", partition, 5, at(1)) for partition in (0, 1)],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
     )
-    assert rows_of(kafka_messages(records)) == [(5, at(1), None, b"x"), (2**48 + 5, at(1), None, b"x")]
+    expected = [(offset, at(1), None, b"x") for offset in (5, 2**48 + 5)]
+    assert rows_of(kafka_messages(records)) == expected
