@@ -6,7 +6,7 @@ Each takes text and never fails: what it cannot read becomes null or the stated
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from phoneshelf.functions.basics import ColumnOrName, look_up
+from phoneshelf.functions.basics import ColumnOrName, bind, look_up
 from phoneshelf.functions.text import SPACE, classify, first_match, matches, trim
 
 NUMBER = r"[0-9]++(?:\.[0-9]++)?"
@@ -49,7 +49,7 @@ def _scaled_if_below(number: Column, limit: int, factor: int) -> Column:
 def brand(name: ColumnOrName) -> Column:
     """The brand: the first word of a product name, in its usual spelling."""
     first_word = trim(F.substring_index(trim(F.replace(name, F.lit(NAME_PREFIX))), " ", 1))
-    return F.coalesce(classify(first_word, BRAND_ALIASES), first_word)
+    return bind(first_word, lambda word: F.coalesce(classify(word, BRAND_ALIASES), word))
 
 
 def says_used(text: ColumnOrName) -> Column:

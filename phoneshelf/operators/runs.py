@@ -28,6 +28,7 @@ def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
 def _runs_within_blocks(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
+    """The runs as each block sees them, marking the one that ``_opens`` or ``_closes`` it."""
     history = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position, next_start = F.col("_position"), F.lead("_position").over(history)
@@ -54,6 +55,7 @@ def _runs_within_blocks(
 def _stitched(
     edges: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
+    """Link each block's first run to the run before it, and merge those with the same value."""
     history = Window.partitionBy(*keys).orderBy(*order)
     opens, closes, before = F.col("_opens"), F.col("_closes"), F.lag(value).over(history)
     linked = edges.withColumns(

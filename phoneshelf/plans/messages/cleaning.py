@@ -80,13 +80,16 @@ def listings_of(messages: DataFrame, carry: Sequence[str] = ("msg_offset",)) ->
     return listings_of_records(product_records(messages), carry)
 
 
-def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
+) -> DataFrame:
     """Replay the whole message log into the table ``listings``, replacing the earlier one.
 
-    This is the backfill to run after a cleaning rule has changed.
+    This is the backfill to run after a cleaning rule has changed. ``source`` names another log
+    than that in ``data_dir``, or ``kafka://host:port/topic``.
     """
     path = child(output_folder(spark, out_dir, "clean-listings"), "listings")
-    return save_table(listings_of(message_log(spark, data_dir)), path)
+    return save_table(listings_of(message_log(spark, data_dir, source)), path)
 
 
 def _per_product(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -9,7 +9,7 @@ from phoneshelf.functions.basics import bind
 from phoneshelf.functions.formats import json_value
 from phoneshelf.operators.shaping import spread, with_computed
 from phoneshelf.schema import RECORD_FIELDS, SPEC_LABELS, VARIANT_FIELDS
-from phoneshelf.sources.tables import read_table
+from phoneshelf.sources.topic import Topic, message_topic
 
 # The shop lists these among its phones, but they are a car, watches and game consoles.
 EXCLUDED_NAMES = ("Điện thoại Xiaomi SU7 (Ô tô điện chạy 800km/1 lần sạc)",)
@@ -19,9 +19,9 @@ TEXT_FIELDS = tuple(name for name in RECORD_FIELDS if name != "variants")
 _VARIANTS_TYPE = "array<array<string>>"
 
 
-def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored messages, ready to be parsed on every core."""
-    return spread(read_table(spark, data_dir, "phone_messages"))
+def message_log(spark: SparkSession, data_dir: str, source: str | Topic | None = None) -> DataFrame:
+    """All stored messages from the earliest on, ready to be parsed on every core."""
+    return spread(message_topic(data_dir, source).read(spark))
 
 
 def _text_struct(keys: Iterable[str], *more: str) -> str:

@@ -12,7 +12,7 @@ from phoneshelf.operators.ordering import top
 from phoneshelf.operators.regression import error_measures
 from phoneshelf.operators.shaping import name_rows
 from phoneshelf.plans.pricing.features import TARGET, split_model_table, write_model_table
-from phoneshelf.plans.pricing.models import LEARNERS, TrainingSet
+from phoneshelf.plans.pricing.models import LEARNERS, PriceModel, TrainingSet
 from phoneshelf.sources.tables import save_table
 from phoneshelf.sources.workspace import checkpoint, child, output_folder
 
@@ -28,12 +28,11 @@ class Experiment:
         self.table = checkpoint(split_model_table(spark, data_dir))
         self.training = TrainingSet(self.table.where(~F.col("is_test")))
 
-    def trial(self, kind: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-        """Train one kind of model; return its ``predictions`` and its one row of ``errors``.
+    def assess(self, kind: str, model: PriceModel, out_dir: str) -> tuple[DataFrame, DataFrame]:
+        """A model's ``predictions`` for all rows, and its one row of test ``errors``.
 
         Both are written, beside the ``model``, to the folder ``kind`` in ``out_dir``.
         """
-        model = self.training.fit(kind)
         scored = model.predict(self.table).select("row_id", TARGET, "is_test", "predicted_price")
         predictions, _ = side_by_side(
             scored.sparkSession,
@@ -56,7 +55,8 @@ class Experiment:
 
 def _predictions(kind: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     out_dir = output_folder(spark, out_dir, "price-model")
-    predictions, _ = Experiment(spark, data_dir).trial(kind, out_dir)
+    experiment = Experiment(spark, data_dir)
+    predictions, _ = experiment.assess(kind, experiment.training.fit(kind), out_dir)
     return predictions
 
 
@@ -86,9 +86,11 @@ def compare_price_models(
     """
     out_dir = output_folder(spark, out_dir, "price-models")
     experiment = Experiment(spark, data_dir)
+    # One at a time, since their training times are part of the comparison.
+    models = {kind: experiment.training.fit(kind) for kind in LEARNERS}
     *trials, _ = side_by_side(
         spark,
-        *(partial(experiment.trial, kind, out_dir) for kind in LEARNERS),
+        *(partial(experiment.assess, kind, model, out_dir) for kind, model in models.items()),
         partial(write_model_table, experiment.table.drop("is_test"), out_dir),
     )
     comparison = reduce(DataFrame.union, (errors for _, errors in trials))

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from phoneshelf.operators.shaping import spread
 from phoneshelf.schema import MESSAGE, ddl
+from phoneshelf.sources.tables import table_path
 from phoneshelf.sources.workspace import find_paths
 
 _OFFSET_BITS = 48
@@ -109,3 +110,8 @@ def topic_at(location: str | Topic) -> Topic:
     if address.scheme == "kafka":
         return KafkaTopic(address.netloc, address.path.strip("/"))
     return FolderTopic(str(location))
+
+
+def message_topic(folder: str, location: str | Topic | None = None) -> Topic:
+    """The topic at ``location``, or by default the log ``phone_messages`` in a folder of tables."""
+    return topic_at(location or table_path(folder, "phone_messages"))

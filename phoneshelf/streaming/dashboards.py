@@ -56,9 +56,12 @@ def stream_daily_brand_prices(
     out_dir: str | None = None,
     source: str | Topic | None = None,
     progress_dir: str | None = None,
+    run_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the table ``daily_brand_prices`` up to date from the message stream."""
-    consumer = Consumer.named("brand-prices", spark, data_dir, out_dir, source, progress_dir)
+    consumer = Consumer.named(
+        "brand-prices", spark, data_dir, out_dir, source, progress_dir, run_seconds
+    )
     return consumer.keep_current("daily_brand_prices", daily_brand_prices(consumer.messages()))
 
 
@@ -68,8 +71,11 @@ def stream_top_brands(
     out_dir: str | None = None,
     source: str | Topic | None = None,
     progress_dir: str | None = None,
+    run_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the table ``top_brands``, the ten most discussed brands, up to date from the stream."""
-    consumer = Consumer.named("top-brands", spark, data_dir, out_dir, source, progress_dir)
+    consumer = Consumer.named(
+        "top-brands", spark, data_dir, out_dir, source, progress_dir, run_seconds
+    )
     products = newest_review_counts(consumer.messages())
     return consumer.keep_current("top_brands", products, brand_ranking)

@@ -17,12 +17,15 @@ def stream_predict_prices(
     out_dir: str | None = None,
     source: str | Topic | None = None,
     progress_dir: str | None = None,
+    run_seconds: int | None = None,
 ) -> DataFrame:
     """Add each new variant with its predicted price to the table ``predicted_prices``.
 
     The first run trains ``price_model`` on the archive; later runs resume with that same model.
     """
-    consumer = Consumer.named("predict-prices", spark, data_dir, out_dir, source, progress_dir)
+    consumer = Consumer.named(
+        "predict-prices", spark, data_dir, out_dir, source, progress_dir, run_seconds
+    )
     path = child(consumer.out_dir, "price_model")
     if not is_complete(spark, path):
         publish_price_model(read_table(spark, data_dir, "phone_listings"), path)

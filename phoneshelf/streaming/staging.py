@@ -31,13 +31,16 @@ def stage_raw_messages(
     out_dir: str | None = None,
     source: str | Topic | None = None,
     progress_dir: str | None = None,
+    run_seconds: int | None = None,
     consumer_name: str = "staging",
 ) -> DataFrame:
     """Copy every message, decoded as text, to a staging table that bears the consumer's name.
 
     Each consumer name has its own progress, so a restart neither loses nor repeats a message.
     """
-    consumer = Consumer.named(consumer_name, spark, data_dir, out_dir, source, progress_dir)
+    consumer = Consumer.named(
+        consumer_name, spark, data_dir, out_dir, source, progress_dir, run_seconds
+    )
     decoded = consumer.messages().select(
         "msg_offset",
         "sent_at",
@@ -79,6 +82,7 @@ def stream_drop_repeats(
     out_dir: str | None = None,
     source: str | Topic | None = None,
     progress_dir: str | None = None,
+    run_seconds: int | None = None,
 ) -> DataFrame:
     """Store each distinct payload of a UTC day once, in ``unique_messages``, and count its copies.
 
@@ -86,7 +90,9 @@ def stream_drop_repeats(
     kept as a table of digests, ``message_tallies``, rather than as streaming state; a batch reads
     only the days that it touches.
     """
-    consumer = Consumer.named("drop-repeats", spark, data_dir, out_dir, source, progress_dir)
+    consumer = Consumer.named(
+        "drop-repeats", spark, data_dir, out_dir, source, progress_dir, run_seconds
+    )
     unique = NumberedFolders(child(consumer.out_dir, "unique_messages"), "batch")
     tallies = NumberedFolders(child(consumer.out_dir, "message_tallies"), "batch")
     messages = having(consumer.messages(), "payload")

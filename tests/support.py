@@ -34,8 +34,9 @@ def add_rows(folder: Path, table: str, rows: list[dict]) -> str:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    part = path / f"part-{len(list(path.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema), part)
+    part, hidden = path / f"part-{len(list(path.iterdir()))}.parquet", path / ".incomplete"
+    pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+    hidden.rename(part)
     return str(folder)
 
 

@@ -1,5 +1,7 @@
 """Stopping, resuming and redoing batches. The broken payloads are made up for the tests."""
 
+from threading import Timer
+
 import pytest
 
 from phoneshelf import streaming
@@ -60,6 +62,13 @@ def test_staging_replaces_invalid_bytes_and_keeps_consumers_apart(spark, tmp_pat
         assert rows_of(staged) == expected
 
 
+def test_a_timed_run_takes_messages_that_arrive_while_it_runs(spark, tmp_path):
+    folder = add_rows(tmp_path, "phone_messages", [message(1, b"early")])
+    Timer(4, add_rows, [tmp_path, "phone_messages", [message(2, b"late")]]).start()
+    staged = streaming.stage_raw_messages(spark, folder, run_seconds=12)
+    assert sorted(rows_of(staged.select("payload_text"))) == [("early",), ("late",)]
+
+
 def test_a_batch_without_listings_writes_only_its_rejects(spark, tmp_path):
     folder = add_rows(tmp_path, "phone_messages", [message(1, b"{"), message(2, b'{"name": "x"}')])
     assert streaming.stream_clean_listings(spark, folder, tmp_path / "out").isEmpty()
