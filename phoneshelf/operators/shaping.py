@@ -17,7 +17,7 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores) if 2 * splits <= cores else rows
+    return rows.repartition(cores) if 3 * splits < 2 * cores else rows
 
 
 def all_known(*columns: str) -> Column:

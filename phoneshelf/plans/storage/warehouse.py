@@ -11,11 +11,14 @@ from phoneshelf.operators.readings import Readings
 from phoneshelf.operators.shaping import spread
 from phoneshelf.plans.storage.deliveries import accepted, listing_records
 from phoneshelf.schema import FRONT_CAMERAS, LISTING, REAR_CAMERAS, ddl
+from phoneshelf.sources.numbered import NumberedFolders
 from phoneshelf.sources.tables import read_table
-from phoneshelf.sources.workspace import child, find_paths, output_folder
+from phoneshelf.sources.workspace import child, output_folder
+
+SOURCES = ("archive", "files")
 
 # ``source_id`` is the row_id of an archive row, or the file_id of a delivered record.
-WAREHOUSE_COLUMNS = {"source_id": "bigint", **LISTING, "source": "string"}
+WAREHOUSE_COLUMNS = {"source_id": "bigint", **LISTING}
 
 BRAND_SUMMARY = """
     SELECT source, hang_dien_thoai,
@@ -30,7 +33,11 @@ BRAND_SUMMARY = """
 
 
 class Warehouse:
-    """A Parquet table at ``path``, partitioned by source, that SQL knows as ``name``."""
+    """A Parquet table at ``path`` that SQL knows as ``name``.
+
+    Each load is a partition of its own, which counts only once it is complete. An interrupted load
+    is therefore invisible, and its retry loads all of its rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark, self.path = spark, path
@@ -51,28 +58,34 @@ class Warehouse:
 
     def register(self) -> None:
         """Make what has been loaded visible to SQL."""
-        catalog = self.spark.catalog
-        if not catalog.tableExists(self.name):
-            location = self.path.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({ddl(WAREHOUSE_COLUMNS)}) "
-                f"USING parquet PARTITIONED BY (source) LOCATION '{location}'",
-                args={"name": self.name},
-            )
-        catalog.recoverPartitions(self.name)
-        catalog.refreshTable(self.name)
+        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        self._run(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(WAREHOUSE_COLUMNS)}) "
+            f"USING parquet PARTITIONED BY (source string, load_no int) LOCATION '{location}'"
+        )
+        partitions = [
+            f"PARTITION (source = '{source}', load_no = {number})"
+            for source in SOURCES
+            for number in self._loads(source).committed(self.spark)
+        ]
+        if partitions:
+            self._run(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {' '.join(partitions)}")
+
+    def _run(self, statement: str) -> None:
+        self.spark.sql(statement, args={"name": self.name})
+
+    def _loads(self, source: str) -> NumberedFolders:
+        return NumberedFolders(child(self.path, f"source={source}"), "load_no")
 
     def _unseen(self, rows: DataFrame, source: str, id_column: str) -> DataFrame:
-        partition = child(self.path, f"source={source}")
-        if not find_paths(self.spark, partition):
+        if not self._loads(source).committed(self.spark):
             return rows
-        loaded = self.spark.read.schema("source_id bigint").parquet(partition).distinct()
+        loaded = self._loads(source).read(self.spark, {"source_id": "bigint"}).distinct()
         return rows.join(loaded.toDF(id_column), id_column, "left_anti")
 
     def _append(self, rows: DataFrame, source: str, id_column: str) -> None:
-        labelled = rows.withColumns({"source_id": F.col(id_column), "source": F.lit(source)})
-        declared = labelled.to(StructType.fromDDL(ddl(WAREHOUSE_COLUMNS)))
-        declared.write.mode("append").partitionBy("source").parquet(self.path)
+        declared = StructType.fromDDL(ddl(WAREHOUSE_COLUMNS))
+        self._loads(source).add(rows.withColumnRenamed(id_column, "source_id").to(declared))
 
 
 def load_listing_warehouse(

@@ -179,7 +179,7 @@ def test_published_messages_give_back_their_records(spark, files_dir, tmp_path):
     assert len(offsets) == 2 * len(good)
 
 
-def test_warehouse_ignores_a_repeated_load(spark, files_dir, tmp_path):
+def test_warehouse_ignores_repeated_and_interrupted_loads(spark, files_dir, tmp_path):
     groups = defaultdict(list)
     delivered, _ = plainly_read(files_dir, "listing_files", listing_record)
     archived = table_rows(files_dir, "phone_listings")
@@ -193,6 +193,11 @@ def test_warehouse_ignores_a_repeated_load(spark, files_dir, tmp_path):
         products = {row["duong_dan"] for row in rows} - {None}
         expected.append((*key, len(rows), len(products), *figures))
 
+    # Made-up remnants of loads that died while writing.
+    for number in (1, 9):
+        interrupted = tmp_path / "listing_warehouse" / "source=files" / f"load_no={number}"
+        interrupted.mkdir(parents=True)
+        (interrupted / "part-0.parquet").write_bytes(b"half a file")
     for table in (None, None, "named_warehouse"):
         summary = storage.load_listing_warehouse(spark, files_dir, tmp_path, table)
         assert_same_rows(rows_of(summary), expected)
@@ -200,6 +205,17 @@ def test_warehouse_ignores_a_repeated_load(spark, files_dir, tmp_path):
     spark.sql("DROP TABLE named_warehouse")
 
 
+def test_warehouse_takes_what_is_new_in_a_later_load(spark, tmp_path):
+    listings, files = odd_listings(), odd_listing_files()
+    for part in range(2):
+        add_rows(tmp_path, "phone_listings", listings[part::2])
+        folder = add_rows(tmp_path, "listing_files", files[part::2])
+        summary = storage.load_listing_warehouse(spark, folder, tmp_path / "out")
+        delivered, _ = plainly_read(folder, "listing_files", listing_record)
+        expected = {"archive": len(table_rows(folder, "phone_listings")), "files": len(delivered)}
+        assert dict(summary.groupBy("source").sum("listing_count").collect()) == expected
+
+
 def test_an_archive_built_from_messages_feeds_the_analysis(spark, tmp_path):
     folder, out_dir = add_rows(tmp_path, "phone_messages", odd_messages()), str(tmp_path / "out")
     archive = storage.build_listing_archive(spark, folder, out_dir)
