@@ -13,7 +13,7 @@ query asks nothing; a null in the item fails whatever is asked.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -100,10 +100,17 @@ def _tagged(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(_ANY_VALUE))
 
 
-def _in_panels(rows: DataFrame, axes: Mapping[str, _Axis], is_query: bool) -> DataFrame:
+def _in_panels(
+    rows: DataFrame,
+    axes: Mapping[str, _Axis],
+    is_query: bool,
+    after_split: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Each row once per ``panel`` that it belongs to, with digits in place of its levels."""
     for name, axis in axes.items():
         rows = rows.withColumn(name, F.explode(axis.places(F.col(name), is_query)))
+        if axis.digits > 1:
+            rows = after_split(rows)
     panel = F.concat_ws("/", *(F.col(name).panel for name in axes))
     return rows.withColumns({"panel": panel, **{name: F.col(name).digit for name in axes}})
 
@@ -115,15 +122,22 @@ def _best(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
 
 
 def _contenders(
-    items: DataFrame, wanted: DataFrame, at_least: Sequence[str], count: int
+    items: DataFrame, wanted: DataFrame, axes: Mapping[str, _Axis], count: int
 ) -> DataFrame:
-    """The best items at each point, under every ``wanted`` combination of tags that they suit."""
-    point = [*reversed(at_least), *wanted.columns]
-    offered = _best(items, point, count)
+    """The best items at each point of each panel, for the ``wanted`` combinations of tags.
+
+    Every step that lets items of different points meet is followed by thinning them out again.
+    """
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        return _best(rows, [*reversed(axes), *wanted.columns], count).drop("rank")
+
+    offered = thinned(items)
     for name in wanted.columns:
         own_and_any = F.array_distinct(F.array(name, F.lit(_ANY_VALUE)))
         offered = offered.withColumn(name, F.explode(own_and_any))
-    return _best(offered.join(wanted, wanted.columns, "left_semi"), point, count).drop("rank")
+    offered = thinned(offered.join(wanted, wanted.columns, "left_semi"))
+    return _in_panels(offered, axes, is_query=False, after_split=thinned)
 
 
 def best_matches(
@@ -147,7 +161,7 @@ def best_matches(
     tags = {name: _tagged(name) for name in equal}
 
     wanted = queries.withColumns(tags).select(*equal).distinct()
-    offered = _contenders(levels.of(items).withColumns(tags), wanted, at_least, count)
+    offered = _contenders(levels.of(items).withColumns(tags), wanted, axes, count)
     asked = _in_panels(levels.of(queries).withColumns(tags), axes, is_query=True)
     asked = asked.select(*own, F.struct(*equal, "panel", *at_least).alias("point"))
     best = offered.select(F.array(F.struct("family", "merit")).alias("best"))
@@ -164,7 +178,7 @@ def best_matches(
         asked.select("point", "point.*")
         .distinct()
         .groupBy(*equal, "panel")
-        .cogroup(_in_panels(offered, axes, is_query=False).groupBy(*equal, "panel"))
+        .cogroup(offered.groupBy(*equal, "panel"))
         .applyInArrow(answer, answered)
     )
     matches = (

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from phoneshelf.operators import cells, neighbours
+from phoneshelf.operators import bitmaps, cells, neighbours
 from phoneshelf.operators.dedupe import once_per_distinct_row
 from phoneshelf.operators.encode import indicator_vocabulary, one_hot
 from phoneshelf.operators.frequencies import value_counts
@@ -203,8 +203,15 @@ def test_a_lone_point_does_not_visit_all_of_space():
 @pytest.mark.parametrize(
     ("thresholds", "panel_points"), [(1, 256), (15, 256), (16, 256), (400, 64), (400, PANEL_POINTS)]
 )
-def test_best_matches_for_any_number_of_thresholds(spark, thresholds, panel_points):
-    chance = random.Random(6)
+def test_best_matches_for_any_number_of_thresholds(spark, monkeypatch, thresholds, panel_points):
+    chance, first_matches = random.Random(6), bitmaps.first_matches
+
+    def within_bounds(points, items, columns, family, count):
+        crowds = items.group_by(columns).aggregate([([], "count_all")])["count_all"].to_pylist()
+        assert len(points) <= panel_points and max(crowds, default=0) <= count
+        return first_matches(points, items, columns, family, count)
+
+    monkeypatch.setattr(bitmaps, "first_matches", within_bounds)
 
     def terms(spread):
         numbers = [float(chance.randrange(spread)) for _ in range(2)]
