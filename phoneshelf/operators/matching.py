@@ -24,9 +24,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from phoneshelf.operators import bitmaps
-from phoneshelf.operators.frequencies import known_values, value_counts
+from phoneshelf.operators.levels import Levels
 from phoneshelf.operators.lookup import Lookup
-from phoneshelf.operators.ordering import running_totals, sorted_blocks, top_per_group
+from phoneshelf.operators.ordering import top_per_group
 from phoneshelf.schema import ddl
 
 # Tasks receive that module's code with the job, so executors need not have this package installed.
@@ -72,29 +72,6 @@ def _axes(levels: Mapping[str, int], panel_points: int) -> dict[str, _Axis]:
     return axes
 
 
-class _Levels:
-    """The level of every value that the queries or the items hold in the given columns."""
-
-    def __init__(self, queries: DataFrame, items: DataFrame, columns: Sequence[str]):
-        asked = value_counts(queries, columns).withColumn("asked", F.lit(1))
-        held = value_counts(items, columns).withColumn("asked", F.lit(0))
-        values = known_values(asked.union(held)).groupBy("attribute", "value").max("asked")
-        blocks = sorted_blocks(values.toDF("attribute", "value", "asked"), ["attribute"], ["value"])
-        totals = running_totals(blocks, ["attribute"], ["value"], "asked")
-        levels = totals.select("attribute", "value", "running_total")
-        self.lookup = Lookup(levels.toDF("_column", "_value", "_level"), ["_column", "_value"])
-        highest = dict(self.lookup.table.groupBy("_column").max("_level").collect())
-        self.counts = {name: highest.get(name, 0) + 1 for name in columns}
-
-    def of(self, rows: DataFrame) -> DataFrame:
-        """The rows with levels in place of values; null is level 0."""
-        for name in self.counts:
-            keyed = rows.withColumns({"_column": F.lit(name), "_value": rows[name].cast("double")})
-            found = self.lookup.join(keyed).withColumn(name, F.coalesce("_level", F.lit(0)))
-            rows = found.select(*rows.columns)
-        return rows
-
-
 def _tagged(name: str) -> Column:
     """A key for a value that must be equal; null gives the key of "any value"."""
     return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(_ANY_VALUE))
@@ -156,13 +133,18 @@ def best_matches(
     """
     equal, at_least = list(equal), list(at_least)
     own = [name for name in queries.columns if name not in equal + at_least]
-    levels = _Levels(queries, items, at_least)
-    axes = _axes(levels.counts, panel_points)
+    levels = {name: Levels(name, queries, items) for name in at_least}
+    axes = _axes({name: levels[name].count for name in at_least}, panel_points)
     tags = {name: _tagged(name) for name in equal}
 
+    def on_grid(rows: DataFrame) -> DataFrame:
+        for name in at_least:
+            rows = levels[name].of(rows)
+        return rows.withColumns(tags)
+
     wanted = queries.withColumns(tags).select(*equal).distinct()
-    offered = _contenders(levels.of(items).withColumns(tags), wanted, axes, count)
-    asked = _in_panels(levels.of(queries).withColumns(tags), axes, is_query=True)
+    offered = _contenders(on_grid(items), wanted, axes, count)
+    asked = _in_panels(on_grid(queries), axes, is_query=True)
     asked = asked.select(*own, F.struct(*equal, "panel", *at_least).alias("point"))
     best = offered.select(F.array(F.struct("family", "merit")).alias("best"))
     answered = StructType.fromDDL(ddl(dict(asked.select("point").dtypes + best.dtypes)))

@@ -71,38 +71,26 @@ def _features() -> dict[str, Column]:
     return features
 
 
-def learn_personal_ranking(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Train a model of what shoppers prefer, and rank five products for every shopper with it.
-
-    A fifth of the distinct wishes is held out from training. Writes ``ranking_model``, the returned
-    ``rankings``, and ``ranking_quality``: the share of the held-out picks that the model finds.
-    """
-    out_dir = output_folder(spark, out_dir, "personal-ranking")
-    shoppers = shopper_wishes(read_table(spark, data_dir, "shopper_profiles"))
-    phones = phones_on_sale(read_table(spark, data_dir, "phone_listings"))
-    features = _features()
-    labels = {
-        "label": F.col("is_pick").cast("int"),
-        "is_held_out": lot("wish", SEED) < HELD_OUT_SHARE,
-    }
-    examples = checkpoint(_candidates(shoppers, phones).withColumns({**features, **labels}))
-
-    training = examples.where(~F.col("is_held_out"))
+def _trained_model(training: DataFrame, features: list[str], path: str) -> PipelineModel:
+    """Fit the model, store it at ``path`` and return the stored one."""
     if training.isEmpty():
         raise ValueError("There are no shoppers with candidate phones to learn from.")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     learner = Pipeline(stages=[assembler, LogisticRegression(maxIter=20, regParam=0.001)])
-    model_path = child(out_dir, "ranking_model")
-    learner.fit(training).write().overwrite().save(model_path)
+    labelled = training.withColumn("label", F.col("is_pick").cast("int"))
+    learner.fit(labelled).write().overwrite().save(path)
     # A freshly fitted model holds on to the session, which cannot always be sent to the tasks.
-    model = PipelineModel.load(model_path)
+    return PipelineModel.load(path)
 
-    scored = model.transform(examples).withColumn("score", F.get(vector_to_array("probability"), 1))
+
+def _rankings(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """Each shopper's best scored products, each represented by its best scored listing."""
+    score = F.get(vector_to_array("probability"), 1)
     order = [F.desc("score"), "row_id"]
+    # A shopper has only a few candidates, so one shuffle can serve both rankings.
+    scored = model.transform(examples).withColumn("score", score).repartition("shopper_id")
     products = top_per_group(scored, ["shopper_id", "family"], order, 1, "variant_rank")
-    ranked = top_per_group(products, ["shopper_id"], order, PICKS, "pick_rank").select(
+    return top_per_group(products, ["shopper_id"], order, PICKS, "pick_rank").select(
         "shopper_id",
         "pick_rank",
         "row_id",
@@ -112,7 +100,26 @@ def learn_personal_ranking(
         "is_pick",
         "is_held_out",
     )
-    rankings = save_table(ranked, child(out_dir, "rankings"))
+
+
+def learn_personal_ranking(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Train a model of what shoppers prefer, and rank five products for every shopper with it.
+
+    A fifth of the distinct wishes is held out from training. Writes ``ranking_model``, the returned
+    ``rankings``, and ``ranking_quality``: the share of the held-out picks that the model finds.
+    """
+    out_dir = output_folder(spark, out_dir, "personal-ranking")
+    shoppers = shopper_wishes(read_table(spark, data_dir, "shopper_profiles"))
+    phones = phones_on_sale(read_table(spark, data_dir, "phone_listings"))
+    features = _features()
+    described = _candidates(shoppers, phones).withColumns(features)
+    examples = checkpoint(described.withColumn("is_held_out", lot("wish", SEED) < HELD_OUT_SHARE))
+
+    training = examples.where(~F.col("is_held_out"))
+    model = _trained_model(training, list(features), child(out_dir, "ranking_model"))
+    rankings = save_table(_rankings(model, examples), child(out_dir, "rankings"))
 
     held_out_picks = F.count_if(F.col("is_held_out") & F.col("is_pick"))
     recall = F.try_divide(held_out_picks, examples.agg(held_out_picks).scalar())

@@ -1,6 +1,6 @@
 """How the exploration fills gaps, and the distributions that it then reports."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,7 @@ from phoneshelf.operators.frequencies import known_values, value_counts
 from phoneshelf.operators.impute import ByFrequency, Mean, fill_counts, fill_values, fit_fills
 from phoneshelf.operators.ordering import top_per_group
 from phoneshelf.operators.quantiles import summarise
-from phoneshelf.operators.readings import Readers, Readings
 from phoneshelf.plans.exploration.archive import CAMERA_TOTALS, distinct_listings
-from phoneshelf.sources.tables import read_table
 from phoneshelf.sources.workspace import checkpoint
 
 FILL_RULES = {
@@ -39,7 +37,6 @@ CHARTED_COLUMNS = (
     "dung_luong_pin",
     "do_sang_man_hinh",
 )
-CAMERA_READERS: Readers = {cameras: {name: camera_total} for name, cameras in CAMERA_TOTALS.items()}
 
 
 def filled_prices() -> dict[str, Column]:
@@ -50,17 +47,22 @@ def filled_prices() -> dict[str, Column]:
     }
 
 
-def _filled_counts(distinct: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The frequency table after filling, from a single pass over the listings."""
-    counts = checkpoint(value_counts(distinct, columns))
+def _filled_counts(counts: DataFrame, columns: Collection[str]) -> DataFrame:
+    """What the frequency table becomes when the gaps of ``columns`` are filled."""
+    stored = checkpoint(counts)
     rules = {name: rule for name, rule in FILL_RULES.items() if name in columns}
-    return fill_counts(counts, fit_fills(counts, rules))
+    return fill_counts(stored, fit_fills(stored, rules))
 
 
 def _charted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    cameras = Readings.from_rows(read_table(spark, data_dir, "phone_listings"), CAMERA_READERS)
-    charted = cameras.add_to(distinct_listings(spark, data_dir, *CHARTED_COLUMNS, *CAMERA_READERS))
-    return checkpoint(_filled_counts(charted, [*CHARTED_COLUMNS, *CAMERA_TOTALS]))
+    """Camera lists are counted as text and totalled afterwards, so each is read only once."""
+    totals = {cameras: name for name, cameras in CAMERA_TOTALS.items()}
+    distinct = distinct_listings(spark, data_dir, *CHARTED_COLUMNS, *totals)
+    cameras = value_counts(distinct, list(totals), "string").withColumns(
+        {"attribute": look_up("attribute", totals), "value": camera_total("value")}
+    )
+    counts = value_counts(distinct, CHARTED_COLUMNS).unionByName(cameras)
+    return checkpoint(_filled_counts(counts, CHARTED_COLUMNS))
 
 
 def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,8 @@ def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_spec_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common RAM sizes, storage sizes, charging powers and refresh rates after filling."""
-    counts = _filled_counts(distinct_listings(spark, data_dir, *TOP_VALUES), list(TOP_VALUES))
+    distinct = distinct_listings(spark, data_dir, *TOP_VALUES)
+    counts = _filled_counts(value_counts(distinct, list(TOP_VALUES)), TOP_VALUES)
     order, most = [F.desc("weight"), "value"], max(TOP_VALUES.values())
     return (
         top_per_group(known_values(counts), ["attribute"], order, most, "popularity_rank")

@@ -12,17 +12,13 @@ from pyspark.sql import functions as F
 
 from phoneshelf.concurrency import side_by_side
 from phoneshelf.functions.categories import base_colour
+from phoneshelf.functions.scores import camera_total
 from phoneshelf.operators.impute import fill_gaps, fit_fills
 from phoneshelf.operators.lookup import Lookup
-from phoneshelf.operators.readings import Readings
+from phoneshelf.operators.readings import Readers, Readings
 from phoneshelf.plans.exploration import profiles
 from phoneshelf.plans.exploration.archive import CAMERA_TOTALS, archive_size, dedupe_listings
-from phoneshelf.plans.exploration.filling import (
-    CAMERA_READERS,
-    FILL_RULES,
-    TEXT_FILLS,
-    filled_prices,
-)
+from phoneshelf.plans.exploration.filling import FILL_RULES, TEXT_FILLS, filled_prices
 from phoneshelf.plans.exploration.shares import brand_buckets
 from phoneshelf.schema import LISTING
 from phoneshelf.sources.tables import save_tables, scratch_table
@@ -30,13 +26,18 @@ from phoneshelf.sources.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
+_READERS: Readers = {
+    "mau_sac": {"colour": base_colour},
+    **{cameras: {name: camera_total} for name, cameras in CAMERA_TOTALS.items()},
+}
+
 
 def prepared_listings(distinct: DataFrame, numbers: DataFrame, texts: DataFrame) -> DataFrame:
     """Distinct listings with gaps filled, colours and brands normalised and cameras totalled.
 
     ``numbers`` and ``texts`` are the checkpointed frequency tables of those listings.
     """
-    readings = Readings(texts, {**CAMERA_READERS, "mau_sac": {"colour": base_colour}})
+    readings = Readings(texts, _READERS)
     brands = brand_buckets(texts).select("hang_dien_thoai", "brand", "brand_group")
     branded = Lookup(brands, ["hang_dien_thoai"]).join(readings.add_to(distinct))
     normalised = {"mau_sac": F.col("colour"), "hang_dien_thoai": F.col("brand")}
@@ -64,7 +65,7 @@ def prepare_exploration_table(
     distinct = scratch_table(dedupe_listings(spark, data_dir))
     texts, numbers, gaps = side_by_side(
         spark,
-        partial(profiles.text_counts, distinct, *CAMERA_READERS),
+        partial(profiles.text_counts, distinct, *CAMERA_TOTALS.values()),
         partial(profiles.number_counts, distinct),
         partial(checkpoint, profiles.profile_gaps(distinct)),
     )

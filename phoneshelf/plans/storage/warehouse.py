@@ -13,7 +13,7 @@ from phoneshelf.plans.storage.deliveries import accepted, listing_records
 from phoneshelf.schema import FRONT_CAMERAS, LISTING, REAR_CAMERAS, ddl
 from phoneshelf.sources.numbered import NumberedFolders
 from phoneshelf.sources.tables import read_table
-from phoneshelf.sources.workspace import child, output_folder
+from phoneshelf.sources.workspace import absolute, child, output_folder
 
 SOURCES = ("archive", "files")
 
@@ -40,8 +40,10 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
-        self.spark, self.path = spark, path
-        self.name = name or f"listing_warehouse_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+        # SQL would take a relative location to lie beneath the database's own folder.
+        self.spark, self.path = spark, absolute(spark, path)
+        digest = hashlib.sha256(self.path.encode()).hexdigest()
+        self.name = name or f"listing_warehouse_{digest[:12]}"
 
     def load_archive(self, listings: DataFrame) -> None:
         """Append the archive's rows that are not loaded yet."""

@@ -47,6 +47,12 @@ def _located(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The full URI of a location, as Spark's readers and writers understand it."""
+    file_system, path = _located(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _located(spark, pattern)

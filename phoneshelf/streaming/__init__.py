@@ -3,7 +3,8 @@
 Each takes ``(spark, data_dir, out_dir, source, progress_dir, run_seconds)``, processes what has
 arrived since its last run with the same locations, and stops; with ``run_seconds`` it keeps taking
 new messages for that long. ``source`` is the path of a message log or ``kafka://host:port/topic``;
-by default it is the log in ``data_dir``.
+by default it is the log in ``data_dir``. An output and its progress belong together: to start over,
+name a new location for both.
 """
 
 from phoneshelf.streaming.dashboards import stream_daily_brand_prices, stream_top_brands

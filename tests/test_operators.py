@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from phoneshelf.operators import bitmaps, cells, neighbours
+from phoneshelf.operators import bitmaps, cells, levels, neighbours
 from phoneshelf.operators.dedupe import once_per_distinct_row
 from phoneshelf.operators.encode import indicator_vocabulary, one_hot
 from phoneshelf.operators.frequencies import value_counts
@@ -200,6 +200,19 @@ def test_a_lone_point_does_not_visit_all_of_space():
     assert len(space.within(points[:1], radius)[0]) < len(set(homes))
 
 
+@pytest.mark.parametrize("max_listed", [3, levels.MAX_LISTED])
+@pytest.mark.parametrize("steps", [[], [0.0], [0.0, 2.5, 2.5, -7.0, *map(float, range(9, 90, 3))]])
+def test_a_level_counts_the_thresholds_that_are_met(spark, monkeypatch, max_listed, steps):
+    monkeypatch.setattr(levels, "MAX_LISTED", max_listed)
+    values = [None, -0.0, *(number / 2 for number in range(-30, 200)), *[2.5] * 200]
+    asked = spark.createDataFrame([(step,) for step in [None, *steps]], "x double")
+    held = spark.createDataFrame(list(enumerate(values)), "id int, x double")
+    found = levels.Levels("x", asked, held)
+    met = [sum(value is not None and value >= step for step in set(steps)) for value in values]
+    assert found.count == len(set(steps)) + 1
+    assert_same_rows(rows_of(found.of(held)), list(enumerate(met)))
+
+
 @pytest.mark.parametrize(
     ("thresholds", "panel_points"), [(1, 256), (15, 256), (16, 256), (400, 64), (400, PANEL_POINTS)]
 )

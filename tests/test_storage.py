@@ -4,6 +4,7 @@ import ast
 import csv
 import io
 import json
+import os
 import random
 import re
 from collections import defaultdict
@@ -207,10 +208,11 @@ def test_warehouse_ignores_repeated_and_interrupted_loads(spark, files_dir, tmp_
 
 def test_warehouse_takes_what_is_new_in_a_later_load(spark, tmp_path):
     listings, files = odd_listings(), odd_listing_files()
+    relative_out_dir = os.path.relpath(tmp_path / "the team's store")
     for part in range(2):
         add_rows(tmp_path, "phone_listings", listings[part::2])
         folder = add_rows(tmp_path, "listing_files", files[part::2])
-        summary = storage.load_listing_warehouse(spark, folder, tmp_path / "out")
+        summary = storage.load_listing_warehouse(spark, folder, relative_out_dir)
         delivered, _ = plainly_read(folder, "listing_files", listing_record)
         expected = {"archive": len(table_rows(folder, "phone_listings")), "files": len(delivered)}
         assert dict(summary.groupBy("source").sum("listing_count").collect()) == expected
