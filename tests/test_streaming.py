@@ -1,6 +1,8 @@
 """Stopping, resuming and redoing batches. The broken payloads are made up for the tests."""
 
-from threading import Timer
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -63,10 +65,25 @@ def test_staging_replaces_invalid_bytes_and_keeps_consumers_apart(spark, tmp_pat
 
 
 def test_a_timed_run_takes_messages_that_arrive_while_it_runs(spark, tmp_path):
+    def wait_for_messages(count):
+        while not run.done():
+            batches = [batch for stream in spark.streams.active for batch in stream.recentProgress]
+            if sum(batch.numInputRows for batch in batches) >= count:
+                return
+            time.sleep(0.1)
+
     folder = add_rows(tmp_path, "phone_messages", [message(1, b"early")])
-    Timer(4, add_rows, [tmp_path, "phone_messages", [message(2, b"late")]]).start()
-    staged = streaming.stage_raw_messages(spark, folder, run_seconds=12)
-    assert sorted(rows_of(staged.select("payload_text"))) == [("early",), ("late",)]
+    job = partial(streaming.stage_raw_messages, spark, folder, tmp_path / "out")
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(job, run_seconds=300)
+        wait_for_messages(1)
+        add_rows(tmp_path, "phone_messages", [message(2, b"late")])
+        wait_for_messages(2)
+        for stream in spark.streams.active:
+            stream.stop()
+    for staged in (run.result(), job(run_seconds=2)):
+        assert sorted(rows_of(staged.select("payload_text"))) == [("early",), ("late",)]
+    assert not spark.streams.active
 
 
 def test_a_batch_without_listings_writes_only_its_rejects(spark, tmp_path):
