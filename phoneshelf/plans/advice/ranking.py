@@ -1,8 +1,8 @@
 """A learnt ranking of phones per shopper, which also serves those whose wishes nothing meets.
 
-The tables record no clicks or purchases, so the model learns from the rule-based recommendations:
-a phone is a good example for a shopper if it is among that shopper's picks. What it learns is how
-much a missed wish costs against rating and popularity, which lets it order near misses too.
+The model learns how much a missed wish costs against rating, popularity and price, which lets it
+order near misses too. Its good examples are the products that shoppers chose. Until the shop records
+such choices, they are each shopper's rule-based picks.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.ordering import top_per_group
 from phoneshelf.operators.sampling import lot
+from phoneshelf.operators.shaping import having
 from phoneshelf.plans.advice.wishes import (
     EQUAL_TERMS,
     MINIMUM_TERMS,
@@ -71,13 +72,25 @@ def _features() -> dict[str, Column]:
     return features
 
 
+def _with_likes(candidates: DataFrame, choices: DataFrame | None) -> DataFrame:
+    """Add ``is_liked``; null for a shopper who chose no candidate, and so showed no preference."""
+    if choices is None:
+        return candidates.withColumn("is_liked", F.col("is_pick"))
+    chosen = having(choices, "shopper_id", "duong_dan").select(
+        "shopper_id", F.col("duong_dan").alias("family"), F.lit(True).alias("is_liked")
+    )
+    has_chosen = F.bool_or("is_liked").over(Window.partitionBy("shopper_id"))
+    marked = candidates.join(chosen.distinct(), ["shopper_id", "family"], "left")
+    return marked.withColumn("is_liked", F.when(has_chosen, F.isnotnull("is_liked")))
+
+
 def _trained_model(training: DataFrame, features: list[str], path: str) -> PipelineModel:
     """Fit the model, store it at ``path`` and return the stored one."""
     if training.isEmpty():
         raise ValueError("There are no shoppers with candidate phones to learn from.")
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     learner = Pipeline(stages=[assembler, LogisticRegression(maxIter=20, regParam=0.001)])
-    labelled = training.withColumn("label", F.col("is_pick").cast("int"))
+    labelled = training.withColumn("label", F.col("is_liked").cast("int"))
     learner.fit(labelled).write().overwrite().save(path)
     # A freshly fitted model holds on to the session, which cannot always be sent to the tasks.
     return PipelineModel.load(path)
@@ -99,29 +112,33 @@ def _rankings(model: PipelineModel, examples: DataFrame) -> DataFrame:
         "score",
         "is_pick",
         "is_held_out",
+        "is_liked",
     )
 
 
 def learn_personal_ranking(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, choices: str | None = None
 ) -> DataFrame:
     """Train a model of what shoppers prefer, and rank five products for every shopper with it.
 
+    ``choices`` is a Parquet table with the ``shopper_id`` and ``duong_dan`` of clicks or purchases.
     A fifth of the distinct wishes is held out from training. Writes ``ranking_model``, the returned
-    ``rankings``, and ``ranking_quality``: the share of the held-out picks that the model finds.
+    ``rankings``, and ``ranking_quality``: the share of their liked candidates that the model finds.
     """
     out_dir = output_folder(spark, out_dir, "personal-ranking")
     shoppers = shopper_wishes(read_table(spark, data_dir, "shopper_profiles"))
     phones = phones_on_sale(read_table(spark, data_dir, "phone_listings"))
     features = _features()
-    described = _candidates(shoppers, phones).withColumns(features)
+    chosen = spark.read.parquet(choices) if choices else None
+    described = _with_likes(_candidates(shoppers, phones), chosen).withColumns(features)
     examples = checkpoint(described.withColumn("is_held_out", lot("wish", SEED) < HELD_OUT_SHARE))
 
-    training = examples.where(~F.col("is_held_out"))
+    training = having(examples, "is_liked").where(~F.col("is_held_out"))
     model = _trained_model(training, list(features), child(out_dir, "ranking_model"))
     rankings = save_table(_rankings(model, examples), child(out_dir, "rankings"))
 
-    held_out_picks = F.count_if(F.col("is_held_out") & F.col("is_pick"))
-    recall = F.try_divide(held_out_picks, examples.agg(held_out_picks).scalar())
+    is_sought = F.col("is_held_out") & F.col("is_liked")
+    sought = examples.where(is_sought).agg(F.count_distinct("shopper_id", "family"))
+    recall = F.try_divide(F.count_if(is_sought), sought.scalar())
     save_table(rankings.agg(recall.alias("held_out_recall")), child(out_dir, "ranking_quality"))
     return rankings

@@ -51,27 +51,30 @@ def stage_raw_messages(
     return consumer.append_to(consumer_name, staged)
 
 
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """The first copy of each payload of a UTC day, with its ``digest`` and number of ``copies``.
+
+    The result is partitioned by day and digest, so a join on those does not move the payloads again.
+    """
+    first = F.min(F.struct("msg_offset", "sent_at", "payload")).alias("first")
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    return (
+        messages.groupBy(utc_day("sent_at").alias("crawl_day"), digest)
+        .agg(first, F.count("*").alias("copies"))
+        .select(*_SAME_MESSAGE, "first.*", "copies")
+        .withColumn("payload_bytes", F.length("payload"))
+    )
+
+
 def _store_unseen(
     unique: NumberedFolders, tallies: NumberedFolders, batch: DataFrame, batch_id: int
 ) -> None:
     """Tally a batch's messages, and store those that no earlier batch has tallied."""
-    groups = (
-        batch.groupBy(utc_day("sent_at").alias("crawl_day"), "payload")
-        .agg(
-            F.min("msg_offset").alias("msg_offset"),
-            F.min_by("sent_at", "msg_offset").alias("sent_at"),
-            F.count("*").alias("copies"),
-        )
-        .withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        .withColumn("payload_bytes", F.length("payload"))
-    )
-    with cached(groups):
+    with cached(distinct_messages(batch)) as groups:
         tally = save_table(groups.select(*_TALLY), tallies.path(batch_id))
-        first_day, last_day = tally.agg(F.min("crawl_day"), F.max("crawl_day")).first()
+        days = tally.agg(F.collect_set("crawl_day")).first()[0]
         seen = tallies.read(batch.sparkSession, _TALLY, before=batch_id)
-        unseen = groups.join(
-            seen.where(F.col("crawl_day").between(first_day, last_day)), _SAME_MESSAGE, "anti"
-        )
+        unseen = groups.join(seen.where(F.col("crawl_day").isin(days)), _SAME_MESSAGE, "anti")
         kept = unseen.select("msg_offset", "sent_at", "crawl_day", "payload")
         save_table(kept, unique.path(batch_id))
 

@@ -1,12 +1,15 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
+from phoneshelf.operators.shaping import cached
 from phoneshelf.plans import crawl, exploration, market
 from phoneshelf.plans.messages.cleaning import listings_of
 from phoneshelf.sources.tables import read_table
+from phoneshelf.streaming.staging import distinct_messages
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -65,3 +68,11 @@ def test_counting_distinct_listings_shuffles_only_what_is_reported(spark, small_
 
 def test_scoring_never_shuffles_the_listings_for_their_texts(spark, small_dir, plan_of):
     assert "Exchange" not in plan_of(market.cpu_scores(spark, small_dir))
+
+
+def test_payloads_stay_in_place_when_they_meet_the_digests_seen(spark, small_dir, plan_of):
+    seen = spark.createDataFrame([(date(2025, 6, 1), b"")], "crawl_day date, digest binary")
+    with cached(distinct_messages(read_table(spark, small_dir, "phone_messages"))) as groups:
+        groups.count()
+        plan = plan_of(groups.join(seen, seen.columns, "anti"))
+    assert "SortMergeJoin" in plan and "payload" not in shuffled_by_key(plan)

@@ -3,13 +3,16 @@
 import ast
 import csv
 import io
+import itertools
 import json
 import os
 import random
 import re
 from collections import defaultdict
+from pathlib import Path
 from statistics import fmean
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -26,6 +29,8 @@ from tests.support import (
     add_rows,
     assert_matches_statement,
     assert_same_rows,
+    message,
+    payload,
     rows_of,
     stated,
     table_rows,
@@ -256,18 +261,44 @@ def test_export_fails_loudly(spark, tmp_path, monkeypatch):
         export.export_verified(spark.range(5), str(tmp_path / "altered"))
 
 
-def test_catalog_is_the_same_for_any_loads_in_any_order(spark, tmp_path):
+@pytest.mark.parametrize("patch_share", [0, 1, 1000])
+def test_catalog_is_the_same_for_any_loads_in_any_order(spark, tmp_path, patch_share):
     folder = add_rows(tmp_path, "phone_messages", odd_messages())
     messages = read_table(spark, folder, "phone_messages")
-    catalog = Catalog(spark, str(tmp_path / "catalog"))
+    catalog = Catalog(spark, str(tmp_path / "catalog"), patch_share)
     for load in (2, 0, 2, 1):
         catalog.merge(messages.where(F.pmod(F.hash("msg_offset"), F.lit(3)) == load))
-    assert_matches_statement(catalog.current(), folder, "upsert_current_catalog")
-
-    # A made-up remnant of a merge that died while writing.
-    interrupted = tmp_path / "catalog" / "version=5"
-    interrupted.mkdir()
-    (interrupted / "part-0.parquet").write_bytes(b"half a file")
+        # Made-up remnants of merges that died while writing the next version or patch.
+        for parts in (catalog.versions, catalog.patches(catalog.versions.newest(spark))):
+            interrupted = Path(parts.path(parts.newest(spark) + 1))
+            interrupted.mkdir(parents=True, exist_ok=True)
+            (interrupted / "part-0.parquet").write_bytes(b"half a file")
     assert_matches_statement(catalog.current(), folder, "upsert_current_catalog")
     catalog.merge(messages)
     assert_matches_statement(catalog.current(), folder, "upsert_current_catalog")
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_catalog_is_rewritten_only_when_much_of_it_has_changed(spark, tmp_path):
+    offsets, stored = itertools.count(), set()
+
+    def rows_written_by(products, hours, variants=1):
+        bodies = [
+            payload(duong_dan=f"https://shop.example/{number}", variants=[["Đen"]] * variants)
+            for number in products
+        ]
+        load = [message(next(offsets), body, hours) for body in bodies]
+        folder = add_rows(tmp_path, "phone_messages", load)
+        catalog = storage.upsert_current_catalog(spark, folder, tmp_path, 1, load[0]["msg_offset"])
+        assert_matches_statement(catalog, folder, "upsert_current_catalog")
+        written = set((tmp_path / "catalog").rglob("*.parquet")) - stored
+        stored.update(written)
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    assert rows_written_by(range(40), hours=1, variants=2) == 80
+    assert rows_written_by([0, 40], hours=3) == 2
+    assert rows_written_by([0, 40], hours=2) == 0
+    assert rows_written_by([1], hours=0) == 0
+    assert rows_written_by([0, 1], hours=4) == 3
+    assert rows_written_by([2, 3], hours=5) == 77
+    assert rows_written_by([0], hours=6) == 1
