@@ -1,8 +1,8 @@
 """A learnt ranking of phones per shopper, which also serves those whose wishes nothing meets.
 
 The model learns how much a missed wish costs against rating, popularity and price, which lets it
-order near misses too. Its good examples are the products that shoppers chose. Until the shop records
-such choices, they are each shopper's rule-based picks.
+order near misses too. Its good examples are the products that shoppers chose. Until the shop
+records such choices, they are each shopper's rule-based picks.
 """
 
 from pyspark.ml import Pipeline, PipelineModel

@@ -20,10 +20,13 @@ from phoneshelf.plans.messages.records import (
     variant_rows,
     with_spec_sheet,
 )
-from phoneshelf.schema import FRONT_CAMERAS, LISTING, REAR_CAMERAS, RECORD_FIELDS
+from phoneshelf.schema import FRONT_CAMERAS, LISTING, REAR_CAMERAS, RECORD_FIELDS, VARIANT_FIELDS
 from phoneshelf.sources.tables import save_table
 from phoneshelf.sources.workspace import child, output_folder
 
+# All that the listings need of a row of ``product_attributes``.
+PRODUCT_COLUMNS = ("variants", *(name for name in LISTING if name not in VARIANT_FIELDS))
+
 
 def _review_count() -> Column:
     """Digits as text, or any JSON integer; a minus sign is what tells the two apart."""
@@ -61,9 +64,9 @@ def product_attributes(records: DataFrame) -> DataFrame:
     )
 
 
-def listings_of_records(records: DataFrame, carry: Sequence[str] = ("msg_offset",)) -> DataFrame:
-    """The columns ``carry``, ``variant_pos`` and the listing columns for each phone variant."""
-    variants = variant_rows(product_attributes(phone_records(records)))
+def listings_of_products(products: DataFrame, carry: Sequence[str] = ("msg_offset",)) -> DataFrame:
+    """``carry``, ``variant_pos`` and the listing columns, from rows with ``PRODUCT_COLUMNS``."""
+    variants = variant_rows(products)
     return variants.withColumns(
         {
             "mau_sac": F.nullif("mau_sac", F.lit("")),
@@ -77,7 +80,7 @@ def listings_of_records(records: DataFrame, carry: Sequence[str] = ("msg_offset"
 
 def listings_of(messages: DataFrame, carry: Sequence[str] = ("msg_offset",)) -> DataFrame:
     """The listings in a batch or stream of messages."""
-    return listings_of_records(product_records(messages), carry)
+    return listings_of_products(product_attributes(phone_records(product_records(messages))), carry)
 
 
 def clean_listings(

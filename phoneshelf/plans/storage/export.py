@@ -14,7 +14,7 @@ class ExportMismatch(RuntimeError):
     """What arrived in the store is not what was sent."""
 
 
-def _checksum(rows: DataFrame) -> list[Column]:
+def _control_totals(rows: DataFrame) -> list[Column]:
     """The number of rows and the sum of their hashes, with empty text taken as null."""
     values = [F.nullif(name, F.lit("")) if kind == "string" else name for name, kind in rows.dtypes]
     total = F.sum(row_hash(values).cast("decimal(20, 0)"))
@@ -27,9 +27,9 @@ def export_verified(rows: DataFrame, path: str) -> DataFrame:
     The checksum of what is sent is taken during the write, so the source is read only once.
     """
     sent = Observation()
-    write_csv(rows.observe(sent, *_checksum(rows)), path)
+    write_csv(rows.observe(sent, *_control_totals(rows)), path)
     arrived = read_csv(rows.sparkSession, path, dict(rows.dtypes))
-    found = arrived.agg(*_checksum(arrived)).first().asDict()
+    found = arrived.agg(*_control_totals(arrived)).first().asDict()
     if found != sent.get:
         raise ExportMismatch(f"Sent {sent.get}, but {path} holds {found}.")
     return arrived

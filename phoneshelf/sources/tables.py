@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def read_if_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path``, or an empty one if nothing has been written there yet."""
     return spark.read.schema(schema).parquet(*find_paths(spark, path))
 

@@ -9,10 +9,11 @@ from phoneshelf.functions.basics import utc_day
 from phoneshelf.functions.formats import is_json
 from phoneshelf.functions.text import utf8_text
 from phoneshelf.operators.shaping import cached, having
+from phoneshelf.schema import ddl
 from phoneshelf.sources.numbered import NumberedFolders
-from phoneshelf.sources.tables import save_table
+from phoneshelf.sources.tables import read_if_stored, save_table
 from phoneshelf.sources.topic import Topic
-from phoneshelf.sources.workspace import child
+from phoneshelf.sources.workspace import child, find_paths
 from phoneshelf.streaming.consumer import Consumer
 
 _SAME_MESSAGE = ["crawl_day", "digest"]
@@ -22,6 +23,7 @@ _TALLY = {
     "msg_offset": "bigint",
     "copies": "bigint",
     "payload_bytes": "int",
+    "batch": "bigint",
 }
 
 
@@ -54,7 +56,7 @@ def stage_raw_messages(
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """The first copy of each payload of a UTC day, with its ``digest`` and number of ``copies``.
 
-    The result is partitioned by day and digest, so a join on those does not move the payloads again.
+    The result is partitioned by day and digest, so a join on those leaves the payloads in place.
     """
     first = F.min(F.struct("msg_offset", "sent_at", "payload")).alias("first")
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
@@ -66,15 +68,27 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _store_unseen(
-    unique: NumberedFolders, tallies: NumberedFolders, batch: DataFrame, batch_id: int
-) -> None:
+def _write_tallies(groups: DataFrame, tallies: str, batch_id: int) -> None:
+    """Write one folder for each day of the batch; a batch that is redone replaces its own."""
+    rows = groups.withColumn("batch", F.lit(batch_id)).select(*_TALLY)
+    writer = rows.hint("rebalance", "crawl_day").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(tallies, mode="overwrite", partitionBy=["crawl_day", "batch"])
+
+
+def _earlier_tallies(spark: SparkSession, tallies: str, batch_id: int) -> DataFrame:
+    """What earlier batches tallied on the days of this one. No other day's files are listed."""
+    own = find_paths(spark, child(tallies, "crawl_day=*", f"batch={batch_id}"))
+    days = [path.rpartition("/")[0] for path in own]
+    stored = spark.read.schema(ddl(_TALLY)).option("basePath", tallies).parquet(*days)
+    return stored.where(F.col("batch") < batch_id)
+
+
+def _store_unseen(unique: NumberedFolders, tallies: str, batch: DataFrame, batch_id: int) -> None:
     """Tally a batch's messages, and store those that no earlier batch has tallied."""
     with cached(distinct_messages(batch)) as groups:
-        tally = save_table(groups.select(*_TALLY), tallies.path(batch_id))
-        days = tally.agg(F.collect_set("crawl_day")).first()[0]
-        seen = tallies.read(batch.sparkSession, _TALLY, before=batch_id)
-        unseen = groups.join(seen.where(F.col("crawl_day").isin(days)), _SAME_MESSAGE, "anti")
+        _write_tallies(groups, tallies, batch_id)
+        seen = _earlier_tallies(batch.sparkSession, tallies, batch_id)
+        unseen = groups.join(seen, _SAME_MESSAGE, "anti")
         kept = unseen.select("msg_offset", "sent_at", "crawl_day", "payload")
         save_table(kept, unique.path(batch_id))
 
@@ -97,11 +111,14 @@ def stream_drop_repeats(
         "drop-repeats", spark, data_dir, out_dir, source, progress_dir, run_seconds
     )
     unique = NumberedFolders(child(consumer.out_dir, "unique_messages"), "batch")
-    tallies = NumberedFolders(child(consumer.out_dir, "message_tallies"), "batch")
+    tallies = child(consumer.out_dir, "message_tallies")
     messages = having(consumer.messages(), "payload")
     consumer.for_each_batch(messages, partial(_store_unseen, unique, tallies))
+    # A batch counts once its messages are stored, which is its last step.
+    last_batch = max(unique.committed(spark), default=-1)
     return (
-        tallies.read(spark, _TALLY)
+        read_if_stored(spark, tallies, ddl(_TALLY))
+        .where(F.col("batch") <= last_batch)
         .groupBy(*_SAME_MESSAGE, "payload_bytes")
         .agg(F.min("msg_offset").alias("msg_offset"), F.sum("copies").alias("copies"))
         .select("msg_offset", "crawl_day", "copies", "payload_bytes")

@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from phoneshelf.plans import pricing
+from phoneshelf.plans.pricing import models
 from phoneshelf.plans.pricing.features import FEATURE_SOURCES, model_table
 from phoneshelf.plans.pricing.models import PriceModel, TrainingSet
 from phoneshelf.sources.tables import read_table
@@ -109,6 +111,15 @@ def test_each_leaf_holds_the_mean_price_of_its_rows(spark, small_dir, size):
     assert leaves.size().min() >= min(5, size // 2)
 
 
+def test_repeated_features_add_no_waves_of_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(models, "_MAX_TASK_ROWS", 1_000)
+    table = model_table(read_table(spark, small_dir, "phone_listings"))
+    repeated = table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500))))
+    examples = TrainingSet(repeated).examples
+    assert examples.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert examples.agg(F.sum("weight")).first()[0] == repeated.count()
+
+
 def test_memory_drives_price(spark, data_dir):
     rows = rows_of(pricing.price_feature_importance(spark, data_dir).orderBy("importance_rank"))
     shares = {feature: share for feature, share, _ in rows}

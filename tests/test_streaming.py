@@ -109,6 +109,20 @@ def test_each_distinct_payload_of_a_day_is_stored_once(spark, tmp_path):
     assert max(row["copies"] for row in stated(folder, "stream_drop_repeats")) > 1
 
 
+def test_a_batch_opens_only_the_tallies_of_its_own_days(spark, tmp_path):
+    first = [message(day, b"same", hours=24 * day) for day in range(3)]
+    folder = add_rows(tmp_path, "phone_messages", first)
+    streaming.stream_drop_repeats(spark, folder, tmp_path / "out")
+    # Made-up damage to the day between the two that the next batch touches.
+    (untouched,) = (tmp_path / "out").glob("message_tallies/crawl_day=2025-06-02/*/*.parquet")
+    untouched.write_bytes(b"half a file")
+
+    add_rows(tmp_path, "phone_messages", [message(3, b"same"), message(4, b"other", hours=48)])
+    streaming.stream_drop_repeats(spark, folder, tmp_path / "out")
+    stored = spark.read.parquet(str(tmp_path / "out" / "unique_messages"))
+    assert sorted(rows_of(stored.select("msg_offset"))) == [(0,), (1,), (2,), (4,)]
+
+
 def test_kafka_records_become_messages_with_unique_offsets(spark):
     assert topic_at("kafka://a:9092,b:9092/phones") == KafkaTopic("a:9092,b:9092", "phones")
     assert topic_at("s3a://bucket/log") == FolderTopic("s3a://bucket/log")
