@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from phoneshelf import streaming
 from phoneshelf.plans import advice, crawl, exploration, market, messages, pricing, storage
@@ -17,11 +17,11 @@ def jobs() -> dict[str, Callable]:
     return {name: getattr(subject, name) for subject in _SUBJECTS for name in subject.__all__}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="phoneshelf")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -37,13 +37,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save or print its result."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default of the shop's, and save or print its result."""
+    offered = offered or jobs()
+    options = vars(_parser(offered).parse_args(argv))
     name, path, shown = (options.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("phoneshelf").setLevel(logging.INFO)
-    result = jobs()[name](build_session(), **options)
+    result = offered[name](build_session(), **options)
     if path:
         result.write.parquet(path)
     else:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from phoneshelf.operators.shaping import all_known, having
@@ -13,13 +13,27 @@ _BROADCAST_BYTES = 32 << 20
 _SLICES_PER_TASK = 16
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a checkpointed table is small enough to send to every executor."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+class Measured:
+    """A ``table`` that is checkpointed and weighed in the same pass.
+
+    It ``is_small`` if it may be sent to every executor.
+    """
+
+    def __init__(self, table: DataFrame):
+        scale = Observation()
+        size = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("size")
+        self.table = checkpoint(table.observe(scale, size))
+        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+        self.is_empty = not scale.get["size"]
+        self.is_small = (scale.get["size"] or 0) <= limit
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if its size allows."""
+        return F.broadcast(self.table) if self.is_small else self.table
 
 
-class Lookup:
+class Lookup(Measured):
     """A table with one row per key, computed once, measured, and then joined to other rows.
 
     It is broadcast if its measured size allows. Otherwise it is joined by shuffle, and the rows of
@@ -27,23 +41,22 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
+        super().__init__(having(table, *keys))
         self.keys = list(keys)
-        self.table = checkpoint(having(table, *keys))
-        self.is_small = fits_broadcast(self.table)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "left", deal_by: Sequence[str] = ()) -> DataFrame:
         """``rows`` with the table's other columns; ``how`` is ``left`` or ``inner``.
 
-        Rows are dealt by a hash of all their columns, so they should carry an id.
+        Rows are dealt by a hash of the columns ``deal_by``, or of all, which should include an id.
         """
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+            return rows.join(self.hinted, self.keys, how)
         slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hot = F.broadcast(self._hot_keys(rows, slices))
         # Rows with a null key match nothing, but would otherwise crowd into one task as well.
         salts = F.when(all_known(*self.keys), F.coalesce("_salts", F.lit(1))).otherwise(slices)
         dealt = rows.join(hot, self.keys, "left").select(
-            *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+            *rows.columns, F.pmod(F.xxhash64(*(deal_by or rows.columns)), salts).alias("_salt")
         )
         copied = self.table.join(hot, self.keys, "left").select(
             *self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phoneshelf.operators.frequencies import value_counts
-from phoneshelf.operators.lookup import fits_broadcast
-from phoneshelf.sources.workspace import checkpoint
+from phoneshelf.operators.lookup import Measured
 
 # Text column -> the columns that are read from it -> the expression that reads each.
 Readers = Mapping[str, Mapping[str, Callable[[Column], Column]]]
 
 
-class Readings:
+class Readings(Measured):
     """What ``readers`` make of each text in a frequency table.
 
     All variants and visits of a product repeat its texts, so there are far fewer texts than rows.
@@ -28,9 +27,8 @@ class Readings:
             for source, named in readers.items()
             for name, read in named.items()
         }
+        super().__init__(counts.where(attribute.isin(*readers)).withColumns(readings))
         self.readers = readers
-        self.table = checkpoint(counts.where(attribute.isin(*readers)).withColumns(readings))
-        self.is_small = fits_broadcast(self.table)
 
     @classmethod
     def from_rows(cls, rows: DataFrame, readers: Readers) -> "Readings":
