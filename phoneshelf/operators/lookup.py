@@ -33,11 +33,45 @@ class Measured:
         return F.broadcast(self.table) if self.is_small else self.table
 
 
+def _hot_keys(rows: DataFrame, keys: list[str], counted_in: str | None, slices: int) -> DataFrame:
+    """Keys with more rows than one slice of a join; there are fewer of them than slices."""
+    slice_rows = max((rows.agg(F.sum(counted_in or F.lit(1))).first()[0] or 0) / slices, 1)
+    sizes = rows if counted_in else rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    salts = F.ceil(F.col(counted_in or "_rows") / slice_rows).alias("_salts")
+    return checkpoint(sizes.select(*keys, salts).where(F.col("_salts") > 1))
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    deal_by: Sequence[str] = (),
+    counted_in: str | None = None,
+) -> DataFrame:
+    """Join by shuffle, dealing the ``rows`` of a hot key over as many tasks as its share calls for.
+
+    Rows are dealt by a hash of the columns ``deal_by``, or of all, which should include an id. They
+    are read twice more to find the hot keys, unless they are ``counted_in`` a column of the table.
+    """
+    keys = list(keys)
+    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(_hot_keys(table if counted_in else rows, keys, counted_in, slices))
+    # Rows with a null key match nothing, but would otherwise crowd into one task as well.
+    salts = F.when(all_known(*keys), F.coalesce("_salts", F.lit(1))).otherwise(slices)
+    dealt = rows.join(hot, keys, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*(deal_by or rows.columns)), salts).alias("_salt")
+    )
+    copied = table.join(hot, keys, "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 class Lookup(Measured):
     """A table with one row per key, computed once, measured, and then joined to other rows.
 
-    It is broadcast if its measured size allows. Otherwise it is joined by shuffle, and the rows of
-    each hot key are dealt over as many tasks as their share calls for.
+    It is broadcast if its measured size allows, and otherwise takes a ``salted_join``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -45,26 +79,7 @@ class Lookup(Measured):
         self.keys = list(keys)
 
     def join(self, rows: DataFrame, how: str = "left", deal_by: Sequence[str] = ()) -> DataFrame:
-        """``rows`` with the table's other columns; ``how`` is ``left`` or ``inner``.
-
-        Rows are dealt by a hash of the columns ``deal_by``, or of all, which should include an id.
-        """
+        """``rows`` with the table's other columns; ``how`` is ``left`` or ``inner``."""
         if self.is_small:
             return rows.join(self.hinted, self.keys, how)
-        slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = F.broadcast(self._hot_keys(rows, slices))
-        # Rows with a null key match nothing, but would otherwise crowd into one task as well.
-        salts = F.when(all_known(*self.keys), F.coalesce("_salts", F.lit(1))).otherwise(slices)
-        dealt = rows.join(hot, self.keys, "left").select(
-            *rows.columns, F.pmod(F.xxhash64(*(deal_by or rows.columns)), salts).alias("_salt")
-        )
-        copied = self.table.join(hot, self.keys, "left").select(
-            *self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-        )
-        return dealt.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
-
-    def _hot_keys(self, rows: DataFrame, slices: int) -> DataFrame:
-        """Keys with more rows than one slice of the join; there are fewer of them than slices."""
-        slice_rows = max(rows.count() / slices, 1)
-        sizes = rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / slice_rows).alias("_salts"))
-        return checkpoint(sizes.where(F.col("_salts") > 1))
+        return salted_join(rows, self.table, self.keys, how, deal_by)
