@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from phoneshelf.llm.columns import packed, unpacked, utf8, with_batch_results
 from phoneshelf.llm.components import connected_components
 from phoneshelf.llm.kernels.minhash import MinHasher
-from phoneshelf.operators.lookup import Lookup, Measured
+from phoneshelf.operators.lookup import Lookup, Measured, salted_join
 from phoneshelf.operators.shaping import having
 from phoneshelf.sources.tables import scratch_table
 from phoneshelf.sources.workspace import checkpoint
@@ -59,15 +59,20 @@ def _contenders(sketches: DataFrame, hasher: MinHasher) -> DataFrame:
     )
 
 
+def _shared(postings: DataFrame, *figures: Column) -> DataFrame:
+    """The postings that are not alone in their ``list``, with its ``length`` and other figures."""
+    lists = postings.groupBy("list").agg(F.count("*").alias("length"), *figures)
+    shared = checkpoint(lists.where(F.col("length") > 1))
+    return salted_join(postings, shared, ["list"], deal_by=["doc"], counted_in="length")
+
+
 def _prefixes(contenders: DataFrame, hasher: MinHasher) -> DataFrame:
     """Each ``doc`` with its ``prefix`` of shared lists and its ``standing``: how typical it is."""
     postings = contenders.select("doc", "size", F.explode("signature").alias("list"))
-    lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where(F.col("length") > 1)
     # The lists in which a document is alone are its shortest, and have used up part of its prefix.
     prefix = F.slice("shared.list", 1, F.size("shared") - hasher.least_collisions + 1)
     return (
-        Lookup(lengths, ["list"])
-        .join(postings, "inner")
+        _shared(postings)
         .groupBy("doc", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("length", "list"))).alias("shared"),
@@ -85,14 +90,9 @@ def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
     document's lists. The second step gathers the many overlapping lists of one crowd.
     """
     own = ["doc", "size", "standing"]
-    entries = prefixes.select(*own, F.explode("prefix").alias("list"))
-    heads = entries.groupBy("list").agg(F.when(F.count("*") > 1, F.max("standing")).alias("head"))
-    followers = checkpoint(
-        Lookup(having(heads, "head"), ["list"])
-        .join(entries, "inner")
-        .groupBy(*own)
-        .agg(F.collect_set("head").alias("heads"))
-    )
+    postings = prefixes.select(*own, F.explode("prefix").alias("list"))
+    shared = _shared(postings, F.max("standing").alias("head"))
+    followers = checkpoint(shared.groupBy(*own).agg(F.collect_set("head").alias("heads")))
     leaders = followers.select("doc", F.array_max("heads").doc).toDF("head", "leader")
     headed = followers.select(*own, F.explode("heads.doc").alias("head"))
     return Lookup(leaders, ["head"]).join(headed, "inner").drop("head").distinct()
@@ -126,8 +126,7 @@ def _with_a_chance(members: DataFrame, texts: DataFrame, hasher: MinHasher) -> D
     A document can share only those shingles that some other has, so there is a largest size, its
     ``reach``, that a partner can have. The smaller of two partners is within its own reach too.
     """
-    own = texts.join(members, "doc", "left_semi")
-    sets = with_batch_results(own, F.col("text"), hasher.sets, "shingles array<bigint>")
+    sets = with_batch_results(texts, F.col("text"), hasher.sets, "shingles array<bigint>")
     shareable = F.col("size") - F.coalesce("alone", F.lit(0))
     reach = F.ceil(shareable * float(1 + 1 / hasher.threshold)) - F.col("size")
     alone = _times_alone(sets, F.col("shingles"))
@@ -163,13 +162,13 @@ def _seats_for_strays(rooted: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _compare(seats: DataFrame, texts: Lookup, hasher: MinHasher) -> DataFrame:
+def _compare(seats: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
     """For each seat, its root as ``node`` and the least root that its tile links that with."""
 
     def connect(tile: pa.Table) -> pa.Table:
         return pa.table({"node": tile["root"], "component": hasher.connect(tile)})
 
-    tiles = texts.join(seats, "inner").groupBy("leader", "tile")
+    tiles = salted_join(seats, texts, ["doc"]).groupBy("leader", "tile")
     return tiles.applyInArrow(connect, "node bigint, component bigint")
 
 
@@ -185,21 +184,22 @@ def _components(
     needed = Measured(members.select("doc").distinct())
     has_word = F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]")
     own = texts.join(needed.hinted, "doc", "left_semi").groupBy("doc")
-    fetched = Lookup(own.agg(F.min(F.when(has_word, F.col("text"))).alias("text")), ["doc"])
+    texts = checkpoint(own.agg(F.min(F.when(has_word, F.col("text"))).alias("text")))
 
     layouts = members.groupBy("leader").agg(
         _blocks(F.sum("size"), F.count("*"), block_shingles).alias("blocks"),
         F.max("standing").doc.alias("pivot"),
     )
     crowds = Lookup(layouts.where(F.col("blocks") > 1), ["leader"])
-    links = _compare(_seats_by_block(members, crowds), fetched, hasher)
+    links = _compare(_seats_by_block(members, crowds), texts, hasher)
     components = connected_components(links, *links.columns)
     if crowds.is_empty:
         return components
 
     crowded = crowds.join(members, "inner").select("leader", "doc", "size")
-    rooted = _with_roots(_with_a_chance(crowded, fetched.table, hasher), components)
-    links = _compare(_seats_for_strays(rooted, block_shingles), fetched, hasher)
+    texts = checkpoint(texts.join(crowded, "doc", "left_semi"))
+    rooted = _with_roots(_with_a_chance(crowded, texts, hasher), components)
+    links = _compare(checkpoint(_seats_for_strays(rooted, block_shingles)), texts, hasher)
     return connected_components(links.union(components), *links.columns)
 
 
