@@ -55,6 +55,8 @@ def with_batch_results(
                 columns = zip(kernel(portion), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            # A worker outlives its task, and would keep its peak memory from the next stage.
+            pa.default_memory_pool().release_unused()
 
     computed = with_computed(packed(rows, source=source), "result", results("source"))
     return unpacked(computed, **{name: F.col("result")[name] for name in result.names})

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_CHARS = 1 << 16
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 2 << 20
 
 # Unicode has no letters beyond its fourth plane.
 _LAST_POINT = 0x3FFFF
@@ -22,7 +22,7 @@ _FOLDED = np.fromiter(map(_folded_point, range(_LAST_POINT + 1)), np.uint32)
 
 
 def portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of a batch, each a few megabytes plus at most one more text."""
+    """Consecutive slices of a batch, each two megabytes plus at most one more text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     portion = (np.cumsum(sizes) - sizes) // _PORTION_BYTES
     _, starts, counts = np.unique(portion, return_index=True, return_counts=True)
