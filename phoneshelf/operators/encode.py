@@ -1,16 +1,16 @@
 """Encodings that turn a column of categories into numbers."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phoneshelf.functions.basics import bind
 from phoneshelf.operators.frequencies import counts_of
 from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.ordering import ranked
 
-MAX_INDICATORS = 20_000
-
 
 def frequency_codes(counts: DataFrame, column: str, code: str) -> Lookup:
     """Each non-null category of a frequency table's ``column``, with how many rows have it."""
@@ -28,21 +28,26 @@ def indicator_names(columns: Sequence[str]) -> Column:
     return F.array(*(F.concat(F.lit(f"{name}_"), name) for name in columns))
 
 
-def indicator_vocabulary(
-    rows: DataFrame, column: str, min_rows: float = 1, limit: int = MAX_INDICATORS
-) -> list[str]:
-    """The names that at least ``min_rows`` rows have in a column of ``indicator_names``, sorted.
+def indicator_vocabulary(rows: DataFrame, column: str) -> list[str]:
+    """Every name in a column of ``indicator_names``, sorted: a header, or a model's features."""
+    names = rows.select(F.explode(column).alias("name")).dropna().distinct()
+    return sorted(row.name for row in names.collect())
+
 
-    Each becomes a column or a feature, so more than ``limit`` is an error rather than a schema.
+def one_hot_cells(column: str, vocabulary: Sequence[str]) -> Column:
+    """For a column of ``indicator_names``, ``,true`` or ``,false`` for each name, as one text.
+
+    It is put together from the runs between a row's few true cells, so the plan is the same size
+    for any number of names.
     """
-    counts = rows.select(F.explode(column).alias("name")).dropna().groupBy("name").count()
-    names = counts.where(F.col("count") >= min_rows).orderBy("name").take(limit + 1)
-    if len(names) > limit:
-        raise ValueError(f"More than {limit} categories; fold the rare ones before encoding them.")
-    return [row.name for row in names]
+    names = F.from_json(F.lit(json.dumps(list(vocabulary))), "array<string>")
+    places = F.sort_array(F.transform(column, lambda name: F.array_position(names, name)))
+
+    def run(before: Column, after: Column) -> Column:
+        return F.repeat(F.lit(",false"), (after - before - 1).cast("int"))
 
+    def cells(true: Column) -> Column:
+        runs = F.zip_with(F.array_prepend(true, 0), F.array_append(true, len(vocabulary) + 1), run)
+        return F.array_join(runs, ",true")
 
-def one_hot(rows: DataFrame, column: str, vocabulary: Sequence[str]) -> DataFrame:
-    """Replace a column of ``indicator_names`` by one boolean column per name."""
-    flags = [F.array_contains(column, name).alias(name) for name in vocabulary]
-    return rows.select(*(name for name in rows.columns if name != column), *flags)
+    return bind(places, cells)

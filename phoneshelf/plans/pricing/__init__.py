@@ -10,6 +10,7 @@ from phoneshelf.plans.pricing.evaluation import (
 )
 from phoneshelf.plans.pricing.features import build_model_table, category_codes, train_test_split
 from phoneshelf.plans.pricing.serving import predict_missing_prices
+from phoneshelf.plans.pricing.tuning import tune_price_model
 
 __all__ = [
     "boosting_error_curve",
@@ -22,4 +23,5 @@ __all__ = [
     "price_model_forest",
     "price_model_tree",
     "train_test_split",
+    "tune_price_model",
 ]

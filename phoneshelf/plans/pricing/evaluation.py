@@ -18,7 +18,7 @@ from phoneshelf.sources.workspace import checkpoint, child, output_folder
 
 log = logging.getLogger(__name__)
 
-CURVE_SETTINGS = {"maxIter": 100, "maxDepth": 2}
+CURVE_ROUNDS = 100
 
 
 class Experiment:
@@ -107,9 +107,12 @@ def price_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and test error after each added tree, marking where boosting should stop."""
+    """Training and test error after each added tree, marking where boosting should stop.
+
+    The trees are those of ``price_model_boosted``, continued to a hundred rounds.
+    """
     experiment = Experiment(spark, data_dir)
-    trees = experiment.training.fit("boosted", **CURVE_SETTINGS).regressor
+    trees = experiment.training.fit("boosted", maxIter=CURVE_ROUNDS).regressor
 
     def errors(is_test: bool) -> list[float]:
         rows = experiment.table.where(F.col("is_test") == is_test)

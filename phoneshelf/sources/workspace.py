@@ -59,6 +59,13 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file that was just written its final name."""
+    file_system, path = _located(spark, location)
+    if not file_system.rename(path, _located(spark, new_location)[1]):
+        raise OSError(f"Could not rename {location} to {new_location}.")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Mark a folder that took several writes to fill."""
     file_system, marker = _located(spark, child(folder, COMMIT_MARKER))

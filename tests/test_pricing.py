@@ -9,10 +9,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from phoneshelf.operators.encode import one_hot_cells
 from phoneshelf.plans import pricing
-from phoneshelf.plans.pricing import models
+from phoneshelf.plans.pricing import models, tuning
 from phoneshelf.plans.pricing.features import FEATURE_SOURCES, model_table
 from phoneshelf.plans.pricing.models import PriceModel, TrainingSet
+from phoneshelf.schema import TABLES
+from phoneshelf.sources.csv_folder import write_wide_csv
 from phoneshelf.sources.tables import read_table
 from phoneshelf.streaming import stream_predict_prices
 from tests.odd_rows import odd_listings
@@ -20,6 +23,7 @@ from tests.support import (
     add_rows,
     assert_same_rows,
     forget_last_commit,
+    listing,
     rows_of,
     stated,
     table_rows,
@@ -28,6 +32,13 @@ from tests.support import (
 LEAST_R2 = {"boosted": 0.88, "tree": 0.8, "forest": 0.85}
 
 
+def complete(row_id, **values):
+    """A made-up listing that has everything a model needs."""
+    kinds = TABLES["phone_listings"]
+    filled = {name: "1" if kinds[name] == "string" else 1 for name in FEATURE_SOURCES}
+    return filled | listing(row_id, ten=f"Phone {row_id}", gia_moi=10**7) | values
+
+
 def test_saved_table_has_a_column_per_category(spark, small_dir, tmp_path):
     table = pricing.build_model_table(spark, small_dir, tmp_path)
     indicators = dict(table.select("row_id", "indicators").collect())
@@ -41,6 +52,76 @@ def test_saved_table_has_a_column_per_category(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "missing_shares")).count() == 21
 
 
+def test_the_saved_table_has_no_ceiling_on_categories(spark, tmp_path):
+    names = [f'brand "{number}",\n' for number in range(20_001)]
+    rows = spark.createDataFrame([('a "b",\n\nc ', names[-1:]), ("", names[:2])], ["ten", "cells"])
+    flagged = rows.withColumn("cells", one_hot_cells("cells", names)).coalesce(1)
+    write_wide_csv(flagged, names, "cells", str(tmp_path))
+    (path,) = tmp_path.glob("part-*.csv")
+    with path.open(newline="", encoding="utf-8") as file:
+        saved = [(r["ten"], [n for n in names if r[n] != "false"]) for r in csv.DictReader(file)]
+    assert saved == rows_of(rows)
+
+
+def test_every_training_category_gets_an_indicator_and_can_be_priced_apart(spark, tmp_path):
+    rare = [complete(-n, hang_dien_thoai="Rare", gia_moi=5 * 10**7) for n in range(1, 6)]
+    listings = [*map(complete, range(40_000)), *rare, complete(-9, hang_dien_thoai="Single")]
+    folder = add_rows(tmp_path, "phone_listings", listings)
+    table = model_table(read_table(spark, folder, "phone_listings"))
+    model = TrainingSet(table).fit("tree")
+    assert "hang_dien_thoai_Single" in model.stages.stages[0].vocabulary
+    assert model.predict(table.where("row_id = -1")).first().predicted_price == 5 * 10**7
+
+
+@pytest.mark.parametrize("count", [2, 3_000])
+def test_predictions_for_equal_features_lie_within_the_training_prices(spark, tmp_path, count):
+    listings = [complete(number, gia_moi=9_900_000 + 50 * number) for number in range(count)]
+    folder = add_rows(tmp_path, "phone_listings", listings)
+    table = model_table(read_table(spark, folder, "phone_listings"))
+    training = TrainingSet(table)
+    for kind in ("tree", "forest"):
+        (price,) = {row.predicted_price for row in training.fit(kind).predict(table).collect()}
+        assert listings[0]["gia_moi"] <= price <= listings[-1]["gia_moi"]
+
+
+def test_no_tree_of_the_forest_misses_a_common_combination(spark, tmp_path):
+    listings = [complete(n, ram=2.0 + n % 50, gia_moi=10**7 + n) for n in range(600)]
+    listings += [complete(n, gia_moi=3 * 10**7) for n in range(600, 900)]
+    folder = add_rows(tmp_path, "phone_listings", listings)
+    table = model_table(read_table(spark, folder, "phone_listings"))
+    forest = TrainingSet(table).fit("forest", featureSubsetStrategy="all")
+    assert forest.predict(table.where("ram = 1")).first().predicted_price == pytest.approx(3e7)
+
+
+def test_tuning_judges_each_depth_on_unseen_names(spark, data_dir, tmp_path):
+    comparison = pricing.tune_price_model(spark, data_dir, tmp_path).toPandas()
+    table = pd.DataFrame(stated(data_dir, "build_model_table"))
+    held_out = pd.read_parquet(tmp_path / "held_out_predictions")
+    held_out["error"] = (held_out.predicted_price - held_out.gia_moi) ** 2
+    assert (held_out.groupby("ten").fold_no.nunique() == 1).all() and len(comparison) == 9
+    by_depth = held_out.groupby("max_depth").error.mean()
+    for row in comparison.itertuples():
+        fold = held_out[(held_out.max_depth == row.max_depth) & (held_out.fold_no == row.fold_no)]
+        assert (row.fold_rows, row.fold_names) == (len(fold), fold.ten.nunique())
+        assert (row.total_rows, row.total_names) == (len(table), table.ten.nunique())
+        assert row.fold_mse == pytest.approx(fold.error.mean()) and 5 * len(fold) > len(table)
+        assert row.cv_r2 == pytest.approx(1 - by_depth[row.max_depth] / table.gia_moi.var(ddof=0))
+        assert row.is_best == (row.max_depth == by_depth.idxmin())
+    assert comparison.cv_r2.max() >= 0.7
+    saved = PriceModel.load(str(tmp_path / "price_model"))
+    assert saved.regressor.getMaxDepth() == by_depth.idxmin()
+
+
+@pytest.mark.parametrize("names", [2, 3])
+def test_a_fold_is_priced_by_the_other_folds_alone(spark, tmp_path, monkeypatch, names):
+    monkeypatch.setattr(tuning, "DEPTHS", [2])
+    listings = [complete(number, gia_moi=10**number) for number in range(names)]
+    folder = add_rows(tmp_path, "phone_listings", listings)
+    assert pricing.tune_price_model(spark, folder, tmp_path).count() == (3 if names == 3 else 0)
+    held_out = pd.read_parquet(tmp_path / "held_out_predictions").sort_values("row_id")
+    assert list(held_out.predicted_price) == pytest.approx([55, 50.5, 5.5] if names == 3 else [])
+
+
 def test_split_is_fair_and_independent_of_storage(spark, data_dir, tmp_path):
     split = rows_of(pricing.train_test_split(spark, data_dir))
     brands = {row["row_id"]: row["indicators"][0] for row in stated(data_dir, "build_model_table")}
