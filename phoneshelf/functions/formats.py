@@ -19,16 +19,22 @@ def json_value(text: Column, kind: str) -> Column:
 
     On its own, ``from_json`` stops at the end of the first value and ignores whatever trails it.
     Placing the text in an envelope whose end must be reached checks it in the same single pass.
+    The envelope's two keys are made from a hash of the text, so no text can forge either of them.
     """
+    seal = F.xxhash64(text).cast("string")
+    keys = [seal, F.concat(seal, F.lit("."))]
+    opening = F.lit('{"items":{"'), keys[0], F.lit('":[')
+    closing = F.lit(',null],"'), keys[1], F.lit('":null}}')
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}')),
-        f"items array<{kind}>, closed boolean, unreadable string",
+        F.concat(*opening, text, *closing),
+        f"items map<string,array<{kind}>>, unreadable string",
         _STRICT_JSON,
     )
 
     def opened(parsed: Column) -> Column:
-        is_whole = parsed.closed & parsed.unreadable.isNull() & (F.size(parsed["items"]) == 2)
-        return F.when(is_whole, F.struct(F.get(parsed["items"], 0).alias("value")))
+        items = F.get(F.map_values(parsed["items"]), 0)
+        is_sealed = parsed.unreadable.isNull() & (F.map_keys(parsed["items"]) == F.array(*keys))
+        return F.when(is_sealed & (F.size(items) == 2), F.struct(F.get(items, 0).alias("value")))
 
     return bind(envelope, opened)
 

@@ -14,7 +14,7 @@ from phoneshelf.plans.messages.records import (
     rejection_reason,
     spec,
 )
-from phoneshelf.schema import MESSAGE, SPEC_LABELS
+from phoneshelf.schema import MESSAGE, RECORD_FIELDS, SPEC_LABELS
 from phoneshelf.sources.tables import save_table
 from phoneshelf.sources.workspace import child, output_folder
 
@@ -47,7 +47,11 @@ def quarantine_bad_messages(
 def spec_label_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every label seen in a spec sheet, to reveal renamed ones that cleaning ignores."""
     records = product_records(message_log(spark, data_dir), ["thong_so_ky_thuat", "duong_dan"])
-    sheet = json_value(F.col("thong_so_ky_thuat"), "map<string,string>").value
+    # A sheet that was sent as an object, not as text, is given as its JSON text all the same.
+    key = RECORD_FIELDS["thong_so_ky_thuat"]
+    as_object = F.from_json(F.col("payload").cast("string"), f"`{key}` map<string,string>")[key]
+    records = records.withColumn("text", F.when(as_object.isNull(), F.col("thong_so_ky_thuat")))
+    sheet = json_value(F.col("text"), "map<string,string>").value
     labels = F.explode(F.array_distinct(F.map_keys(sheet)))
     return (
         records.select("sent_at", "duong_dan", labels.alias("spec_label"))

@@ -16,6 +16,7 @@ SELECT msg_offset, sent_at, payload,
             THEN from_json(offered, '[["VARCHAR"]]') END AS variants,
        record ->> '$."Thời gian bảo hành"' AS thoi_gian_bao_hanh,
        record ->> '$."Thông số kỹ thuật"' AS thong_so_ky_thuat,
+       json_type(record, '$."Thông số kỹ thuật"') AS sheet_type,
        record ->> '$."Đánh giá"' AS danh_gia,
        record ->> '$."Số lượt đánh giá và hỏi đáp"' AS so_luong_binh_luan,
        json_type(record, '$."Số lượt đánh giá và hỏi đáp"') AS count_type,
