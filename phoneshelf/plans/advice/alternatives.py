@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phoneshelf.operators.baskets import shared_baskets
+from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.neighbours import nearest_neighbours, standardised
+from phoneshelf.operators.ordering import ranked, top_per_group
 from phoneshelf.operators.shaping import having
 from phoneshelf.sources.tables import read_table
 from phoneshelf.sources.workspace import checkpoint
 
 ALTERNATIVES = 5
+MIN_SHARED_SHOPPERS = 2
 COMPARED_COLUMNS = ("gia_moi", "dung_luong_pin", "ram", "bo_nho_trong", "kich_thuoc_man_hinh")
 
 
@@ -27,3 +31,41 @@ def similar_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(scaled, "duong_dan", COMPARED_COLUMNS, ALTERNATIVES).toDF(
         "duong_dan", "similar_rank", "similar_url", "distance"
     )
+
+
+def _chosen_products(chosen: DataFrame, listings: DataFrame) -> DataFrame:
+    """The listed products with enough ``shoppers``, each with an ``item`` number in URL order."""
+    products = (
+        chosen.groupBy("duong_dan")
+        .agg(F.count("*").alias("shoppers"))
+        .where(F.col("shoppers") >= MIN_SHARED_SHOPPERS)
+        .join(listings.select("duong_dan").distinct(), "duong_dan", "left_semi")
+    )
+    return ranked(checkpoint(products), ["duong_dan"], "item")
+
+
+def also_chosen_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every phone, the five others that its shoppers most typically click or buy as well.
+
+    Two products are partners if at least two shoppers chose both. Their ``affinity`` is the cosine
+    of their sets of shoppers, so a product is no partner to everything just for being advertised.
+    Guests are left out, and choosing a product again changes nothing.
+    """
+    choices = having(read_table(spark, data_dir, "shopper_choices"), "shopper_id", "duong_dan")
+    chosen = checkpoint(choices.select(F.col("shopper_id").alias("basket"), "duong_dan").distinct())
+    listings = read_table(spark, data_dir, "phone_listings")
+    by_url = Lookup(_chosen_products(chosen, listings), ["duong_dan"])
+    contents = checkpoint(by_url.join(chosen, "inner").select("basket", "item"))
+    pairs = checkpoint(shared_baskets(contents).where(F.col("shared") >= MIN_SHARED_SHOPPERS))
+
+    shared = F.col("shared")
+    both_ways = pairs.union(pairs.select("other", "item", shared))
+    others = Lookup(by_url.table.toDF("other_url", "other_shoppers", "other"), ["other"])
+    order = [F.desc(shared * shared / F.col("other_shoppers")), F.desc(shared), "other"]
+    best = top_per_group(others.join(both_ways), ["item"], order, ALTERNATIVES, "other_rank")
+    affinity = shared / F.sqrt(F.col("shoppers") * F.col("other_shoppers"))
+    return (
+        best.join(by_url.hinted, "item")
+        .select("duong_dan", "other_rank", "other_url", shared, affinity.alias("affinity"))
+        .withColumnRenamed("shared", "shared_shoppers")
+    )

@@ -1,87 +1,91 @@
 """A learnt ranking of phones per shopper, which also serves those whose wishes nothing meets.
 
-The model learns how much a missed wish costs against rating, popularity and price, which lets it
-order near misses too. Its good examples are the products that shoppers chose. Until the shop
-records such choices, they are each shopper's rule-based picks.
+The model learns how much a missed wish costs against rating, price and a product's following among
+shoppers with like wishes. Its good examples are all the products that shoppers chose. No step
+gathers one shopper's choices in a task, so an account with very many clicks does no harm.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.ordering import top_per_group
 from phoneshelf.operators.sampling import lot
 from phoneshelf.operators.shaping import having
+from phoneshelf.plans.advice import candidates
 from phoneshelf.plans.advice.wishes import (
     EQUAL_TERMS,
     MINIMUM_TERMS,
     PICKS,
     TERMS,
     phones_on_sale,
-    picks_for,
     shopper_wishes,
 )
-from phoneshelf.sources.tables import read_table, save_table
-from phoneshelf.sources.workspace import checkpoint, child, output_folder
+from phoneshelf.sources.tables import read_table, save_table, table_path
+from phoneshelf.sources.workspace import checkpoint, child, find_paths, output_folder
 
-# A shopper's candidates are their picks, and those they would get by giving up each of these.
-CONCESSIONS = (("brand", "os_family"), ("ram", "storage", "battery"), ("thrift", "newness"), TERMS)
 HELD_OUT_SHARE = 0.2
 SEED = 42
 
+_PAIR = ["shopper_id", "family"]
 
-def _conceding(wish: Column, terms: tuple[str, ...]) -> Column:
-    return F.struct(*(F.when(F.lit(term not in terms), wish[term]).alias(term) for term in TERMS))
 
+def _recorded_choices(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame | None:
+    """The pairs of shopper and product at ``path``, or else in ``shopper_choices`` if it exists."""
+    paths = [path] if path else find_paths(spark, table_path(data_dir, "shopper_choices"))
+    if not paths:
+        return None
+    return having(spark.read.parquet(*paths).select("shopper_id", "duong_dan").toDF(*_PAIR), *_PAIR)
+
+
+def _audience(profiled: DataFrame, chosen: DataFrame) -> Lookup:
+    """All who have a profile or a choice. One without a profile has a null ``wish``."""
+    choosers = chosen.select("shopper_id", F.lit(True).alias("has_chosen")).distinct()
+    is_held_out = F.isnotnull("wish") & (lot("shopper_id", SEED) < HELD_OUT_SHARE)
+    everyone = profiled.join(choosers, "shopper_id", "full")
+    return Lookup(everyone.withColumn("is_held_out", is_held_out), ["shopper_id"])
 
-def _candidates(shoppers: DataFrame, phones: DataFrame) -> DataFrame:
-    """A few phones per shopper, each with the shopper's ``wish`` and whether it ``is_pick``."""
-    own = F.col("own_wish")
-    variations = F.array_distinct(F.array(own, *(_conceding(own, terms) for terms in CONCESSIONS)))
-    wishers = shoppers.toDF("shopper_id", "own_wish").withColumn("wish", F.explode(variations))
-    pairs = checkpoint(
-        picks_for(wishers, phones)
-        .groupBy("shopper_id", own, "row_id")
-        .agg(F.bool_or(F.col("wish") == own).alias("is_pick"))
-        .withColumnRenamed("own_wish", "wish")
-    )
-    details = phones.select("merit.*", "family", F.struct(*TERMS).alias("phone"))
-    offered = details.join(pairs.select("row_id").distinct(), "row_id", "left_semi")
-    return Lookup(offered, ["row_id"]).join(pairs, "inner")
+
+def _described(
+    pairs: DataFrame, phones: DataFrame, audience: Lookup, chosen: DataFrame, popularity: Lookup
+) -> DataFrame:
+    """The pairs with all that the features need. ``is_liked`` is null for who chose nothing."""
+    details = phones.select("merit.*", F.struct(*TERMS).alias("phone"))
+    offered = Lookup(details.join(pairs.select("row_id").distinct(), "row_id", "semi"), ["row_id"])
+    marked = pairs.join(chosen.withColumn("is_chosen", F.lit(True)), _PAIR, "left")
+    rows = checkpoint(offered.join(audience.join(marked, deal_by=_PAIR), deal_by=_PAIR))
+    for name, circle in candidates.circles().items():
+        counted = popularity.join(rows.withColumn("circle", circle), deal_by=_PAIR)
+        rows = counted.withColumnRenamed("fans", f"fans_{name}").drop("circle")
+        # A join by shuffle reads its rows more than once.
+        rows = rows if popularity.is_small else checkpoint(rows)
+    return rows.withColumn("is_liked", F.when(F.col("has_chosen"), F.isnotnull("is_chosen")))
 
 
 def _features() -> dict[str, Column]:
-    """How a phone falls short of the wish, and how it compares with the shopper's other choices."""
-    wish, phone, choices = F.col("wish"), F.col("phone"), Window.partitionBy("shopper_id")
-    features = {}
+    """How a phone falls short of the wish, what speaks for it, and how the pair came about."""
+    wish, phone, features = F.col("wish"), F.col("phone"), {}
     for term in TERMS:
         is_met = phone[term] == wish[term] if term in EQUAL_TERMS else phone[term] >= wish[term]
         features[f"misses_{term}"] = wish[term].isNotNull() & ~F.coalesce(is_met, F.lit(False))
     for term in MINIMUM_TERMS:
         shortfall = F.try_divide(wish[term] - phone[term], F.abs(wish[term]))
         features[f"lacks_{term}"] = F.log1p(F.greatest(shortfall, F.lit(0.0)))
-    rating = F.greatest(-F.col("danh_gia_order"), F.lit(0.0))
-    popularity = F.log1p(F.greatest(-F.col("so_luong_binh_luan_order"), F.lit(0.0)))
-    relative = {"rating": rating, "popularity": popularity, "price": F.log("gia_moi")}
-    for name, figure in relative.items():
-        features[f"relative_{name}"] = figure - F.avg(figure).over(choices)
-    return features
-
-
-def _with_likes(candidates: DataFrame, choices: DataFrame | None) -> DataFrame:
-    """Add ``is_liked``; null for a shopper who chose no candidate, and so showed no preference."""
-    if choices is None:
-        return candidates.withColumn("is_liked", F.col("is_pick"))
-    chosen = having(choices, "shopper_id", "duong_dan").select(
-        "shopper_id", F.col("duong_dan").alias("family"), F.lit(True).alias("is_liked")
-    )
-    has_chosen = F.bool_or("is_liked").over(Window.partitionBy("shopper_id"))
-    marked = candidates.join(chosen.distinct(), ["shopper_id", "family"], "left")
-    return marked.withColumn("is_liked", F.when(has_chosen, F.isnotnull("is_liked")))
+    # A training shopper is among the fans of their own choices, which must not give those away.
+    own_vote = (F.isnotnull("is_chosen") & ~F.col("is_held_out")).cast("int")
+    for name in candidates.circles():
+        features[f"following_{name}"] = F.log1p(F.coalesce(f"fans_{name}", F.lit(0)) - own_vote)
+    return features | {
+        "rating": F.greatest(-F.col("danh_gia_order"), F.lit(0.0)),
+        "comments": F.log1p(F.greatest(-F.col("so_luong_binh_luan_order"), F.lit(0.0))),
+        "price": F.log("gia_moi"),
+        "is_pick": F.col("reason") == candidates.PICK,
+        "is_candidate": F.col("reason") != candidates.LESSON,
+    }
 
 
 def _trained_model(training: DataFrame, features: list[str], path: str) -> PipelineModel:
@@ -97,13 +101,11 @@ def _trained_model(training: DataFrame, features: list[str], path: str) -> Pipel
 
 
 def _rankings(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Each shopper's best scored products, each represented by its best scored listing."""
-    score = F.get(vector_to_array("probability"), 1)
+    """The best scored candidates of each shopper who has a profile."""
+    offered = examples.where(F.col("is_candidate") & F.isnotnull("wish"))
+    scored = model.transform(offered).withColumn("score", F.get(vector_to_array("probability"), 1))
     order = [F.desc("score"), "row_id"]
-    # A shopper has only a few candidates, so one shuffle can serve both rankings.
-    scored = model.transform(examples).withColumn("score", score).repartition("shopper_id")
-    products = top_per_group(scored, ["shopper_id", "family"], order, 1, "variant_rank")
-    return top_per_group(products, ["shopper_id"], order, PICKS, "pick_rank").select(
+    return top_per_group(scored, ["shopper_id"], order, PICKS, "pick_rank").select(
         "shopper_id",
         "pick_rank",
         "row_id",
@@ -116,29 +118,59 @@ def _rankings(model: PipelineModel, examples: DataFrame) -> DataFrame:
     )
 
 
+def _quality(rankings: DataFrame, examples: DataFrame, choices: DataFrame) -> DataFrame:
+    """The shares of all held-out choices that the model's and the rule's five picks find."""
+    is_held_out, is_liked = F.col("is_held_out"), F.col("is_liked")
+    sought = F.lit(choices.where(is_held_out).count()).cast("bigint")
+    found = F.lit(rankings.where(is_held_out & is_liked).count())
+    by_rule = F.count_if(is_held_out & is_liked & F.col("is_pick"))
+    return examples.agg(
+        F.try_divide(found, sought).alias("held_out_recall"),
+        F.try_divide(by_rule, sought).alias("rule_recall"),
+        sought.alias("held_out_choices"),
+        F.count_if(~is_held_out & is_liked).alias("learnt_choices"),
+    )
+
+
 def learn_personal_ranking(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, choices: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    choices: str | None = None,
+    favourites: int = 15,
 ) -> DataFrame:
     """Train a model of what shoppers prefer, and rank five products for every shopper with it.
 
-    ``choices`` is a Parquet table with the ``shopper_id`` and ``duong_dan`` of clicks or purchases.
-    A fifth of the distinct wishes is held out from training. Writes ``ranking_model``, the returned
-    ``rankings``, and ``ranking_quality``: the share of their liked candidates that the model finds.
+    ``choices`` is a Parquet table with the ``shopper_id`` and ``duong_dan`` of clicks or purchases,
+    by default ``shopper_choices``. Until a shop has such a table, the rule's picks stand in for it.
+    Each circle of like-minded shoppers proposes its ``favourites`` most chosen products.
+
+    A fifth of the shoppers is held out: their choices neither train the model nor make favourites.
+    Writes ``ranking_model``, the returned ``rankings``, and ``ranking_quality``: the share of all
+    held-out choices that the model finds, beside that of the rule.
     """
     out_dir = output_folder(spark, out_dir, "personal-ranking")
-    shoppers = shopper_wishes(read_table(spark, data_dir, "shopper_profiles"))
+    profiled = shopper_wishes(read_table(spark, data_dir, "shopper_profiles"))
     phones = phones_on_sale(read_table(spark, data_dir, "phone_listings"))
+    ruled = checkpoint(candidates.by_rule(profiled, phones))
+    recorded = _recorded_choices(spark, data_dir, choices)
+    if recorded is None:
+        recorded = ruled.where(F.col("reason") == candidates.PICK).select(*_PAIR)
+    chosen = checkpoint(recorded.distinct())
+
+    audience = _audience(profiled, chosen)
+    attributed = checkpoint(audience.join(chosen))
+    lessons = attributed.where(~F.col("is_held_out"))
+    popularity = Lookup(candidates.fans(lessons), ["circle", "family"])
+    pairs = candidates.example_pairs(
+        audience.table, phones, ruled, lessons, popularity.table, favourites
+    )
     features = _features()
-    chosen = spark.read.parquet(choices) if choices else None
-    described = _with_likes(_candidates(shoppers, phones), chosen).withColumns(features)
-    examples = checkpoint(described.withColumn("is_held_out", lot("wish", SEED) < HELD_OUT_SHARE))
+    described = _described(checkpoint(pairs), phones, audience, chosen, popularity)
+    examples = checkpoint(described.withColumns(features))
 
     training = having(examples, "is_liked").where(~F.col("is_held_out"))
     model = _trained_model(training, list(features), child(out_dir, "ranking_model"))
     rankings = save_table(_rankings(model, examples), child(out_dir, "rankings"))
-
-    is_sought = F.col("is_held_out") & F.col("is_liked")
-    sought = examples.where(is_sought).agg(F.count_distinct("shopper_id", "family"))
-    recall = F.try_divide(F.count_if(is_sought), sought.scalar())
-    save_table(rankings.agg(recall.alias("held_out_recall")), child(out_dir, "ranking_quality"))
+    save_table(_quality(rankings, examples, attributed), child(out_dir, "ranking_quality"))
     return rankings

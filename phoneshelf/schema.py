@@ -115,6 +115,13 @@ TABLES: Mapping[str, Columns] = {
         "min_battery": "double",
         "accepts_used": "boolean",
     },
+    "shopper_choices": {
+        "choice_id": "bigint",
+        "chosen_at": "timestamp",
+        "shopper_id": "bigint",
+        "duong_dan": "string",
+        "kind": "string",
+    },
 }
 
 

@@ -6,7 +6,7 @@ from tests.support import add_rows, listing, message, payload
 
 _NAMES = ["Điện thoại\xa0OPPO A", "xBkav\xa0 B", "Thành Hưng CŨ", "Điện thoại ", "a\tb c"]
 _WARRANTIES = ["30 ngày", "30 + 1", "6 đến 12", "06-12", "12+12", "9" * 12, None]
-_BROKEN_SHEETS = [None, "[]", '{"RAM:": "4', '{"RAM:": "4"}x']
+_BROKEN_SHEETS = [None, "[]", {"Nested:": "4"}, '{"RAM:": "4', '{"RAM:": "4"}x']
 _SHEETS = [
     {},
     {
@@ -41,6 +41,11 @@ _UNUSABLE = [
     payload()[:-9],
     payload() + b" trailing",
     payload() + payload(),
+    b'1,2],"x":[3',
+    payload() + b',{}],"x":[1',
+    payload() + b',null],"closed":true} trailing',
+    payload() + b',null],"x":null}} trailing',
+    b'1]},"items":{"x":[' + payload(),
     payload() + b"," + payload(),
     b"[" + payload() + b"]",
     payload().replace(b'"', b"'"),
@@ -151,9 +156,21 @@ def odd_shoppers() -> list[dict]:
     ]
 
 
+def odd_choices() -> list[dict]:
+    """Choices of guests and strangers, of unknown products, and of one product again and again."""
+    pick = random.Random(4).choice
+    urls = [*_LISTING_VALUES["duong_dan"], "u1 ", "", "gone", *["u0"] * 8]
+    choices = [
+        {"choice_id": n, "shopper_id": pick([None, *range(100, 170)]), "duong_dan": pick(urls)}
+        for n in range(300)
+    ]
+    return choices + choices[:20]
+
+
 def write_odd_tables(folder) -> str:
     add_rows(folder, "phone_messages", odd_messages())
     add_rows(folder, "shopper_profiles", odd_shoppers())
+    add_rows(folder, "shopper_choices", odd_choices())
     listings = odd_listings()
     for part in range(3):
         add_rows(folder, "phone_listings", listings[part::3])

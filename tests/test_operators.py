@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from phoneshelf.operators import bitmaps, cells, levels, neighbours
+from phoneshelf.operators.baskets import shared_baskets
 from phoneshelf.operators.dedupe import once_per_distinct_row
-from phoneshelf.operators.encode import indicator_vocabulary, one_hot
+from phoneshelf.operators.encode import indicator_vocabulary, one_hot_cells
 from phoneshelf.operators.frequencies import value_counts
 from phoneshelf.operators.impute import ByFrequency, Mean, Minimum, direct_fills, fit_fills
 from phoneshelf.operators.lookup import BROADCAST_SETTING, Lookup
@@ -147,13 +148,23 @@ def test_error_measures(spark):
     assert rows_of(frame.agg(*error_measures(frame.actual, frame.guess))) == [(2.0, 5.0, -0.25)]
 
 
-def test_one_hot_columns_and_their_limit(spark):
-    frame = spark.createDataFrame([(1, ["a.b"]), (2, ["A.b"])], "id int, names array<string>")
-    encoded = one_hot(frame, "names", indicator_vocabulary(frame, "names"))
-    assert encoded.columns == ["id", "A.b", "a.b"]
-    assert list(map(tuple, encoded.collect())) == [(1, False, True), (2, True, False)]
-    with pytest.raises(ValueError, match="categories"):
-        indicator_vocabulary(frame, "names", limit=1)
+def test_one_hot_cells(spark):
+    names = [["a.b"], ["z", "A.b"], ["z", "a.b", "A.b"], []]
+    frame = spark.createDataFrame(zip(names), "names array<string>")
+    vocabulary = indicator_vocabulary(frame, "names")
+    assert vocabulary == ["A.b", "a.b", "z"]
+    assert [cells for (cells,) in frame.select(one_hot_cells("names", vocabulary)).collect()] == [
+        "".join(",true" if name in own else ",false" for name in vocabulary) for own in names
+    ]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_pairs_of_a_large_basket_count_once_however_it_is_bundled(spark):
+    baskets = [range(40), range(0, 40, 3), [3, 6], [7]]
+    contents = [(number, item) for number, items in enumerate(baskets) for item in items]
+    pairs = [(a, b) for items in baskets for a in items for b in items if a < b]
+    found = shared_baskets(spark.createDataFrame(contents, "basket int, item int"), bundle_items=4)
+    assert sorted(rows_of(found)) == sorted((*pair, pairs.count(pair)) for pair in set(pairs))
 
 
 def true_neighbours(places, k):
