@@ -8,12 +8,13 @@ import re
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from phoneshelf.operators.shaping import spread
-from phoneshelf.schema import MESSAGE, ddl
+from phoneshelf.functions.basics import look_up
+from phoneshelf.operators.shaping import having, spread
+from phoneshelf.schema import MESSAGE, Columns, ddl
 from phoneshelf.sources.tables import table_path
 from phoneshelf.sources.workspace import find_paths
 
@@ -45,6 +46,10 @@ class FolderTopic:
             return 0
         return self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
 
+    def is_later(self, spark: SparkSession) -> Column:
+        """Whether a message comes after all that are stored now."""
+        return F.col("msg_offset") >= self.next_offset(spark)
+
     def publish(self, messages: DataFrame) -> None:
         """Append rows of ``msg_key`` and ``payload``. Only one job may publish at a time."""
         offset = self.next_offset(messages.sparkSession) + F.monotonically_increasing_id()
@@ -69,6 +74,12 @@ class KafkaTopic:
         reader = spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return self._subscribed(spark, reader)
 
+    def is_later(self, spark: SparkSession) -> Column:
+        """Whether a message comes after all that its partition holds now."""
+        partition = F.shiftright("msg_offset", _OFFSET_BITS).cast("int")
+        ends = dict(self.read(spark).groupBy(partition).agg(F.max("msg_offset")).collect())
+        return F.col("msg_offset") > F.coalesce(look_up(partition, ends or {0: -1}), F.lit(-1))
+
     def publish(self, messages: DataFrame) -> None:
         """Send rows of ``msg_key`` and ``payload``, and wait until all replicas have them."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
@@ -102,6 +113,28 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def message_key(columns: Columns) -> Column:
+    """A ``msg_key`` in which some columns travel beside a payload, as a JSON object."""
+    return F.to_json(F.struct(*columns)).cast("binary").alias("msg_key")
+
+
+def keyed_by(messages: DataFrame, columns: Columns) -> DataFrame:
+    """The messages that have a ``message_key`` of these columns, with the columns added."""
+    key = F.from_json(F.col("msg_key").cast("string"), ddl(columns))
+    return having(messages.withColumns({name: key[name] for name in columns}), *columns)
+
+
+def publish_confirmed(topic: Topic, messages: DataFrame) -> DataFrame:
+    """Publish the messages and return them as the topic stores them; an error if any is missing."""
+    spark, sent = messages.sparkSession, Observation()
+    is_new = topic.is_later(spark)
+    topic.publish(messages.observe(sent, F.count("*").alias("messages")))
+    stored = topic.read(spark).where(is_new)
+    if (arrived := stored.count()) < sent.get["messages"]:
+        raise RuntimeError(f"Sent {sent.get['messages']} messages, but {topic} took {arrived}.")
+    return stored
+
+
 def topic_at(location: str | Topic) -> Topic:
     """The topic that ``kafka://host:port/name`` or the path of a message log names."""
     if isinstance(location, Topic):

@@ -1,21 +1,35 @@
 """Brand figures that are kept up to date from the message stream.
 
 A message counts however late it arrives, so there is no watermark. The state is one row per day
-and brand, or per product; rows are combined within each task before they reach it.
+and brand, or per product; rows are combined within each task before they reach it. A batch reads
+and writes only the days or products that its messages touch.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from phoneshelf.functions.basics import utc_day
-from phoneshelf.operators.dedupe import newest
 from phoneshelf.operators.shaping import having
 from phoneshelf.plans.market.brands import most_discussed
 from phoneshelf.plans.messages.cleaning import listings_of, product_attributes
 from phoneshelf.plans.messages.records import phone_records, product_records
+from phoneshelf.schema import ddl
+from phoneshelf.sources.numbered import NumberedFolders
+from phoneshelf.sources.tables import save_table
 from phoneshelf.sources.topic import Topic
+from phoneshelf.sources.versioned_days import VersionedDays
+from phoneshelf.sources.workspace import child
 from phoneshelf.streaming.consumer import Consumer
 
+_TOTALS = {"hang_dien_thoai": "string", "product_count": "bigint", "comment_total": "bigint"}
+# What is remembered of a product; the fields are in the order that tells which message is newer.
+_LAST_COUNT = {"sent": "bigint", "msg_offset": "bigint", "brand": "string", "comments": "bigint"}
+
 
 def daily_brand_prices(messages: DataFrame) -> DataFrame:
     """Each brand's listings, prices and discounts per UTC day of sending."""
@@ -33,21 +47,50 @@ def daily_brand_prices(messages: DataFrame) -> DataFrame:
     )
 
 
-def newest_review_counts(messages: DataFrame) -> DataFrame:
-    """Each product's brand and review count, from the newest message that gives a count."""
+def brand_changes(messages: DataFrame) -> DataFrame:
+    """What each batch adds to and takes from the brands' totals.
+
+    A product whose newest review count changes takes back its old count and adds the new one.
+    """
+    fields = list(_LAST_COUNT)
+
+    def thinned(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.sort_values(fields[:2]).drop_duplicates("url", keep="last")
+
+    def changes(_, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = max(max(zip(*(frame[name].tolist() for name in fields))) for frame in frames)
+        old = state.getOption
+        if old is None or new > old:
+            state.update(new)
+            taken_back = [(old[2], -1, -old[3])] if old else []
+            yield pd.DataFrame([(new[2], 1, new[3]), *taken_back], columns=list(_TOTALS))
+
     products = product_attributes(phone_records(product_records(messages))).select(
-        "duong_dan", "sent_at", "msg_offset", "hang_dien_thoai", "so_luong_binh_luan"
+        "duong_dan", F.unix_micros("sent_at"), "msg_offset", "hang_dien_thoai", "so_luong_binh_luan"
+    )
+    counted = having(products.toDF("url", *fields), "url", "comments")
+    return (
+        counted.mapInPandas(thinned, counted.schema)
+        .groupBy("url")
+        .applyInPandasWithState(
+            changes, ddl(_TOTALS), ddl(_LAST_COUNT), "update", GroupStateTimeout.NoTimeout
+        )
     )
-    counted = having(products, "duong_dan", "so_luong_binh_luan")
-    return newest(counted, ["duong_dan"], by=["sent_at", "msg_offset"])
 
 
-def brand_ranking(products: DataFrame) -> DataFrame:
-    """The most discussed brands, counting each product once."""
-    totals = products.groupBy("hang_dien_thoai").agg(
-        F.count("*").alias("product_count"), F.sum("so_luong_binh_luan").alias("comment_total")
+def _store_ranking(
+    totals: NumberedFolders, rankings: NumberedFolders, changes: DataFrame, batch_id: int
+) -> None:
+    """Add a batch's changes to the brand totals of the batch before, and rank the result."""
+    earlier = [totals.path(batch_id - 1)] if batch_id else []
+    summed = (
+        changes.union(changes.sparkSession.read.schema(ddl(_TOTALS)).parquet(*earlier))
+        .groupBy("hang_dien_thoai")
+        .agg(*(F.sum(name).alias(name) for name in ("product_count", "comment_total")))
     )
-    return most_discussed(totals)
+    current = save_table(summed.where(F.col("product_count") > 0), totals.path(batch_id))
+    save_table(most_discussed(current), rankings.path(batch_id))
 
 
 def stream_daily_brand_prices(
@@ -58,11 +101,17 @@ def stream_daily_brand_prices(
     progress_dir: str | None = None,
     run_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the table ``daily_brand_prices`` up to date from the message stream."""
+    """Keep the table ``daily_brand_prices`` up to date from the message stream.
+
+    A batch stores a new version of each day that it touches; read the table with ``VersionedDays``.
+    """
     consumer = Consumer.named(
         "brand-prices", spark, data_dir, out_dir, source, progress_dir, run_seconds
     )
-    return consumer.keep_current("daily_brand_prices", daily_brand_prices(consumer.messages()))
+    figures = daily_brand_prices(consumer.messages())
+    table = VersionedDays(child(consumer.out_dir, "daily_brand_prices"), dict(figures.dtypes))
+    consumer.for_each_batch(figures, partial(table.update, key="hang_dien_thoai"))
+    return table.current(spark)
 
 
 def stream_top_brands(
@@ -73,9 +122,15 @@ def stream_top_brands(
     progress_dir: str | None = None,
     run_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the table ``top_brands``, the ten most discussed brands, up to date from the stream."""
+    """Keep the table ``top_brands``, the ten most discussed brands, up to date from the stream.
+
+    Each batch stores a version of it, and of the ``brand_totals`` on which the next one builds.
+    """
     consumer = Consumer.named(
         "top-brands", spark, data_dir, out_dir, source, progress_dir, run_seconds
     )
-    products = newest_review_counts(consumer.messages())
-    return consumer.keep_current("top_brands", products, brand_ranking)
+    totals = NumberedFolders(child(consumer.out_dir, "brand_totals"), "version")
+    rankings = NumberedFolders(child(consumer.out_dir, "top_brands"), "version")
+    changes = brand_changes(consumer.messages())
+    consumer.for_each_batch(changes, partial(_store_ranking, totals, rankings))
+    return rankings.read_newest(spark, {"brand_rank": "int", **_TOTALS})

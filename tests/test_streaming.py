@@ -5,9 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from phoneshelf import streaming
 from phoneshelf.sources.topic import FolderTopic, KafkaTopic, kafka_messages, topic_at
+from phoneshelf.streaming import dashboards
 from tests.odd_rows import odd_messages
 from tests.support import (
     add_rows,
@@ -132,3 +135,65 @@ def test_kafka_records_become_messages_with_unique_offsets(spark):
     )
     expected = [(offset, at(1), None, b"x") for offset in (5, 2**48 + 5)]
     assert rows_of(kafka_messages(records)) == expected
+
+
+def test_kafka_is_read_from_the_start_and_written_with_all_acknowledgements(spark, monkeypatch):
+    calls = []
+    records = spark.createDataFrame(
+        [(None, b"x", 1, 5, at(1))],
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp",
+    )
+
+    def recording(name):
+        def record(self, *values, **options):
+            calls.append({name: values} if values else options)
+            return records if name == "load" else self
+
+        return record
+
+    for kind in (DataFrameReader, DataStreamReader, DataFrameWriter):
+        for name in ("format", "option", "options", "save" if kind is DataFrameWriter else "load"):
+            monkeypatch.setattr(kind, name, recording(name))
+
+    topic, kafka = KafkaTopic("a:9092", "phones", 7), {"format": ("kafka",)}
+    servers = {"kafka.bootstrap.servers": "a:9092"}
+    reading = servers | {"subscribe": "phones", "startingOffsets": "earliest"}
+    reading["minPartitions"] = spark.sparkContext.defaultParallelism
+    topic.publish(topic.stream(spark))
+    writing = servers | {"kafka.acks": "all", "topic": "phones"}
+    batch_size = {"option": ("maxOffsetsPerTrigger", 7)}
+    assert calls == [batch_size, kafka, reading, {}, kafka, writing, {}]
+
+    offsets = spark.createDataFrame(zip([0, 2**48 + 5, 2**48 + 6]), "msg_offset bigint")
+    assert rows_of(offsets.where(topic.is_later(spark))) == [(0,), (2**48 + 6,)]
+
+
+def test_a_small_batch_stores_only_the_days_that_it_touches(spark, tmp_path):
+    bodies = [payload(ten=name) for name in ("Acme One", "Bolt Two")]
+    first = [message(2 * day + n, bodies[n], hours=24 * day) for day in range(5) for n in (0, 1)]
+    folder = add_rows(tmp_path, "phone_messages", first)
+    streaming.stream_daily_brand_prices(spark, folder, tmp_path / "out")
+
+    add_rows(tmp_path, "phone_messages", [message(99, bodies[0], hours=25)])
+    result = streaming.stream_daily_brand_prices(spark, folder, tmp_path / "out")
+    assert_matches_statement(result, folder, "stream_daily_brand_prices")
+    written = (tmp_path / "out" / "daily_brand_prices").glob("crawl_day=*/version=1")
+    assert [path.parent.name for path in written] == ["crawl_day=2025-06-02"]
+
+
+def test_a_small_batch_handles_only_the_products_that_it_touches(spark, tmp_path, monkeypatch):
+    first = [message(n, payload(duong_dan=f"u{n}", ten=f"B{n // 2} x")) for n in range(21)]
+    folder, handled = add_rows(tmp_path, "phone_messages", first), []
+    streaming.stream_top_brands(spark, folder, tmp_path / "out")
+
+    def watching(totals, rankings, changes, batch_id, store=dashboards._store_ranking):
+        handled.extend(rows_of(changes))
+        store(totals, rankings, spark.createDataFrame(handled, changes.schema), batch_id)
+
+    monkeypatch.setattr(dashboards, "_store_ranking", watching)
+    renamed = payload(duong_dan="u20", ten="B0 x", so_luong_binh_luan="50")
+    late = message(31, payload(duong_dan="u3"), hours=-1)
+    add_rows(tmp_path, "phone_messages", [message(30, renamed), late])
+    ranking = streaming.stream_top_brands(spark, folder, tmp_path / "out")
+    assert sorted(handled) == [("B0", 1, 50), ("B10", -1, -7)]
+    assert_matches_statement(ranking, folder, "stream_top_brands")
