@@ -1,5 +1,6 @@
 """From saved shop pages to links, product records and stored listings."""
 
+from phoneshelf.plans.crawl.catalog import daily_crawl_to_catalog
 from phoneshelf.plans.crawl.daily import daily_crawl_to_store
 from phoneshelf.plans.crawl.links import collect_product_links, crawl_coverage
 from phoneshelf.plans.crawl.scraping import (
@@ -12,6 +13,7 @@ from phoneshelf.plans.crawl.scraping import (
 __all__ = [
     "collect_product_links",
     "crawl_coverage",
+    "daily_crawl_to_catalog",
     "daily_crawl_to_store",
     "page_product_fields",
     "page_spec_table",

@@ -17,9 +17,9 @@ def test_a_job_saves_its_result(spark, small_dir, tmp_path):
 
 def test_a_job_takes_its_parameters_as_options(spark, small_dir, tmp_path, capsys):
     locations = ["--data-dir", small_dir, "--out-dir", str(tmp_path)]
-    cli.main(["collect_product_links", *locations, "--max-links", "3"])
-    assert "is_valid" in capsys.readouterr().out
-    assert spark.read.csv(str(tmp_path / "links"), header=True).count() == 3
+    cli.main(["upsert_current_catalog", *locations, "--loads", "1"])
+    assert "variant_pos" in capsys.readouterr().out
+    assert [path.name for path in (tmp_path / "catalog").iterdir()] == ["version=1"]
 
 
 def test_help_lists_every_job(capsys):
