@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from phoneshelf.operators.quantiles import weighted_mean
 from phoneshelf.operators.shaping import having, name_rows
 
 BAND_POINTS = 100
@@ -51,10 +52,13 @@ def fit_lines(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
             F.regr_sxy("y", "x").alias("sxy"),
         )
     )
+    return _with_line(moments.orderBy("pair").limit(len(pairs)).drop("pair"))
+
+
+def _with_line(moments: DataFrame) -> DataFrame:
     slope = F.try_divide("sxy", "sxx")
     ratio = F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy")))
-    in_order = moments.orderBy("pair").limit(len(pairs)).drop("pair")
-    return in_order.withColumns(
+    return moments.withColumns(
         {
             "slope": slope,
             "intercept": F.col("mean_y") - slope * F.col("mean_x"),
@@ -63,6 +67,23 @@ def fit_lines(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     )
 
 
+def fit_counted_line(counts: DataFrame, x_name: str, y_name: str) -> DataFrame:
+    """Like one row of ``fit_lines``, from a checkpointed table of pairs and their ``weight``."""
+    x, y, weight = F.col(x_name), F.col(y_name), F.col("weight")
+    known = having(counts, x_name, y_name)
+    means = known.agg(weighted_mean(x, weight), weighted_mean(y, weight)).first()
+    mean_x, mean_y = (F.lit(mean).cast("double") for mean in means)
+    moments = known.agg(
+        F.coalesce(F.sum(weight), F.lit(0)).alias("pair_count"),
+        mean_x.alias("mean_x"),
+        mean_y.alias("mean_y"),
+        F.when(F.min(x) < F.max(x), F.sum(weight * (x - mean_x) ** 2)).alias("sxx"),
+        F.when(F.min(y) < F.max(y), F.sum(weight * (y - mean_y) ** 2)).alias("syy"),
+        F.sum(weight * (x - mean_x) * (y - mean_y)).alias("sxy"),
+    )
+    return _with_line(moments)
+
+
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_a``, ``column_b``, ``pair_count`` and ``correlation`` for every ordered pair."""
     triangle = [(a, b) for position, a in enumerate(columns) for b in columns[position:]]

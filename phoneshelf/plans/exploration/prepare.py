@@ -7,7 +7,7 @@ profiles and everything that preparing the listings needs, so the listings are s
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from phoneshelf.concurrency import side_by_side
@@ -16,16 +16,18 @@ from phoneshelf.functions.scores import camera_total
 from phoneshelf.operators.impute import fill_gaps, fit_fills
 from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.readings import Readers, Readings
+from phoneshelf.operators.shaping import all_known
 from phoneshelf.plans.exploration import profiles
 from phoneshelf.plans.exploration.archive import CAMERA_TOTALS, archive_size, dedupe_listings
 from phoneshelf.plans.exploration.filling import FILL_RULES, TEXT_FILLS, filled_prices
 from phoneshelf.plans.exploration.shares import brand_buckets
 from phoneshelf.schema import LISTING
-from phoneshelf.sources.tables import save_tables, scratch_table
-from phoneshelf.sources.workspace import checkpoint, output_folder
+from phoneshelf.sources.tables import save_table, save_tables, scratch_table
+from phoneshelf.sources.workspace import child, output_folder
 
 log = logging.getLogger(__name__)
 
+_GAPS_TABLE = "missing_value_profile"
 _READERS: Readers = {
     "mau_sac": {"colour": base_colour},
     **{cameras: {name: camera_total} for name, cameras in CAMERA_TOTALS.items()},
@@ -48,12 +50,6 @@ def prepared_listings(distinct: DataFrame, numbers: DataFrame, texts: DataFrame)
     )
 
 
-def _check_prices(stored: DataFrame) -> None:
-    for name in filled_prices():
-        if name in stored.columns and stored.where(F.isnull(name)).count():
-            raise RuntimeError(f"Some listings have no {name} even after filling.")
-
-
 def prepare_exploration_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -62,23 +58,28 @@ def prepare_exploration_table(
     Writes ``size_check``, the three profiles taken before filling, and ``prepared_listings``. The
     stored table omits the columns that were more than half empty; the returned rows keep them.
     """
+    out_dir = output_folder(spark, out_dir, "exploration")
     distinct = scratch_table(dedupe_listings(spark, data_dir))
     texts, numbers, gaps = side_by_side(
         spark,
         partial(profiles.text_counts, distinct, *CAMERA_TOTALS.values()),
         partial(profiles.number_counts, distinct),
-        partial(checkpoint, profiles.profile_gaps(distinct)),
+        partial(save_table, profiles.profile_gaps(distinct), child(out_dir, _GAPS_TABLE)),
     )
     prepared = prepared_listings(distinct, numbers, texts)
-    stored = save_tables(
+    size, prices = Observation(), Observation()
+    unpriced = F.count_if(~all_known(*filled_prices())).alias("unpriced")
+    sized = archive_size(distinct)
+    checked = prepared.observe(prices, unpriced)
+    save_tables(
         spark,
-        output_folder(spark, out_dir, "exploration"),
+        out_dir,
         numeric_profile=partial(profiles.profile_numbers, numbers),
         category_profile=partial(profiles.profile_categories, texts),
-        missing_value_profile=lambda: gaps,
-        size_check=partial(archive_size, distinct),
-        prepared_listings=partial(prepared.drop, *profiles.dropped_columns(gaps)),
+        size_check=partial(sized.observe, size, *(F.max(n).alias(n) for n in sized.columns)),
+        prepared_listings=partial(checked.drop, *profiles.dropped_columns(gaps)),
     )
-    log.info("Size check: %s", stored["size_check"].first().asDict())
-    _check_prices(stored["prepared_listings"])
+    log.info("Size check: %s", size.get)
+    if prices.get["unpriced"]:
+        raise RuntimeError("Some listings have no price even after filling.")
     return prepared

@@ -14,6 +14,7 @@ from phoneshelf.plans.market.customers import (
     discount_histogram,
     rating_by_warranty,
 )
+from phoneshelf.plans.market.deliveries import analyse_listing_files
 from phoneshelf.plans.market.designs import design_term_counts, top_designs
 from phoneshelf.plans.market.prices import (
     explore_price_relations,
@@ -32,6 +33,7 @@ from phoneshelf.plans.market.specs import (
 )
 
 __all__ = [
+    "analyse_listing_files",
     "brand_mean_price",
     "comment_outliers",
     "comments_by_discount",

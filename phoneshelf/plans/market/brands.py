@@ -25,12 +25,12 @@ def discussed_brands(listings: DataFrame) -> DataFrame:
     return most_discussed(commented.groupBy("hang_dien_thoai").agg(total))
 
 
-def discussed_models(listings: DataFrame) -> DataFrame:
-    """The most commented models of each of the ``discussed_brands``."""
+def discussed_models(listings: DataFrame, leading: DataFrame) -> DataFrame:
+    """The most commented models of each of the ten ``leading`` brands of ``discussed_brands``."""
     model = ["hang_dien_thoai", "ten", "so_luong_binh_luan"]
     models = (
         having(listings, *model)
-        .join(F.broadcast(discussed_brands(listings)), "hang_dien_thoai")
+        .join(F.broadcast(leading), "hang_dien_thoai")
         .select("brand_rank", *model)
         .distinct()
     )
@@ -59,7 +59,8 @@ def top_brands_by_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_models_of_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most discussed models of each of the ten most discussed brands."""
-    return discussed_models(read_table(spark, data_dir, "phone_listings"))
+    listings = read_table(spark, data_dir, "phone_listings")
+    return discussed_models(listings, discussed_brands(listings))
 
 
 def brand_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:

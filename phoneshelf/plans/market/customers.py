@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phoneshelf.operators.distributions import densities, histograms
-from phoneshelf.operators.frequencies import counts_by_group, value_counts
-from phoneshelf.operators.quantiles import box_stats, outliers
-from phoneshelf.operators.regression import confidence_bands, fit_lines
+from phoneshelf.operators.quantiles import box_stats, outliers, weighted_mean
+from phoneshelf.operators.regression import confidence_bands, fit_counted_line
 from phoneshelf.operators.shaping import having
 from phoneshelf.sources.tables import read_table
 from phoneshelf.sources.workspace import checkpoint
@@ -33,66 +32,78 @@ def _discounts(listings: DataFrame) -> DataFrame:
     return _with_discount(having(listings, "gia_cu", "gia_moi", _COMMENTS))
 
 
-def _discount_counts(listings: DataFrame) -> DataFrame:
-    return checkpoint(value_counts(_discounts(listings), ["discount"]))
+def discount_pairs(listings: DataFrame) -> DataFrame:
+    """Each discount and comment count with its ``weight``; the discount figures share it."""
+    pairs = _discounts(listings).groupBy("discount", "is_discounted", _COMMENTS)
+    return checkpoint(pairs.agg(F.count("*").alias("weight")))
 
 
-def discount_bins(listings: DataFrame) -> DataFrame:
-    """The histogram of the discounts."""
-    bins = histograms(_discount_counts(listings))
+def _totals(pairs: DataFrame, group: Column | str, column: str) -> DataFrame:
+    values = pairs.groupBy(group, F.col(column).cast("double").alias("value"))
+    return values.agg(F.sum("weight").alias("weight"))
+
+
+def _discount_counts(pairs: DataFrame) -> DataFrame:
+    return _totals(pairs, F.lit("discount").alias("attribute"), "discount")
+
+
+def discount_bins(pairs: DataFrame) -> DataFrame:
+    """The histogram of the discounts, from ``discount_pairs``."""
+    bins = histograms(_discount_counts(pairs))
     return bins.drop("attribute").withColumnRenamed("weight", "listing_count")
 
 
-def comment_boxes(listings: DataFrame) -> DataFrame:
+def comment_boxes(pairs: DataFrame) -> DataFrame:
     """Mean and box statistics of the comment counts, for discounted and for other listings."""
-    counts = counts_by_group(_discounts(listings), ["is_discounted"], _COMMENTS)
+    counts = _totals(pairs, "is_discounted", _COMMENTS)
     return box_stats(counts, ["is_discounted"]).withColumnsRenamed(
         {"value_count": "listing_count", "mean_value": "mean_comments"}
     )
 
 
-def discount_trend(listings: DataFrame) -> DataFrame:
+def discount_trend(pairs: DataFrame) -> DataFrame:
     """The correlation of discount and comments, and their line over the true reductions."""
-    lines = fit_lines(_discounts(listings), [("discount", _COMMENTS), _COMMENT_TREND])
-
-    def figure(x: str, name: str) -> Column:
-        return F.max(F.when(F.col("x_name") == x, F.col(name)))
-
-    return lines.agg(
-        figure("discount", "pair_count").alias("pair_count"),
-        figure("discount", "correlation").alias("correlation"),
-        figure("reduction", "pair_count").alias("discounted_count"),
-        figure("reduction", "slope").alias("slope"),
-        figure("reduction", "intercept").alias("intercept"),
+    reductions = fit_counted_line(pairs.where("is_discounted"), "discount", _COMMENTS)
+    line = F.struct(F.col("pair_count").alias("discounted_count"), "slope", "intercept")
+    return (
+        fit_counted_line(pairs, "discount", _COMMENTS)
+        .withColumn("line", reductions.select(line).scalar())
+        .select("pair_count", "correlation", "line.*")
     )
 
 
 def warranty_ratings(listings: DataFrame) -> DataFrame:
     """The mean rating per warranty length, beside the trend over all rated listings."""
-    rated = having(listings, "danh_gia")
-    line = fit_lines(rated, [_RATING_TREND])
+    rated = having(listings, *_RATING_TREND).groupBy(*_RATING_TREND)
+    pairs = checkpoint(rated.agg(F.count("*").alias("weight")))
+    line = fit_counted_line(pairs, *_RATING_TREND)
+    mean = weighted_mean(F.col("danh_gia"), F.col("weight"))
     return (
-        rated.groupBy("thoi_gian_bao_hanh")
-        .agg(F.count("*").alias("listing_count"), F.avg("danh_gia").alias("mean_rating"))
+        pairs.groupBy("thoi_gian_bao_hanh")
+        .agg(F.sum("weight").alias("listing_count"), mean.alias("mean_rating"))
         .withColumn("trend", line.select(F.struct("slope", "intercept", "correlation")).scalar())
         .select("thoi_gian_bao_hanh", "listing_count", "mean_rating", "trend.*")
     )
 
 
+def _archived_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discount_pairs(read_table(spark, data_dir, "phone_listings"))
+
+
 def discount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how price reductions are distributed, in bins of equal width."""
-    return discount_bins(read_table(spark, data_dir, "phone_listings"))
+    return discount_bins(_archived_pairs(spark, data_dir))
 
 
 def discount_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density curve that goes with ``discount_histogram``."""
-    counts = _discount_counts(read_table(spark, data_dir, "phone_listings"))
+    counts = checkpoint(_discount_counts(_archived_pairs(spark, data_dir)))
     return densities(counts).drop("attribute")
 
 
 def comments_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the comment counts of discounted and other listings."""
-    return comment_boxes(read_table(spark, data_dir, "phone_listings"))
+    return comment_boxes(_archived_pairs(spark, data_dir))
 
 
 def comment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +115,7 @@ def comment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_comment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether larger price reductions go with more comments."""
-    return discount_trend(read_table(spark, data_dir, "phone_listings"))
+    return discount_trend(_archived_pairs(spark, data_dir))
 
 
 def rating_by_warranty(spark: SparkSession, data_dir: str) -> DataFrame:

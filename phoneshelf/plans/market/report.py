@@ -1,27 +1,16 @@
 """The market analysis as one job."""
 
+from collections import ChainMap
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phoneshelf.concurrency import side_by_side
 from phoneshelf.plans.market import brands, customers, designs, specs
 from phoneshelf.sources.tables import read_table, save_tables
 from phoneshelf.sources.workspace import output_folder
 
-# The tables that the job writes; those with the most steps come first.
-REPORTS = {
-    "specs": specs.spec_correlations,
-    "comments_by_discount": customers.comment_boxes,
-    "brand_price": brands.brand_prices,
-    "discount_histogram": customers.discount_bins,
-    "models": brands.discussed_models,
-    "warranty": customers.warranty_ratings,
-    "discount": customers.discount_trend,
-    "design": designs.design_terms,
-    "brands": brands.discussed_brands,
-}
-
 # Question -> the columns of its table that give an answer's label and figure. A question without a
 # label column has a single answer, labelled with the figure's name.
 ANSWERS = {
@@ -51,6 +40,26 @@ def market_questions_report(
     ``comments_by_discount``. Returns the headline figures as ``question``, ``label``, ``answer``.
     """
     listings = read_table(spark, data_dir, "phone_listings")
-    reports = {name: partial(report, listings) for name, report in REPORTS.items()}
-    tables = save_tables(spark, output_folder(spark, out_dir, "market"), **reports)
+    save = partial(save_tables, spark, output_folder(spark, out_dir, "market"))
+
+    def on_discounts() -> dict[str, DataFrame]:
+        pairs = customers.discount_pairs(listings)
+        return save(
+            comments_by_discount=partial(customers.comment_boxes, pairs),
+            discount_histogram=partial(customers.discount_bins, pairs),
+            discount=partial(customers.discount_trend, pairs),
+        )
+
+    def on_comments() -> dict[str, DataFrame]:
+        leading = save(brands=partial(brands.discussed_brands, listings))
+        return leading | save(models=partial(brands.discussed_models, listings, leading["brands"]))
+
+    others = partial(
+        save,
+        specs=partial(specs.spec_correlations, listings),
+        brand_price=partial(brands.brand_prices, listings),
+        warranty=partial(customers.warranty_ratings, listings),
+        design=partial(designs.design_terms, listings),
+    )
+    tables = ChainMap(*side_by_side(spark, others, on_discounts, on_comments))
     return reduce(DataFrame.union, (_answers(question, tables[question]) for question in ANSWERS))

@@ -1,6 +1,7 @@
 """Delivered files, the archive, the object store, the warehouse and the current catalog."""
 
 from phoneshelf.plans.storage.archive import build_listing_archive
+from phoneshelf.plans.storage.backfill import backfill_from_crawl_files
 from phoneshelf.plans.storage.catalog import upsert_current_catalog
 from phoneshelf.plans.storage.deliveries import (
     publish_product_messages,
@@ -11,6 +12,7 @@ from phoneshelf.plans.storage.export import export_listings_to_store
 from phoneshelf.plans.storage.warehouse import load_listing_warehouse
 
 __all__ = [
+    "backfill_from_crawl_files",
     "build_listing_archive",
     "export_listings_to_store",
     "load_listing_warehouse",

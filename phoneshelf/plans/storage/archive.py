@@ -1,29 +1,43 @@
-"""The step from cleaning to analysis: a listing archive made from the crawler's own messages."""
+"""The step from cleaning to analysis: a listing archive made from messages or delivered files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phoneshelf.plans.messages.cleaning import listings_of
 from phoneshelf.plans.messages.records import message_log
+from phoneshelf.plans.storage.deliveries import read_listing_csv
 from phoneshelf.schema import FRONT_CAMERAS, REAR_CAMERAS, TABLES
 from phoneshelf.sources.tables import save_table, table_path
 from phoneshelf.sources.workspace import output_folder
 
 
+def _list_text(numbers: str) -> Column:
+    """A list of numbers as ``[50.0,8.0]``, without the exponents that its readers refuse."""
+
+    def spelled(number: Column) -> Column:
+        text = number.cast("string")
+        return F.when(text.contains("E"), F.format_string("%.20f", number)).otherwise(text)
+
+    return F.concat(F.lit("["), F.array_join(F.transform(numbers, spelled), ","), F.lit("]"))
+
+
 def save_archive(listings: DataFrame, folder: str) -> DataFrame:
     """Number typed listings, from messages or from files, and store them as ``phone_listings``."""
-    cameras = {name: F.to_json(name) for name in (REAR_CAMERAS, FRONT_CAMERAS)}
+    cameras = {name: _list_text(name) for name in (REAR_CAMERAS, FRONT_CAMERAS)}
     numbered = listings.withColumns({"row_id": F.monotonically_increasing_id(), **cameras})
     archive = numbered.select(*TABLES["phone_listings"])
     return save_table(archive, table_path(folder, "phone_listings"))
 
 
 def build_listing_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Clean the whole message log into the table ``phone_listings``, replacing the earlier one.
 
-    ``out_dir`` can then serve as the ``data_dir`` of the exploration, market and pricing jobs.
+    With ``files_dir``, the listings come from the processed CSV files there instead. ``out_dir``
+    can then serve as the ``data_dir`` of the exploration, market and pricing jobs.
     """
-    listings = listings_of(message_log(spark, data_dir))
-    return save_archive(listings, output_folder(spark, out_dir, "archive"))
+    out_dir = output_folder(spark, out_dir, "archive")
+    if files_dir:
+        return save_archive(read_listing_csv(spark, data_dir, out_dir, files_dir), out_dir)
+    return save_archive(listings_of(message_log(spark, data_dir)), out_dir)

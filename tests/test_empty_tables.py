@@ -17,6 +17,7 @@ NEED_EXAMPLES = [
     "stream_predict_prices",
     "learn_personal_ranking",
 ]
+TESTED_APART = [*NEED_EXAMPLES, "analyse_listing_files"]
 FIXED_ROW_COUNTS = {
     "dataset_size_gate": 1,
     "price_status_counts": 1,
@@ -42,7 +43,7 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", [name for name in jobs() if name not in NEED_EXAMPLES])
+@pytest.mark.parametrize("name", [name for name in jobs() if name not in TESTED_APART])
 def test_only_rows_that_describe_columns_remain(spark, empty_dir, name):
     rows = rows_of(jobs()[name](spark, empty_dir))
     assert len(rows) == FIXED_ROW_COUNTS.get(name, 0)
@@ -61,3 +62,9 @@ def test_counts_are_zero_rather_than_null(spark, empty_dir):
     assert rows_of(jobs()["discount_comment_trend"](spark, empty_dir)) == [(0, None, 0, None, None)]
     fills = rows_of(jobs()["imputation_values"](spark, empty_dir))
     assert {row[1:] for row in fills} == {(None, 0)}
+
+
+def test_the_analysis_of_no_files_has_only_sizes_of_zero(spark, empty_dir):
+    answers = rows_of(jobs()["analyse_listing_files"](spark, empty_dir))
+    assert len(answers) == 16 + 3 + 26 + 13 + 5
+    assert all(answer == (0 if question == "size" else None) for question, _, answer in answers)

@@ -17,13 +17,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from phoneshelf.plans import exploration, storage
+from phoneshelf.plans import exploration, market, storage
 from phoneshelf.plans.storage import export
 from phoneshelf.plans.storage.catalog import Catalog
 from phoneshelf.plans.storage.deliveries import LISTING_FILE, MISSING_WORDS
-from phoneshelf.schema import RECORD_FIELDS
+from phoneshelf.schema import FRONT_CAMERAS, REAR_CAMERAS, RECORD_FIELDS
 from phoneshelf.sources.csv_folder import read_csv, write_csv
 from phoneshelf.sources.tables import read_table
+from phoneshelf.sources.topic import FolderTopic
 from tests.odd_rows import odd_listings, odd_messages
 from tests.support import (
     add_rows,
@@ -185,6 +186,74 @@ def test_published_messages_give_back_their_records(spark, files_dir, tmp_path):
     assert len(offsets) == 2 * len(good)
 
 
+def test_publishing_goes_to_the_named_topic_and_fails_if_it_loses_any(spark, small_dir, tmp_path):
+    class Leaky(FolderTopic):
+        def publish(self, messages):
+            super().publish(spark.createDataFrame(messages.collect()[1:], messages.schema))
+
+    sent = storage.publish_product_messages(spark, small_dir, topic=str(tmp_path / "named"))
+    assert 0 < sent.count() == pq.read_table(tmp_path / "named").num_rows
+    for job in (storage.publish_product_messages, storage.backfill_from_crawl_files):
+        with pytest.raises(RuntimeError, match="Sent"):
+            job(spark, small_dir, topic=Leaky(str(tmp_path / "leaky")))
+
+
+def test_a_backfill_in_parts_and_again_stores_each_listing_once(spark, data_dir, tmp_path):
+    good, bad = plainly_read(data_dir, "crawl_files", crawl_record)
+    keys, log = [], []
+    for file_id, records in itertools.groupby(good, lambda record: record["file_id"]):
+        for place, record in enumerate(records):
+            body = json.dumps({key: record[name] for name, key in RECORD_FIELDS.items()})
+            log.append(message(len(keys), body.encode()))
+            keys.append((file_id, place))
+    cleaned = stated(add_rows(tmp_path / "log", "phone_messages", log), "clean_listings")
+    expected = [(*keys[row.pop("msg_offset")], *row.values()) for row in cleaned]
+
+    out_dir = add_rows(tmp_path / "out", "phone_messages", [message(3, payload())])
+    part = add_rows(tmp_path / "part", "crawl_files", table_rows(data_dir, "crawl_files")[::-2])
+    for folder in (part, data_dir):
+        listings = storage.backfill_from_crawl_files(spark, folder, out_dir)
+    assert_same_rows(rows_of(listings), expected)
+    rejected = spark.read.parquet(f"{out_dir}/crawl_records/is_accepted=false")
+    assert_same_rows(rows_of(rejected.select("file_id")), bad)
+
+
+def test_delivered_files_are_analysed_like_an_archive(spark, files_dir, tmp_path):
+    good, _ = plainly_read(files_dir, "listing_files", listing_record)
+    for number, row in enumerate(good):
+        row.update({name: str(row[name]) for name in (REAR_CAMERAS, FRONT_CAMERAS)}, row_id=number)
+    folder = add_rows(tmp_path / "plain", "phone_listings", good)
+    (size,) = stated(folder, "dataset_size_gate")
+    relations = stated(folder, "explore_price_relations")
+    expected = [
+        *(tuple(row.values()) for row in stated(folder, "market_questions_report")),
+        *(("size", n, float(size[n])) for n in ("row_count", "distinct_rows", "duplicate_rows")),
+        *(
+            (question, row["column_name"], row[figure])
+            for question, name, figure in [
+                ("missing", "missing_value_profile", "missing_pct"),
+                ("mean", "numeric_profile", "mean_value"),
+            ]
+            for row in stated(folder, name)
+        ),
+        *(
+            ("price_relations", row["column_b"], row["correlation"])
+            for row in relations
+            if row["column_a"] == "gia_moi"
+        ),
+    ]
+    assert_same_rows(rows_of(market.analyse_listing_files(spark, files_dir, tmp_path)), expected)
+    stored = spark.read.parquet(str(tmp_path / "category_profile"))
+    assert_matches_statement(stored, str(tmp_path), "category_profile")
+
+
+def test_an_archive_can_be_built_from_a_folder_of_files(spark, small_dir, tmp_path):
+    for file in table_rows(small_dir, "listing_files"):
+        (tmp_path / f"{file['file_id']}.csv").write_bytes(file["content"])
+    archive = storage.build_listing_archive(spark, "unused", files_dir=str(tmp_path))
+    assert archive.count() == len(plainly_read(small_dir, "listing_files", listing_record)[0]) > 0
+
+
 def test_warehouse_ignores_repeated_and_interrupted_loads(spark, files_dir, tmp_path):
     groups = defaultdict(list)
     delivered, _ = plainly_read(files_dir, "listing_files", listing_record)
