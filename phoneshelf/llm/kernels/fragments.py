@@ -20,6 +20,7 @@ from phoneshelf.llm.kernels.words import WordSplitter, chunks, cut, flat
 _GAP = -1
 # Fragments up to this length are merged side by side; longer ones one at a time, with a heap.
 _SHORT_FRAGMENT = 48
+_CHUNKS_AT_ONCE = 1 << 19
 
 
 def _byte_alphabet() -> list[str]:
@@ -28,10 +29,9 @@ def _byte_alphabet() -> list[str]:
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
-def _concatenated(lists: pa.Array, picks: pa.Array, offsets: np.ndarray | pa.Array) -> pa.Array:
-    """For each stretch of ``picks`` between two ``offsets``, the picked lists in a row."""
-    picked = lists.take(picks)
-    return pa.LargeListArray.from_arrays(picked.offsets.take(offsets), picked.values)
+def _concatenated(lists: pa.Array, offsets: np.ndarray | pa.Array) -> pa.Array:
+    """The lists between each two ``offsets`` as one."""
+    return pa.LargeListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
 class Merges:
@@ -139,10 +139,9 @@ class Codec:
         kept = np.flatnonzero(merged != _GAP)
         return pa.LargeListArray.from_arrays(kept.searchsorted(offsets), merged[kept].astype("<i4"))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of token ids of each UTF-8 text. Equal chunks and words are encoded once."""
-        all_chunks, offsets = chunks(texts)
-        known = all_chunks.dictionary_encode()
+    def _encode_chunks(self, some: pa.Array) -> pa.Array:
+        """The ids of each chunk. Equal chunks, and then equal words, are encoded once."""
+        known = some.dictionary_encode()
         split = list(map(self.splitter.words, decoded(known.dictionary)))
         words = pa.array(split, pa.large_list(pa.large_string()))
 
@@ -152,8 +151,15 @@ class Codec:
         ordinary = self._encode_words(distinct.dictionary[count:])
         special_ids = pa.array([[number] for number in self.specials.values()], ordinary.type)
         by_word = pa.concat_arrays([special_ids, ordinary])
-        by_chunk = _concatenated(by_word, distinct.indices[count:], words.offsets)
-        return _concatenated(by_chunk, known.indices, offsets)
+        by_chunk = _concatenated(by_word.take(distinct.indices[count:]), words.offsets)
+        return by_chunk.take(known.indices)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of token ids of each UTF-8 text."""
+        all_chunks, offsets = chunks(texts)
+        starts = range(0, len(all_chunks) + 1, _CHUNKS_AT_ONCE)
+        parts = [self._encode_chunks(all_chunks.slice(start, _CHUNKS_AT_ONCE)) for start in starts]
+        return _concatenated(pa.concat_arrays(parts), offsets)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped."""
