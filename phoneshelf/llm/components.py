@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from phoneshelf.functions.basics import ColumnOrName
 from phoneshelf.operators.lookup import Lookup
-from phoneshelf.sources.workspace import checkpoint
+from phoneshelf.sources.tables import scratch_table
 
 
 def _edges(links: DataFrame, one: ColumnOrName, other: ColumnOrName) -> DataFrame:
     ends = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return checkpoint(ends.where(ends.high != ends.low).distinct())
+    # A table has a true size. A checkpoint would hand on Spark's estimate, which every join
+    # multiplies, until after a few steps planning takes longer than the work.
+    return scratch_table(ends.where(ends.high != ends.low).distinct())
 
 
 def _unsettled(edges: DataFrame) -> Lookup:

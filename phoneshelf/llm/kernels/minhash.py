@@ -77,9 +77,17 @@ class MinHasher:
         ]
         return np.min(least, axis=0).view(np.int64) << _COORDINATE_BITS | np.arange(COORDINATES)
 
-    def sets(self, texts: pa.Array) -> tuple[list]:
-        """The shingles of each text, as signed integers."""
-        return ([self.shingles(text).view(np.int64) for text in texts.to_pylist()],)
+    def peculiarities(self, texts: list[bytes], pivot: bytes) -> list[np.ndarray]:
+        """The start of each text's set, sorted with the shingles that the ``pivot`` lacks first.
+
+        It is just long enough to hold the first shingle that the text shares with any partner.
+        """
+        usual, found = self.shingles(pivot), []
+        for shingles in map(self.shingles, texts):
+            order = np.argsort(np.isin(shingles, usual, assume_unique=True), kind="stable")
+            spare = len(shingles) - math.ceil(self.threshold * len(shingles))
+            found.append(shingles[order[: spare + 1]].view(np.int64))
+        return found
 
     def sketches(self, texts: pa.Array) -> tuple[list, list, list]:
         """The size, 128-bit fingerprint and signature of each set; an empty one has only a size."""

@@ -8,16 +8,17 @@
    neighbourhood. Texts are sent there, about once each, rather than to every list or pair.
 4. A task counts the collisions within a tile, confirms on the full sets, and returns a row per
    document, never pairs. A *crowd*, a neighbourhood too large for a tile, is cut into blocks that
-   each get its most typical document too. Connected components join what the tiles found.
-5. In a crowd, only the *strays* outside its largest component then meet the other blocks, and only
-   those that share enough shingles with anything to stand a chance.
-
-A crowd of copies or near copies thus costs in proportion to its size. The strays that remain are
-compared with all of it, in as many bounded tiles as that takes, so no link is lost.
+   each get its most typical document, the *pivot*, too. Connected components join the findings.
+5. A link that the blocks missed must rest on what two texts have in common beyond the pivot. So a
+   large crowd is regrouped by such shingles into far smaller neighbourhoods, and step 4 repeats.
+6. In a crowd that remains, the *strays*, those outside its largest component, meet all of its
+   blocks. So no link is lost, yet a crowd of copies or near copies costs in proportion to its size.
 """
 
+import itertools
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from phoneshelf.llm.columns import packed, unpacked, utf8, with_batch_results
@@ -33,6 +34,11 @@ BLOCK_SHINGLES = 1 << 18
 _DOCUMENT_WEIGHT = 256
 # The first screening looks at this many times the prefix. Any number would lose no link.
 _SCREENED_PREFIXES = 1.5
+# Crowds are regrouped at most this often, and only while one has more than a few blocks.
+_REGROUPINGS = 3
+_FEW_BLOCKS = 8
+
+_MEMBER = ["doc", "size", "standing"]
 
 
 def _times_alone(rows: DataFrame, lists: Column) -> DataFrame:
@@ -89,12 +95,11 @@ def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
     A list's head is its most typical document, and its leader is the most typical head of that
     document's lists. The second step gathers the many overlapping lists of one crowd.
     """
-    own = ["doc", "size", "standing"]
-    postings = prefixes.select(*own, F.explode("prefix").alias("list"))
+    postings = prefixes.select(*_MEMBER, F.explode("prefix").alias("list"))
     shared = _shared(postings, F.max("standing").alias("head"))
-    followers = checkpoint(shared.groupBy(*own).agg(F.collect_set("head").alias("heads")))
+    followers = checkpoint(shared.groupBy(*_MEMBER).agg(F.collect_set("head").alias("heads")))
     leaders = followers.select("doc", F.array_max("heads").doc).toDF("head", "leader")
-    headed = followers.select(*own, F.explode("heads.doc").alias("head"))
+    headed = followers.select(*_MEMBER, F.explode("heads.doc").alias("head"))
     return Lookup(leaders, ["head"]).join(headed, "inner").drop("head").distinct()
 
 
@@ -115,27 +120,11 @@ def _seats_by_block(members: DataFrame, crowds: Lookup) -> DataFrame:
     places = F.when(F.col("doc") == F.col("pivot"), _all_below(blocks)).otherwise(own)
     return (
         crowds.join(members)
-        .select("leader", "doc", F.col("doc").alias("root"), F.explode(places).alias("block"))
+        .select("leader", "pivot", "doc", "root", F.explode(places).alias("block"))
         .withColumn("tile", F.col("block"))
     )
 
 
-def _with_a_chance(members: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
-    """The members that are not too peculiar to be linked with any other.
-
-    A document can share only those shingles that some other has, so there is a largest size, its
-    ``reach``, that a partner can have. The smaller of two partners is within its own reach too.
-    """
-    sets = with_batch_results(texts, F.col("text"), hasher.sets, "shingles array<bigint>")
-    shareable = F.col("size") - F.coalesce("alone", F.lit(0))
-    reach = F.ceil(shareable * float(1 + 1 / hasher.threshold)) - F.col("size")
-    alone = _times_alone(sets, F.col("shingles"))
-    reaching = checkpoint(members.join(alone, "doc", "left").withColumn("reach", reach))
-    anchors = reaching.where(F.col("size") <= F.col("reach")).groupBy("leader")
-    smallest = Lookup(anchors.agg(F.min("size").alias("smallest")), ["leader"])
-    return smallest.join(reaching, "inner").where(F.col("reach") >= F.col("smallest"))
-
-
 def _seats_for_strays(rooted: DataFrame, block_shingles: int) -> DataFrame:
     """A tile for each pair of blocks of a crowd of which at least one holds strays."""
     size, docs = F.sum("size"), F.sum("docs")
@@ -162,45 +151,96 @@ def _seats_for_strays(rooted: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
+def _tiles(seats: DataFrame, texts: DataFrame) -> GroupedData:
+    return salted_join(checkpoint(seats), texts, ["doc"]).groupBy("leader", "tile")
+
+
 def _compare(seats: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
     """For each seat, its root as ``node`` and the least root that its tile links that with."""
 
     def connect(tile: pa.Table) -> pa.Table:
         return pa.table({"node": tile["root"], "component": hasher.connect(tile)})
 
-    tiles = salted_join(seats, texts, ["doc"]).groupBy("leader", "tile")
-    return tiles.applyInArrow(connect, "node bigint, component bigint")
+    return _tiles(seats, texts).applyInArrow(connect, "node bigint, component bigint")
+
+
+def _peculiarities(seats: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
+    """For each seat in a crowd, the ``shingles`` that most set its text apart from the pivot."""
+
+    def describe(tile: pa.Table) -> pa.Table:
+        own = tile["text"].to_pylist()
+        found = hasher.peculiarities(own, own[tile["doc"].index(tile["pivot"][0]).as_py()])
+        return tile.select(["leader", "doc"]).append_column("shingles", pa.array(found))
+
+    described = "leader bigint, doc bigint, shingles array<bigint>"
+    return _tiles(seats, texts).applyInArrow(describe, described)
+
+
+def _regrouped(described: DataFrame, hasher: MinHasher) -> DataFrame:
+    """New neighbourhoods in which any two partners of a crowd that differ in ``root`` meet.
+
+    The later a text's first common shingle comes, the fewer it can share, which leaves a largest
+    size, its ``reach``, for a partner. The smaller of two partners is within its own reach too.
+    """
+    size, reach = F.col("size"), F.col("reach")
+    postings = described.select(*_MEMBER, "root", F.posexplode("shingles").alias("place", "list"))
+    largest = F.ceil((size - F.col("place")) * float(1 + 1 / hasher.threshold)) - size
+    smallest = F.min(F.when(size <= reach, size)).alias("smallest")
+    hopeful = checkpoint(
+        _shared(postings.withColumn("reach", largest).drop("place"), smallest)
+        .where(reach >= F.col("smallest"))
+        .select(*_MEMBER, "root", "list")
+    )
+    leader = F.when(F.min("root") < F.max("root"), F.max("standing").doc).alias("leader")
+    return having(_shared(hopeful, leader), "leader").select("leader", *_MEMBER, "root").distinct()
 
 
 def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components, F.col("doc") == F.col("node"), "left")
-    return joined.select(*rows.columns, F.coalesce("component", "doc").alias("root"))
+    return joined.withColumn("root", F.coalesce("component", "doc")).drop(*components.columns)
 
 
-def _components(
-    members: DataFrame, texts: DataFrame, hasher: MinHasher, block_shingles: int
-) -> DataFrame:
-    """The components that all confirmed pairs would form, as ``node`` and ``component``."""
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each member."""
     needed = Measured(members.select("doc").distinct())
     has_word = F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]")
     own = texts.join(needed.hinted, "doc", "left_semi").groupBy("doc")
-    texts = checkpoint(own.agg(F.min(F.when(has_word, F.col("text"))).alias("text")))
+    return checkpoint(own.agg(F.min(F.when(has_word, F.col("text"))).alias("text")))
+
 
+def _crowds(members: DataFrame, block_shingles: int) -> Lookup:
     layouts = members.groupBy("leader").agg(
         _blocks(F.sum("size"), F.count("*"), block_shingles).alias("blocks"),
         F.max("standing").doc.alias("pivot"),
     )
-    crowds = Lookup(layouts.where(F.col("blocks") > 1), ["leader"])
-    links = _compare(_seats_by_block(members, crowds), texts, hasher)
-    components = connected_components(links, *links.columns)
-    if crowds.is_empty:
-        return components
+    return Lookup(layouts.where(F.col("blocks") > 1), ["leader"])
 
-    crowded = crowds.join(members, "inner").select("leader", "doc", "size")
-    texts = checkpoint(texts.join(crowded, "doc", "left_semi"))
-    rooted = _with_roots(_with_a_chance(crowded, texts, hasher), components)
-    links = _compare(checkpoint(_seats_for_strays(rooted, block_shingles)), texts, hasher)
-    return connected_components(links.union(components), *links.columns)
+
+def _components(
+    members: DataFrame, texts: DataFrame, hasher: MinHasher, block_shingles: int
+) -> DataFrame:
+    """The components that all confirmed pairs would form, as ``node`` and ``component``."""
+    members, texts = members.withColumn("root", F.col("doc")), _texts_of(members, texts)
+    components = members.select("doc", "root").limit(0)
+
+    def extended(seats: DataFrame) -> DataFrame:
+        links = _compare(seats, texts, hasher).union(components)
+        return connected_components(links, *links.columns)
+
+    for regroupings in itertools.count():
+        crowds = _crowds(members, block_shingles)
+        seats = _seats_by_block(members, crowds)
+        components = extended(seats)
+        if crowds.is_empty:
+            return components
+        crowded = _with_roots(members.join(crowds.hinted, "leader", "left_semi"), components)
+        texts = _texts_of(crowded, texts)
+        large = crowds.table.where(F.col("blocks") > _FEW_BLOCKS)
+        if regroupings == _REGROUPINGS or large.isEmpty():
+            return extended(_seats_for_strays(crowded, block_shingles))
+        peculiar = _peculiarities(having(seats, "pivot"), texts, hasher)
+        described = checkpoint(peculiar.join(crowded, ["leader", "doc"]))
+        members = scratch_table(_regrouped(described, hasher))
 
 
 def find_near_duplicates(
@@ -232,7 +272,7 @@ def find_near_duplicates(
     sketches = scratch_table(sketched.drop("text"))
 
     contenders = checkpoint(_contenders(sketches, hasher))
-    members = checkpoint(_neighbourhoods(checkpoint(_prefixes(contenders, hasher))))
+    members = scratch_table(_neighbourhoods(checkpoint(_prefixes(contenders, hasher))))
     classes = _with_roots(contenders, _components(members, texts, hasher, block_shingles))
     doc = F.col("doc")
     component = F.when(doc.isNotNull(), F.coalesce("root", doc))

@@ -50,11 +50,15 @@ def test_the_samples(spark, data_dir):
     assert sorted(rows_of(llm.near_duplicate_groups(spark, data_dir))) == wanted
 
 
+@pytest.mark.parametrize("regroupings", [0, 3])
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_no_link_is_lost_in_crowds_that_span_many_tiles(spark):
+def test_no_link_is_lost_in_crowds_that_span_many_tiles(spark, monkeypatch, regroupings):
+    monkeypatch.setattr(near_duplicates, "_REGROUPINGS", regroupings)
     draw, base = random.Random(1), words("a", 120)
     crowd = [edited(base, draw.choice([0, 1, 2, 3, 3]), draw) for _ in range(150)]
     offspring = [edited(text, 1, draw) for text in crowd[:60]]
+    offspring += [text[draw.randrange(25) : -1 - draw.randrange(25)] for text in crowd[60:100]]
+    offspring += [text + words("tail", draw.randrange(40)) for text in crowd[100:120]]
     chain = [words("c", 100, 6 * step) for step in range(12)]
     boilerplate = [words("p", 60) + words(f"own{n}_", 6 + n % 9) for n in range(40)]
     rows = numbered([*crowd, *offspring, *chain, *boilerplate, *[words("x", 30)] * 100])
@@ -64,20 +68,38 @@ def test_no_link_is_lost_in_crowds_that_span_many_tiles(spark):
     assert sorted(rows_of(found)) == wanted
 
 
-def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
-    draw, base, tiles = random.Random(2), words("a", 300), []
-    rows = numbered([base, *(edited(base, 1, draw) for _ in range(1_000))])
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of documents in each tile that is compared."""
+    sizes = []
 
     def counting(seats, *rest, compare=near_duplicates._compare):
-        tiles.extend(row["count"] for row in seats.groupBy("leader", "tile").count().collect())
+        sizes.extend(row["count"] for row in seats.groupBy("leader", "tile").count().collect())
         return compare(seats, *rest)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
+    return sizes
+
+
+def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, tiles):
+    draw, base = random.Random(2), words("a", 300)
+    rows = numbered([base, *(edited(base, 1, draw) for _ in range(1_000))])
     found = find_near_duplicates(corpus.documents(spark, rows), block_shingles=20_000)
     assert found.where("kept").count() == 1
     assert max(tiles) < 80 and sum(tiles) < 2 * len(rows)
 
 
+def test_nor_are_near_misses_or_a_second_crowd_close_by(spark, tiles):
+    draw, base = random.Random(4), words("a", 300)
+    variant = base[:255] + words("b", 45)
+    texts = [base, variant, *(edited(text, 1, draw) for text in [base, variant] * 400)]
+    misses = [base[:262] + words(f"own{number}_", 38) for number in range(400)]
+    rows = numbered(texts + misses)
+    found = find_near_duplicates(corpus.documents(spark, rows), block_shingles=20_000)
+    assert found.where("kept").count() == 2 + len(misses)
+    assert max(tiles) < 80 and sum(tiles) < 3 * len(rows)
+
+
 def test_the_threshold_itself_links(spark):
     # 17 shingles in common, out of 20 and out of 21.
     pairs = [(words(f"a{n}_", 21), words(f"a{n}_", 24 + n % 2)) for n in range(60)]
