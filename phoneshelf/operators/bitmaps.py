@@ -1,16 +1,32 @@
-"""The per-task arithmetic of the matching: sets of items as the bits of an integer."""
+"""The per-task arithmetic of the matching: sets of items as rows of bits."""
 
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import and_
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-_CACHED_BITMAPS = 4_096
+_ITEMS_AT_ONCE = 1_024
 
 
-def _bitmap(flags: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+def _bitmaps(flags: np.ndarray) -> np.ndarray:
+    """Each row of flags as 64-bit words, and after them one row with no bit set."""
+    packed = np.packbits(flags, axis=1, bitorder="little")
+    return np.pad(packed, [(0, 1), (0, -packed.shape[1] % 8)]).view("<u8")
+
+
+def _reaching(values: np.ndarray, minimums: np.ndarray) -> np.ndarray:
+    """For each minimum, the bitmap of the values that reach it."""
+    steps = np.unique(values)
+    return _bitmaps(values >= steps[:, None]).take(steps.searchsorted(minimums), axis=0)
+
+
+def _first_bits(bitmaps: np.ndarray) -> np.ndarray:
+    """The place of the lowest set bit in each row."""
+    places = (bitmaps != 0).argmax(axis=1)
+    words = bitmaps[np.arange(len(bitmaps)), places]
+    return 64 * places + np.frexp(words & -words)[1] - 1
 
 
 def first_matches(
@@ -19,24 +35,27 @@ def first_matches(
     """The rows of the first ``count`` items that suit each query, as list offsets and values.
 
     An item suits if it reaches the query's value in all ``columns`` and no earlier item of its
-    ``family`` does.
+    ``family`` does. All queries pass over the items together, and drop out once they have enough.
     """
-    values = [items[name].to_numpy() for name in columns]
-    families = items[family].combine_chunks().dictionary_encode().indices.to_numpy()
-
-    @lru_cache(_CACHED_BITMAPS)
-    def reaching(column: int, least: int) -> int:
-        return _bitmap(values[column] >= least)
-
-    @lru_cache(_CACHED_BITMAPS)
-    def unrelated(item: int) -> int:
-        return _bitmap(families != families[item])
-
-    offsets, found = [0], []
-    for minimums in zip(*queries.select(columns).to_pydict().values(), strict=True):
-        suitable = reduce(and_, (reaching(*condition) for condition in enumerate(minimums)))
-        while suitable and len(found) < offsets[-1] + count:
-            found.append((suitable & -suitable).bit_length() - 1)
-            suitable &= unrelated(found[-1])
-        offsets.append(len(found))
-    return pa.array(offsets, pa.int32()), pa.array(found, pa.int32())
+    conditions = [(items[name].to_numpy(), queries[name].to_numpy()) for name in columns]
+    # An empty place in ``found`` holds -1, and so points at a last family that no item has.
+    families = np.append(items[family].combine_chunks().dictionary_encode().indices, -1)
+    found, filled = np.full((len(queries), count), -1), np.zeros(len(queries), int)
+    for start in range(0, len(items), _ITEMS_AT_ONCE):
+        window = slice(start, min(start + _ITEMS_AT_ONCE, len(items)))
+        asking = np.flatnonzero(filled < count)
+        met = (_reaching(values[window], minimums[asking]) for values, minimums in conditions)
+        kinds = pd.Index(families[window]).unique()
+        unrelated = ~_bitmaps(families[window] == kinds.to_numpy()[:, None])
+        suitable, picks = reduce(and_, met), found[asking]
+        while (is_open := suitable.any(axis=1) & (filled[asking] < count)).any():
+            asking, suitable = asking[is_open], suitable[is_open]
+            for picked in picks[is_open].T:
+                suitable &= unrelated[kinds.get_indexer(families[picked])]
+            has_match = suitable.any(axis=1)
+            asking, suitable = asking[has_match], suitable[has_match]
+            picks = start + _first_bits(suitable)[:, None]
+            found[asking, filled[asking]] = picks[:, 0]
+            filled[asking] += 1
+    offsets = np.append(0, np.cumsum(filled))
+    return pa.array(offsets, pa.int32()), pa.array(found[found >= 0], pa.int32())

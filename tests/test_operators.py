@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -224,6 +225,21 @@ def test_a_level_counts_the_thresholds_that_are_met(spark, monkeypatch, max_list
     assert_same_rows(rows_of(found.of(held)), list(enumerate(met)))
 
 
+@pytest.mark.parametrize("size", [0, 1, 64, 65, 2_500])
+def test_first_matches_remember_families_from_window_to_window(size):
+    chance = random.Random(7)
+    values, families = list(range(size)), [chance.randrange(2 + row // 700) for row in range(size)]
+    items = pa.table({"x": pa.array(values, pa.int64()), "family": pa.array(families, pa.int64())})
+    minimums, expected = list(range(-1, size + 2)), []
+    for least in minimums:
+        first_rows = {}
+        for row in values[max(least, 0) :]:
+            first_rows.setdefault(families[row], row)
+        expected.append(list(first_rows.values())[:4])
+    found = bitmaps.first_matches(pa.table({"x": minimums}), items, ["x"], "family", 4)
+    assert pa.ListArray.from_arrays(*found).to_pylist() == expected
+
+
 @pytest.mark.parametrize(
     ("thresholds", "panel_points"), [(1, 256), (15, 256), (16, 256), (400, 64), (400, PANEL_POINTS)]
 )
