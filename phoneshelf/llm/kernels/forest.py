@@ -61,22 +61,20 @@ class Forest:
         agreement = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
         return 1 - (1 - agreement**depth) ** self.trees
 
-    def search(self, query_id: int, query: np.ndarray, keys: np.ndarray, k: int) -> Best:
-        """Descend to the longest match, then ascend in all trees together, scoring what comes in.
+    def search(
+        self, query_id: int, query: np.ndarray, keys: np.ndarray, k: int, floor: float = -1.0
+    ) -> Best:
+        """Descend to each tree's longest match, then ascend in all together, scoring what comes in.
 
         The ascent ends once anything nearer than the k-th best so far would have been met with
-        probability ``recall`` (Aumüller et al., 2019), or at the roots.
+        probability ``recall`` (Aumüller et al., 2019), or at the roots. A ``floor`` is a k-th best
+        cosine that is known from elsewhere; at 1, there is only the descent.
         """
         starts = ends = self.keys.searchsorted(keys)
+        places = np.append(starts - 1, ends).clip(0, len(self.keys) - 1)
         is_unseen, norm = self.ids != query_id, np.linalg.norm(query)
         rows, cosines = np.empty(0, np.int64), np.empty(0)
-        while (depth := self._longest_match(keys, starts, ends)) >= 0:
-            if len(rows) == k and self._meeting_chance(cosines[-1], depth + 1) >= self.recall:
-                break
-            below = (1 << (_DEPTH - depth)) - 1
-            wider = self.keys.searchsorted([keys & ~below, (keys | below) + 1])
-            places = _stretches(np.append(wider[0], ends), np.append(starts, wider[1]))
-            starts, ends = wider
+        while True:
             is_met = np.zeros(len(self.ids), bool)
             is_met[self.rows[places]] = True
             fresh = np.flatnonzero(is_met & is_unseen)
@@ -84,13 +82,30 @@ class Forest:
             # Unlike a matrix product, this rounds equal rows equally, so that they tie.
             scores = np.einsum("ij,j->i", self.values[fresh], query) / (self.norms[fresh] * norm)
             rows, cosines = best_of(np.append(rows, fresh), np.append(cosines, scores), k)
-        return rows, cosines
+
+            floor = max(floor, cosines[-1]) if len(rows) == k else floor
+            depth = self._longest_match(keys, starts, ends)
+            is_assured = depth < _DEPTH and self._meeting_chance(floor, depth + 1) >= self.recall
+            if is_assured or depth < 0:
+                return rows, cosines
+            below = (1 << (_DEPTH - depth)) - 1
+            wider = self.keys.searchsorted([keys & ~below, (keys | below) + 1])
+            places = _stretches(np.append(wider[0], ends), np.append(starts, wider[1]))
+            starts, ends = wider
 
 
 def nearest(
-    queries: Vectors, items: Vectors, k: int, trees: int, recall: float, seed: int
+    queries: Vectors,
+    items: Vectors,
+    k: int,
+    floors: np.ndarray,
+    *,
+    trees: int,
+    recall: float,
+    seed: int,
 ) -> Iterator[Best]:
     """Index the items, and find each query's k largest cosines among those with another id."""
     forest, values = Forest(items, trees, recall, seed), _scaled(queries.values)
-    for query_id, query, keys in zip(queries.ids, values, forest.hash(values), strict=True):
-        yield forest.search(query_id, query, keys, k)
+    asked = zip(queries.ids, values, forest.hash(values), floors, strict=True)
+    for query_id, query, keys, floor in asked:
+        yield forest.search(query_id, query, keys, k, floor)

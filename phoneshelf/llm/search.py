@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -29,6 +29,9 @@ BLOCK_ROWS = 16_384
 _BLOCK_NUMBERS = 1 << 22
 _FAN_IN = 64
 
+# From a block of queries, a shard of items and k to each query's best items.
+Search = Callable[..., Iterator[Best]]
+
 
 def _is_finite(vector: str) -> Column:
     return F.forall(vector, lambda component: F.abs(component.cast("double")) < math.inf)
@@ -49,51 +52,62 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str, kind: str) -> D
     return having(vectors, "id").where(_is_finite("vector"))
 
 
-def _dealt(vectors: DataFrame, own: str, grid: dict[str, int]) -> DataFrame:
+def _once_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def _dealt(vectors: DataFrame, own: str, grid: dict[str, int]) -> GroupedData:
     """Each vector in one part along its ``own`` side of the grid, and in all along the other."""
     (other,) = grid.keys() - {own}
     return (
-        vectors.groupBy("id")
-        .agg(F.min("vector").alias("vector"))
-        .withColumn(own, F.pmod(F.hash("id", F.lit(own)), F.lit(grid[own])))
+        vectors.withColumn(own, F.pmod(F.hash("id", F.lit(own)), F.lit(grid[own])))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(grid[other] - 1))))
+        .groupBy(*grid)
     )
 
 
-def _tiled_search(
-    queries: DataFrame,
-    items: DataFrame,
-    search: Callable[[Vectors, Vectors, int], Iterator[Best]],
-    k: int,
-    block_rows: int,
-) -> DataFrame:
-    """Run ``search`` on every tile, and merge each query's lists from all shards."""
-    if k < 1:
-        raise ValueError("k must be at least 1.")
-    shapes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, items)]
-    width = max(longest or 1 for _, longest in shapes)
-    rows = max(min(block_rows, _BLOCK_NUMBERS // width), 1)
-    blocks, shards = (max(math.ceil(count / rows), 1) for count, _ in shapes)
-    grid = {"block": blocks, "shard": shards}
-
-    def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        if not (len(asked) and len(offered)):
-            return pa.table({})
-        block, shard = Vectors.of(asked, width), Vectors.of(offered, width)
-        found = top_lists(block, shard, search(block, shard, k))
-        return found.append_column("shard", asked["shard"])
-
-    entry = f"struct<loss:{items.schema['vector'].dataType.elementType.simpleString()},id:bigint>"
-    lists = (
-        _dealt(queries, "block", grid)
-        .groupBy(*grid)
-        .cogroup(_dealt(items, "shard", grid).groupBy(*grid))
-        .applyInArrow(answer, f"query bigint, best array<{entry}>, shard int")
-    )
-    merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
-    while shards > 1:
-        lists = lists.groupBy("query", F.floor(F.col("shard") / _FAN_IN).alias("shard")).agg(merged)
-        shards = math.ceil(shards / _FAN_IN)
+class _Tiling:
+    """The grid in which each block of ``queries`` meets each shard of ``items``."""
+
+    def __init__(self, queries: DataFrame, items: DataFrame, block_rows: int):
+        shapes = [
+            side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, items)
+        ]
+        self.width = max(longest or 1 for _, longest in shapes)
+        rows = max(min(block_rows, _BLOCK_NUMBERS // self.width), 1)
+        blocks, shards = (max(math.ceil(count / rows), 1) for count, _ in shapes)
+        self.grid = {"block": blocks, "shard": shards}
+        self.queries, self.items = _once_per_id(queries), _once_per_id(items)
+
+    def best_lists(self, queries: DataFrame, search: Search, k: int) -> DataFrame:
+        """Run ``search`` on every tile, and merge each ``query``'s ``best`` from all shards.
+
+        Columns of ``queries`` after the id and the vector become further arguments of ``search``.
+        """
+        if k < 1:
+            raise ValueError("k must be at least 1.")
+        width, further, shards = self.width, queries.columns[2:], self.grid["shard"]
+
+        def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            if not (len(asked) and len(offered)):
+                return pa.table({})
+            block, shard = Vectors.of(asked, width), Vectors.of(offered, width)
+            known = asked.select(["id", *further]).sort_by("id")
+            answers = search(block, shard, k, *(known[name].to_numpy() for name in further))
+            return top_lists(block, shard, answers).append_column("shard", asked["shard"])
+
+        score = self.items.schema["vector"].dataType.elementType.simpleString()
+        answered = f"query bigint, best array<struct<loss:{score},id:bigint>>, shard int"
+        tiles = _dealt(queries, "block", self.grid).cogroup(_dealt(self.items, "shard", self.grid))
+        lists = tiles.applyInArrow(answer, answered)
+        parent = F.floor(F.col("shard") / _FAN_IN).alias("shard")
+        merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
+        while shards > 1:
+            lists, shards = lists.groupBy("query", parent).agg(merged), math.ceil(shards / _FAN_IN)
+        return lists.drop("shard")
+
+
+def _ranking(lists: DataFrame) -> DataFrame:
     return lists.select("query", F.posexplode("best").alias("place", "found")).select(
         F.col("query").alias("query_id"),
         (F.col("place") + 1).alias("rank"),
@@ -119,7 +133,8 @@ def exact_top_k(
     types = [side.schema[vector_column].dataType.elementType for side in (queries, items)]
     kind = "bigint" if all(isinstance(element, IntegralType) for element in types) else "double"
     queries, items = (_usable(side, id_column, vector_column, kind) for side in (queries, items))
-    return _tiled_search(queries, items, best_products, k, block_rows)
+    tiling = _Tiling(queries, items, block_rows)
+    return _ranking(tiling.best_lists(tiling.queries, best_products, k))
 
 
 def approximate_neighbours(
@@ -136,6 +151,9 @@ def approximate_neighbours(
 ) -> DataFrame:
     """Each query's k largest cosines that an LSH forest of each shard finds.
 
+    A query first descends to its longest matches in every shard. The k-th best of them all tells
+    how far it must then ascend, so a shard without any of its neighbours is left almost at once.
+
     Every item is indexed. A true neighbour is found with probability ``recall`` at least, whatever
     the data: a query with distant neighbours simply ascends further. More ``trees`` take more
     memory and leave fewer candidates. Scores are exact cosines in double precision. Zero vectors
@@ -147,4 +165,8 @@ def approximate_neighbours(
         for side in (queries, items)
     )
     search = partial(nearest, trees=trees, recall=recall, seed=seed)
-    return _tiled_search(queries, items, search, k, block_rows)
+    tiling = _Tiling(queries, items, block_rows)
+    descent = tiling.best_lists(tiling.queries.withColumn("floor", F.lit(1.0)), search, k)
+    kth_best = F.coalesce(-F.get("best", k - 1).loss, F.lit(-1.0))
+    floors = descent.select(F.col("query").alias("id"), kth_best.alias("floor"))
+    return _ranking(tiling.best_lists(tiling.queries.join(floors.hint("merge"), "id"), search, k))
