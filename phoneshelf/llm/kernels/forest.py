@@ -4,7 +4,6 @@ A vector's hash string in a tree tells on which side it lies of each of that tre
 A tree is the sorted array of these strings, so the vectors that share a prefix are one stretch.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +27,19 @@ def _stretches(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
 
 
+def _assured_cosines(trees: int, recall: float) -> np.ndarray:
+    """For each depth from 1, the least cosine that matches so far in any tree with that chance."""
+    in_one_tree = 1 - (1 - recall) ** (1 / trees)
+    return np.cos(np.pi * (1 - in_one_tree ** (1 / np.arange(1, _DEPTH + 1))))
+
+
 class Forest:
     """All trees lie in one sorted array of ``keys``: a tree's number followed by a hash string."""
 
     def __init__(self, items: Vectors, trees: int, recall: float, seed: int):
         self.ids, self.values = items.ids, _scaled(items.values)
         self.norms = np.linalg.norm(self.values, axis=1)
-        self.trees, self.recall = trees, recall
+        self.trees, self.assured = trees, _assured_cosines(trees, recall)
         random = np.random.default_rng(seed)
         self.planes = random.standard_normal((self.values.shape[1], trees * _DEPTH), np.float32)
         keys = self.hash(self.values).ravel()
@@ -56,11 +61,6 @@ class Forest:
         after = self.keys[ends[ends < len(self.keys)]] ^ keys[ends < len(self.keys)]
         return _DEPTH - int(np.append(before, after).min(initial=1 << _DEPTH)).bit_length()
 
-    def _meeting_chance(self, cosine: float, depth: int) -> float:
-        """The chance that a vector at this cosine matches a query to ``depth`` in any tree."""
-        agreement = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        return 1 - (1 - agreement**depth) ** self.trees
-
     def search(
         self, query_id: int, query: np.ndarray, keys: np.ndarray, k: int, floor: float = -1.0
     ) -> Best:
@@ -84,10 +84,12 @@ class Forest:
             rows, cosines = best_of(np.append(rows, fresh), np.append(cosines, scores), k)
 
             floor = max(floor, cosines[-1]) if len(rows) == k else floor
-            depth = self._longest_match(keys, starts, ends)
-            is_assured = depth < _DEPTH and self._meeting_chance(floor, depth + 1) >= self.recall
-            if is_assured or depth < 0:
+            needed = self.assured.searchsorted(floor, side="right")
+            longest = self._longest_match(keys, starts, ends)
+            if longest < needed:
                 return rows, cosines
+            # Only half the way, since what comes in may raise the floor and save the costly rest.
+            depth = (longest + needed) // 2
             below = (1 << (_DEPTH - depth)) - 1
             wider = self.keys.searchsorted([keys & ~below, (keys | below) + 1])
             places = _stretches(np.append(wider[0], ends), np.append(starts, wider[1]))
