@@ -42,31 +42,36 @@ class Merges:
         self.results = np.array([vocabulary[a + b] for a, b in rules], np.int64)
 
     def apply(self, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Merge the symbols between each two ``edges``; a merge leaves a ``_GAP`` behind."""
-        starts, lengths = edges[:-1], np.diff(edges)
-        merged = np.full(len(symbols), _GAP)
-        is_long = lengths > _SHORT_FRAGMENT
-        for start, end in zip(starts[is_long], edges[1:][is_long], strict=True):
-            merged[start:end] = self._merge_long(symbols[start:end].tolist())
-
-        # Fragments of one width form a matrix. One merge in each row makes it a column narrower.
-        rows, homes = np.empty((0, _SHORT_FRAGMENT), np.int64), starts[:0]
-        for width in range(_SHORT_FRAGMENT, 0, -1):
-            columns, joining = np.arange(width), starts[lengths == width]
-            rows = np.concatenate([rows, symbols[joining[:, None] + columns]])
-            homes = np.concatenate([homes, joining])
-            pairs = rows[:, :-1] << 32 | rows[:, 1:]
-            ranks = np.full(rows.shape, _GAP)
-            ranks[:, :-1] = self.pairs.get_indexer(pairs.ravel()).reshape(pairs.shape)
+        """Merge the symbols between each two ``edges``; a merge leaves a ``_GAP`` behind.
+
+        Each fragment is a linked list whose two ends lead to one gap after all symbols. A step
+        merges the best pair of every fragment, and ranks only the two pairs that arise.
+        """
+        merged, end = np.append(symbols, _GAP), len(symbols)
+        before, after = np.arange(-1, end), np.arange(1, end + 2)
+        before[edges] = after[edges - 1] = end
+
+        def offers(places: np.ndarray) -> np.ndarray:
+            ranks = self.pairs.get_indexer(merged[places] << 32 | merged[after[places]])
+            return ranks << 32 | places
+
+        offered, spans = offers(np.arange(end + 1)), np.column_stack([edges[:-1], edges[1:]])
+        is_long = np.diff(edges) > _SHORT_FRAGMENT
+        for start, stop in spans[is_long]:
+            merged[start:stop] = self._merge_long(symbols[start:stop].tolist())
+        spans = spans[~is_long]
+        while len(spans):
             # Read as unsigned, a pair without a rule ranks last.
-            places = ranks.view(np.uint64).argmin(axis=1)
-            best = ranks[np.arange(len(rows)), places]
-            is_open = best != _GAP
-            merged[homes[~is_open, None] + columns] = rows[~is_open]
-            rows, homes, places = rows[is_open], homes[is_open], places[is_open]
-            rows = np.where(columns[:-1] < places[:, None], rows[:, :-1], rows[:, 1:])
-            rows[np.arange(len(rows)), places] = self.results[best[is_open]]
-        return merged
+            best = np.minimum.reduceat(offered.view(np.uint64), spans.ravel()).view(np.int64)[::2]
+            spans, best = spans.compress(best >= 0, axis=0), best[best >= 0]
+            places = best & 0xFFFFFFFF
+            absorbed = after[places]
+            merged[places], after[places] = self.results[best >> 32], after[absorbed]
+            merged[absorbed] = offered[absorbed] = _GAP
+            before[after[places]] = places
+            changed = np.append(before[places], places)
+            offered[changed] = offers(changed)
+        return merged[:-1]
 
     def _merge_long(self, symbols: list[int]) -> list[int]:
         end = len(symbols)
@@ -142,8 +147,7 @@ class Codec:
     def _encode_chunks(self, some: pa.Array) -> pa.Array:
         """The ids of each chunk. Equal chunks, and then equal words, are encoded once."""
         known = some.dictionary_encode()
-        split = list(map(self.splitter.words, decoded(known.dictionary)))
-        words = pa.array(split, pa.large_list(pa.large_string()))
+        words = self.splitter.split(known.dictionary)
 
         count = len(self.specials)
         special_words = pa.array(list(self.specials), pa.large_string())

@@ -5,9 +5,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from phoneshelf.llm.kernels.characters import decoded
+
 # The word pattern of byte-level tokenizers whose file names none.
 _BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -18,6 +21,17 @@ _LATIN = "".join(map(chr, [*range(0x09, 0x0E), *range(0x20, 0x7F), *range(0xA1,
 _WIDE_SPACE_BYTES = [0xC2, 0x9A, 0x80, 0x81]
 _SPACE = 0x20
 
+# Latin and Cyrillic letters whose lower case is one letter. A run of them is a plain word.
+_PLAIN_LETTERS = "".join(
+    letter
+    for letter in (*_LATIN, *map(chr, [*range(0x400, 0x460), *range(0x1EA0, 0x1EFA)]))
+    if letter.isalpha() and len(letter.lower()) == 1
+)
+
+# Whether a byte is an ASCII letter, and whether it is a mark that ends a run of letters.
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_STOP = np.isin(np.arange(256), list(b".,;:!?\n"))
+
 
 def flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, and the offsets at which they start and end."""
@@ -34,14 +48,16 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that follows a visible character, which no word spans.
+    """The texts cut where no word can span, and the offsets of each text's chunks.
 
-    Also returns the offsets of each text's chunks.
+    That is before a space that follows a visible character, and before a stop after a letter.
     """
     data, offsets = flat(texts)
     spaces = np.flatnonzero(data[2:] == _SPACE) + 2
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = (data[spaces - 1] > _SPACE) & ~np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
+    stops = np.flatnonzero(_IS_STOP[data[1:]]) + 1
+    is_cut[stops] = _IS_LETTER[data[stops - 1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut(data, cuts), np.searchsorted(cuts, offsets)
@@ -59,11 +75,14 @@ class WordSplitter:
         self.special = re.compile(f"({special})")
         self.unusual = re.compile(f"[^{re.escape(_LATIN)}]|{special}")
         self.lowers = self._normal("A") == "a"
+        self.keeps_space = self._own_words("a b")[-1] == " b"
 
-        probe = f"{_LATIN} It's  12.5\n\n we'LL  "
-        in_chunks = chunks(pa.array([probe]))[0].cast(pa.string()).to_pylist()
-        if [word for chunk in in_chunks for word in self.words(chunk)] != self._own_words(probe):
+        probe = f"{_LATIN} {_PLAIN_LETTERS}, It's  12.5\n\n we'LL a.b;c:d!e?'s\nf  "
+        in_chunks, _ = chunks(pa.array([probe]))
+        if self.split(in_chunks).flatten().to_pylist() != self._own_words(probe):
             raise ValueError("This tokenizer's normaliser or word pattern is not supported.")
+        if len(chunks(pa.array(specials, pa.string()))[0]) > len(specials):
+            raise ValueError("Special tokens that span several words are not supported.")
 
     def _normal(self, text: str) -> str:
         return text if self.normalizer is None else self.normalizer.normalize_str(text)
@@ -80,3 +99,15 @@ class WordSplitter:
         for place, part in enumerate(self.special.split(chunk)):
             words += [part] if place % 2 else self._own_words(part)
         return words
+
+    def split(self, some: pa.Array) -> pa.Array:
+        """The ``words`` of each chunk. Most chunks are one plain word, and never leave Arrow."""
+        texts = some.view(pa.large_string())
+        is_plain = np.asarray(pc.match_substring_regex(texts, rf"\A ?[{_PLAIN_LETTERS}]+\z"))
+        plain = texts.filter(is_plain)
+        plain = plain if self.keeps_space else pc.ascii_ltrim(plain, " ")
+        plain = pc.utf8_lower(plain) if self.lowers else plain
+        singles = pa.LargeListArray.from_arrays(np.arange(len(plain) + 1), plain)
+        others = pa.array(list(map(self.words, decoded(some.filter(~is_plain)))), singles.type)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([singles, others]).take(places)

@@ -77,7 +77,28 @@ def test_every_character_of_the_first_two_planes(both):
     assert_like_the_library(both, ["".join(f"a{char}  1{char}. " for char in row) for row in rows])
 
 
-TRICKY = st.sampled_from([*" \n 'sAé1.", "the", "ll", "̈", "<|endoftext|>"])
+def test_every_letter_within_and_at_the_end_of_a_plain_word(both):
+    letters = filter(str.isalpha, map(chr, range(0x2000)))
+    assert_like_the_library(both, [f"{it} {it}A{it} B{it}, {it}c.\n{it}" for it in letters])
+
+
+def test_words_with_broken_bytes_are_not_taken_for_plain(both):
+    codec, library = both
+    # Made-up corruption: cut-off letters, a stray continuation byte and an overlong letter.
+    texts = [b"caf\xc3 au", b"a \xa9b, c", b" \xc1\x81bc.", b"ab\xe1\xba"]
+    wanted = [expected(library, text.decode(errors="replace"))[0] for text in texts]
+    assert codec.encode(pa.array(texts)).to_pylist() == wanted
+
+
+def test_plain_words_are_split_without_a_call_for_each(default, monkeypatch):
+    codec, _ = default
+    split, words = [], codec.splitter.words
+    monkeypatch.setattr(codec.splitter, "words", lambda chunk: split.append(chunk) or words(chunk))
+    assert_like_the_library(default, [corpus.prose(0, "aa", 200)])
+    assert split == ["."]
+
+
+TRICKY = st.sampled_from([*" \n 'sAé1.,?Яİ", "the", "ll", "̈", "<|endoftext|>"])
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -100,6 +121,13 @@ def test_a_tokenizer_of_another_kind_is_refused(default):
         Codec(json.dumps(config))
 
 
+def test_a_special_token_of_several_words_is_refused(default):
+    tokenizer = Tokenizer.from_str(default[1].to_str())
+    tokenizer.add_special_tokens(["<|role:user|>"])
+    with pytest.raises(ValueError, match="not supported"):
+        Codec(tokenizer.to_str())
+
+
 def test_byte_level_texts_survive_encoding_and_decoding(spark):
     codec, _ = pair("byte_bpe_50k.json")
     rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]
