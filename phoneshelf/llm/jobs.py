@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phoneshelf.llm import bpe
+from phoneshelf.llm import bpe, stored_models
 from phoneshelf.llm.kernels.noisy_or import ToxicityModel
 from phoneshelf.llm.kernels.subwords import LanguageModel
 from phoneshelf.llm.language import identify_language, train_language_model
@@ -15,7 +15,7 @@ from phoneshelf.llm.sharding import assign_shards
 from phoneshelf.llm.toxicity import score_toxicity, train_toxicity_model
 from phoneshelf.operators.shaping import spread
 from phoneshelf.sources.tables import table_path
-from phoneshelf.sources.workspace import checkpoint
+from phoneshelf.sources.workspace import checkpoint, is_complete
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
@@ -54,17 +54,39 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
     return train_toxicity_model(documents, labels.where(~_is_toxicity_test()))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language, and mark those that training did not see."""
-    model = language_model(read_corpus_table(spark, data_dir, "documents"))
+def document_languages(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Predict every document's language, and mark those that training does not see.
+
+    A model that is stored in ``model_dir`` is used as it is, and then the documents need no
+    ``lang``. If there is none yet, the newly trained one is stored there.
+    """
+    if model_dir and is_complete(spark, model_dir):
+        model = stored_models.load_language_model(spark, model_dir)
+    else:
+        model = language_model(read_corpus_table(spark, data_dir, "documents"))
+        if model_dir:
+            stored_models.save_language_model(spark, model, model_dir)
     return identify_language(_texts(spark, data_dir), model).select(
         "doc_id", _is_language_test().alias("held_out"), "lang_pred", "score", "rejected"
     )
 
 
-def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity and locate its offending sentences."""
-    model = toxicity_model(read_corpus_table(spark, data_dir, "documents"), data_dir)
+def document_toxicity(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Score every document for toxicity and locate its offending sentences.
+
+    A model that is stored in ``model_dir`` is used as it is, and then no ``labels`` are needed. If
+    there is none yet, the newly trained one is stored there.
+    """
+    if model_dir and is_complete(spark, model_dir):
+        model = stored_models.load_toxicity_model(spark, model_dir)
+    else:
+        model = toxicity_model(read_corpus_table(spark, data_dir, "documents"), data_dir)
+        if model_dir:
+            stored_models.save_toxicity_model(spark, model, model_dir)
     return score_toxicity(_texts(spark, data_dir), model).select(
         "doc_id", _is_toxicity_test().alias("held_out"), "score", "predicted", "offending"
     )
