@@ -16,7 +16,7 @@ from phoneshelf.llm.mixing import cyclic_weights, mix_sources, word_count
 from phoneshelf.llm.near_duplicates import drop_near_duplicates
 from phoneshelf.llm.toxicity import score_toxicity
 from phoneshelf.operators.shaping import spread
-from phoneshelf.sources.workspace import child, output_folder
+from phoneshelf.sources.workspace import MARK_COMMITS, child, is_complete, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,14 +73,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def _progress(spark: SparkSession, sf_dir: str, earlier: str | None) -> tuple[int, DataFrame]:
+    """How many stages an ``earlier`` run has behind it, and the input of the next."""
+    for place, (name, _) in reversed(list(enumerate(STAGES, 1))):
+        if earlier and is_complete(spark, child(earlier, name)):
+            return place, spark.read.parquet(child(earlier, name))
+    return 0, jobs.read_corpus_table(spark, sf_dir, "documents")
+
+
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume_from: str | None = None
+) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the tokenised mix.
 
     Each stage writes a new table under its name in ``out_dir``, by default in the scratch space.
+    ``resume_from`` is the ``out_dir`` of an interrupted run. Work goes on after the last stage that
+    is completely written there, and that folder is left as it is.
     """
     out_dir = output_folder(spark, out_dir, "corpus")
-    docs = jobs.read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(child(out_dir, name))
+    done, docs = _progress(spark, sf_dir, resume_from)
+    for name, stage in STAGES[done:]:
+        stage(spark, docs, sf_dir).write.options(**MARK_COMMITS).parquet(child(out_dir, name))
         docs = spark.read.parquet(child(out_dir, name))
     return docs

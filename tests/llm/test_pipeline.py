@@ -2,6 +2,8 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from phoneshelf.llm import bpe
@@ -69,6 +71,29 @@ def test_the_mix_follows_the_weights_and_is_encoded_in_full(stages):
     assert sorted(encoded) == sorted((tokens, len(tokens)) for tokens in wanted)
 
 
+def test_an_interrupted_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    begun, broken = [], {"second"}
+
+    def dropping(name, doc_id):
+        def stage(spark, docs, sf_dir):
+            begun.append(name)
+            is_kept = F.col("doc_id") != doc_id
+            return docs.where(F.isnull(F.assert_true(is_kept)) if name in broken else is_kept)
+
+        return name, stage
+
+    steps = [dropping("first", 0), dropping("second", 1), dropping("third", 2)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", steps)
+    data_dir = corpus.write_table(tmp_path, "documents", corpus.as_table(CLEAN[:4]))
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, data_dir, f"{tmp_path}/1")
+    broken.clear()
+    for attempt in (2, 3):
+        folders = f"{tmp_path}/{attempt}", f"{tmp_path}/{attempt - 1}"
+        assert rows_of(corpus_pipeline.run(spark, data_dir, *folders)) == [CLEAN[3]]
+    assert begun == ["first", "second", "second", "third"]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_no_rows_and_rows_of_nulls(spark, tmp_path, name, stage):
     data_dir = write_inputs(spark, tmp_path, [], [])
