@@ -1,11 +1,14 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
+# Steps that run side by side must not each choose a checkpoint folder of their own.
+_CHOOSING = threading.Lock()
 
 # The file that marks a folder as completely written, and the writer option that guarantees it.
 COMMIT_MARKER = "_SUCCESS"
@@ -20,11 +23,12 @@ def child(folder: str, *names: str) -> str:
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
-            raise ValueError(f"Set {_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="phoneshelf-"))
+    with _CHOOSING:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(_SETTING, None)
+            if not folder and context.master.split("[")[0] != "local":
+                raise ValueError(f"Set {_SETTING} to a folder that all executors share.")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="phoneshelf-"))
     return spark.conf.get(_SETTING, None) or context.getCheckpointDir()
 
 
