@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from phoneshelf.operators.shaping import cached
-from phoneshelf.plans import crawl, exploration, market
+from phoneshelf.plans import crawl, exploration, market, pricing
 from phoneshelf.plans.messages.cleaning import listings_of
 from phoneshelf.sources.tables import read_table
 from phoneshelf.streaming.staging import distinct_messages
@@ -70,6 +70,12 @@ def test_scoring_never_shuffles_the_listings_for_their_texts(spark, small_dir, p
     assert "Exchange" not in plan_of(market.cpu_scores(spark, small_dir))
 
 
+def test_the_model_table_reads_no_camera_list_row_by_row(spark, small_dir, plan_of, configure):
+    configure({"spark.phoneshelf.lookup.broadcastBytes": str(1 << 20)})
+    plan = plan_of(pricing.build_model_table(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "regexp_extract_all" not in plan
+
+
 def test_payloads_stay_in_place_when_they_meet_the_digests_seen(spark, small_dir, plan_of):
     seen = spark.createDataFrame([(date(2025, 6, 1), b"")], "crawl_day date, digest binary")
     with cached(distinct_messages(read_table(spark, small_dir, "phone_messages"))) as groups:
