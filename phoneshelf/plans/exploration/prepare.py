@@ -34,17 +34,25 @@ _READERS: Readers = {
 }
 
 
+def _brands(texts: DataFrame) -> Lookup:
+    buckets = brand_buckets(texts).select("hang_dien_thoai", "brand", "brand_group")
+    return Lookup(buckets, ["hang_dien_thoai"])
+
+
 def prepared_listings(distinct: DataFrame, numbers: DataFrame, texts: DataFrame) -> DataFrame:
     """Distinct listings with gaps filled, colours and brands normalised and cameras totalled.
 
     ``numbers`` and ``texts`` are the checkpointed frequency tables of those listings.
     """
-    readings = Readings(texts, _READERS)
-    brands = brand_buckets(texts).select("hang_dien_thoai", "brand", "brand_group")
-    branded = Lookup(brands, ["hang_dien_thoai"]).join(readings.add_to(distinct))
+    readings, brands, fills = side_by_side(
+        distinct.sparkSession,
+        partial(Readings, texts, _READERS),
+        partial(_brands, texts),
+        partial(fit_fills, numbers, FILL_RULES),
+    )
     normalised = {"mau_sac": F.col("colour"), "hang_dien_thoai": F.col("brand")}
     return (
-        fill_gaps(branded, {**fit_fills(numbers, FILL_RULES), **TEXT_FILLS})
+        fill_gaps(brands.join(readings.add_to(distinct)), {**fills, **TEXT_FILLS})
         .withColumns({**filled_prices(), **normalised})
         .select("row_id", *LISTING, "brand_group", *CAMERA_TOTALS)
     )
