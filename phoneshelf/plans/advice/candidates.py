@@ -2,6 +2,8 @@
 
 A shopper's *candidates* are a few dozen products: the rule's picks, near misses, and the favourites
 of other shoppers. For learning, every product that the shopper chose is added, whatever it is.
+
+Pairs far outnumber the rows of any input, so they name products and circles by numbers, not texts.
 """
 
 from functools import reduce
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from phoneshelf.operators.lookup import Lookup
 from phoneshelf.operators.ordering import ranked, top_per_group
 from phoneshelf.plans.advice.wishes import TERMS, picks_for
-from phoneshelf.sources.workspace import checkpoint
+from phoneshelf.sources.tables import narrow_table
 
 # Near misses are what a shopper would get by giving up each of these.
 CONCESSIONS = (("brand", "os_family"), ("ram", "storage", "battery"), ("thrift", "newness"), TERMS)
@@ -22,14 +24,39 @@ RIVALS = 2
 # Why a pair is there. Of several reasons, the first counts and decides the product's listing.
 PICK, NEAR_MISS, FAVOURITE, LESSON = range(4)
 
+TRAITS = ("taste", "budget")
+# The ever narrower circles of like-minded shoppers, with the traits that their members share.
+CIRCLES = {"all": (), "budget": ("budget",), "brand": ("taste",), "brand_and_budget": TRAITS}
+_NO_BUDGET = -1
+
+
+def with_traits(shoppers: DataFrame) -> DataFrame:
+    """Add the ``TRAITS`` of each shopper's ``wish``, which are never null.
 
-def circles() -> dict[str, Column]:
-    """The names of the ever narrower circles of shoppers whose ``wish`` is like a shopper's own."""
+    A taste is a wished brand and system, and goes by the id of the first shopper who has it.
+    """
     wish = F.col("wish")
-    budget = F.floor(2 * F.log2(-wish.thrift)).alias("budget")
-    terms = {"all": [], "budget": [budget], "brand": [wish.brand, wish.os_family]}
-    terms["brand_and_budget"] = terms["brand"] + terms["budget"]
-    return {name: F.to_json(F.struct(F.lit(name), *own)) for name, own in terms.items()}
+    named = shoppers.withColumn("wished", F.to_json(F.struct(wish.brand, wish.os_family)))
+    tastes = Lookup(named.groupBy("wished").agg(F.min("shopper_id").alias("taste")), ["wished"])
+    budget = F.coalesce(F.floor(2 * F.log2(-wish.thrift)), F.lit(_NO_BUDGET))
+    return tastes.join(named, deal_by=["shopper_id"]).drop("wished").withColumn("budget", budget)
+
+
+def _circles() -> Column:
+    """A shopper's ``CIRCLES`` as structs of the ``TRAITS``, null where a circle takes anyone."""
+
+    def circle(shared: tuple[str, ...]) -> Column:
+        traits = (F.when(F.lit(name in shared), F.col(name)).alias(name) for name in TRAITS)
+        return F.struct(*traits)
+
+    return F.array(*map(circle, CIRCLES.values()))
+
+
+def numbered_products(phones: DataFrame) -> Lookup:
+    """Each ``family`` with its ``product`` number, in URL order, and its cheapest ``row_id``."""
+    cheapest = F.min(F.struct("merit.gia_moi", "merit.row_id")).row_id.alias("row_id")
+    families = narrow_table(phones.groupBy("family").agg(cheapest))
+    return Lookup(ranked(families, ["family"], "product"), ["family"])
 
 
 def _conceding(wish: Column, terms: tuple[str, ...]) -> Column:
@@ -40,60 +67,78 @@ def by_rule(shoppers: DataFrame, phones: DataFrame) -> DataFrame:
     """Each shopper's picks and near misses: ``shopper_id``, ``family``, ``row_id``, ``reason``."""
     own = F.col("own_wish")
     variations = F.array_distinct(F.array(own, *(_conceding(own, terms) for terms in CONCESSIONS)))
-    wishers = shoppers.select("shopper_id", F.col("wish").alias("own_wish"))
-    picks = picks_for(wishers.withColumn("wish", F.explode(variations)), phones)
     reason = F.when(F.col("wish") == own, PICK).otherwise(NEAR_MISS).alias("reason")
-    return picks.select("shopper_id", F.col("duong_dan").alias("family"), "row_id", reason)
+    wishers = shoppers.select("shopper_id", F.col("wish").alias("own_wish"))
+    varied = wishers.withColumn("wish", F.explode(variations)).select("shopper_id", "wish", reason)
+    picks = picks_for(varied, phones)
+    return picks.select("shopper_id", F.col("duong_dan").alias("family"), "row_id", "reason")
+
+
+def with_rivals(chosen: DataFrame, products: Lookup) -> DataFrame:
+    """Each choice with its ``product`` and ``row_id``, null if not on sale, and its ``rivals``.
+
+    These are random products, lest all that is no candidate seem to be liked.
+    """
+    count = F.lit(max(products.table.count(), 1))
+    draws = (F.xxhash64("shopper_id", "family", F.lit(draw + 1)) for draw in range(RIVALS))
+    rivals = F.array(*((F.pmod(draw, count) + 1).cast("int") for draw in draws)).alias("rivals")
+    return products.join(chosen).select("shopper_id", "product", "row_id", rivals)
 
 
 def fans(lessons: DataFrame) -> DataFrame:
-    """How many shoppers of each ``circle`` are ``fans`` of each product: have chosen it."""
-    circle = F.explode(F.array(*circles().values())).alias("circle")
-    in_circles = lessons.select(circle, "family").groupBy("circle", "family")
+    """How many shoppers of each circle, given by its ``TRAITS``, are ``fans`` of each product."""
+    in_circles = lessons.select(F.inline(_circles()), "product").groupBy(*TRAITS, "product")
     return in_circles.agg(F.count("*").alias("fans"))
 
 
-def _favourites(shoppers: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+def _favourites(shoppers: DataFrame, popular: DataFrame, cheapest: Lookup, count: int) -> DataFrame:
     """Each shopper with the ``count`` products that have most fans in each of their circles."""
-    leading = top_per_group(popular, ["circle"], [F.desc("fans"), "family"], count, "place")
-    lists = leading.groupBy("circle").agg(F.collect_list(F.struct("family", "row_id")).alias("top"))
-    members = shoppers.select("shopper_id", F.explode(F.array(*circles().values())).alias("circle"))
-    return Lookup(lists, ["circle"]).join(members, "inner").select("shopper_id", F.inline("top"))
-
-
-def _rivals(lessons: DataFrame, products: DataFrame) -> DataFrame:
-    """Random products beside each chosen one, lest all that is no candidate seem to be liked."""
-    draws = lessons.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(RIVALS))))
-    number = F.pmod(F.xxhash64("shopper_id", "family", "draw"), F.lit(max(products.count(), 1))) + 1
-    drawn = draws.select("shopper_id", number.cast("int").alias("number"))
-    return Lookup(ranked(products, ["family"], "number"), ["number"]).join(drawn, "inner")
+    leading = top_per_group(popular, TRAITS, [F.desc("fans"), "product"], count, "place")
+    lists = (
+        cheapest.join(leading, "inner")
+        .groupBy(F.struct(*TRAITS).alias("circle"))
+        .agg(F.collect_list(F.struct("product", "row_id")).alias("top"))
+    )
+    members = shoppers.select("shopper_id", *TRAITS, F.explode(_circles()).alias("circle"))
+    return Lookup(lists, ["circle"]).join(members, "inner").select("*", F.inline("top"))
 
 
 def example_pairs(
-    shoppers: DataFrame,
-    phones: DataFrame,
+    shoppers: Lookup,
+    products: Lookup,
     ruled: DataFrame,
-    lessons: DataFrame,
+    choices: DataFrame,
     popularity: DataFrame,
     favourites: int,
 ) -> DataFrame:
-    """Each pair of ``shopper_id`` and ``family`` once, with a ``row_id`` and its ``reason``.
+    """Each pair of ``shopper_id`` and ``product`` once, with a ``row_id`` and its ``reason``.
 
-    ``lessons`` are the choices that may be learnt from. A product that the rule did not bring is
-    represented by its cheapest listing.
+    Pairs have their shopper's ``TRAITS``, and ``is_chosen`` is true or null. A held-out choice
+    marks a pair but never makes one. A product that the rule did not bring is represented by its
+    cheapest listing.
     """
-    cheapest = F.min(F.struct("merit.gia_moi", "merit.row_id")).row_id.alias("row_id")
-    products = Lookup(phones.groupBy("family").agg(cheapest), ["family"])
-    chosen = checkpoint(products.join(lessons.select("shopper_id", "family"), "inner"))
-    added = [
-        (_favourites(shoppers, products.join(popularity, "inner"), favourites), FAVOURITE),
-        (chosen, LESSON),
-        (_rivals(chosen, products.table), LESSON),
+    cheapest = Lookup(products.table.drop("family"), ["product"])
+    numbered = products.join(ruled.withColumnRenamed("row_id", "picked"), "inner")
+    picks = numbered.select("shopper_id", "product", F.col("picked").alias("row_id"), "reason")
+    is_lesson = ~F.col("is_held_out")
+    rival = F.explode("rivals").alias("product")
+    rivals = choices.where(is_lesson).select("shopper_id", *TRAITS, rival)
+    sources = [
+        (shoppers.join(picks, like=ruled), F.col("reason"), None),
+        (_favourites(shoppers.table, popularity, cheapest, favourites), F.lit(FAVOURITE), None),
+        (choices, F.when(is_lesson, LESSON), True),
+        (cheapest.join(rivals, "inner"), F.lit(LESSON), None),
     ]
-    parts = (rows.select("shopper_id", "family", "row_id", F.lit(why)) for rows, why in added)
+    pair = ["shopper_id", *TRAITS, "product"]
+    parts = (
+        rows.select(*pair, "row_id", why.alias("reason"), F.lit(is_chosen).alias("is_chosen"))
+        for rows, why, is_chosen in sources
+    )
+    first = F.min(F.when(F.isnotnull("reason"), F.struct("reason", "row_id")))
     return (
-        reduce(DataFrame.union, parts, ruled)
-        .groupBy("shopper_id", "family")
-        .agg(F.min(F.struct("reason", "row_id")).alias("first"))
-        .select("shopper_id", "family", "first.*")
+        reduce(DataFrame.union, parts)
+        .groupBy(*pair)
+        .agg(first.alias("first"), F.max("is_chosen").alias("is_chosen"))
+        .where(F.isnotnull("first"))
+        .select(*pair, "first.*", "is_chosen")
     )

@@ -25,7 +25,7 @@ from phoneshelf.plans.advice.wishes import (
     phones_on_sale,
     shopper_wishes,
 )
-from phoneshelf.sources.tables import read_table, save_table, table_path
+from phoneshelf.sources.tables import narrow_table, read_table, save_table, table_path
 from phoneshelf.sources.workspace import checkpoint, child, find_paths, output_folder
 
 HELD_OUT_SHARE = 0.2
@@ -46,24 +46,43 @@ def _audience(profiled: DataFrame, chosen: DataFrame) -> Lookup:
     """All who have a profile or a choice. One without a profile has a null ``wish``."""
     choosers = chosen.select("shopper_id", F.lit(True).alias("has_chosen")).distinct()
     is_held_out = F.isnotnull("wish") & (lot("shopper_id", SEED) < HELD_OUT_SHARE)
-    everyone = profiled.join(choosers, "shopper_id", "full")
+    everyone = candidates.with_traits(checkpoint(profiled.join(choosers, "shopper_id", "full")))
     return Lookup(everyone.withColumn("is_held_out", is_held_out), ["shopper_id"])
 
 
+def _following(circles: DataFrame, keys: list[str], total: str) -> DataFrame:
+    """For each key, its ``total`` of fans and the fans ``by_budget``, of which there are few."""
+    is_total = F.isnull("budget")
+    budgets = F.collect_list(F.when(~is_total, F.struct("budget", "fans")))
+    # Plain rows cross a shuffle in fewer bytes than the beginnings of lists.
+    together = circles.repartition(*keys)
+    return together.groupBy(*keys).agg(
+        F.max(F.when(is_total, F.col("fans"))).alias(total),
+        F.map_from_entries(budgets).alias("by_budget"),
+    )
+
+
 def _described(
-    pairs: DataFrame, phones: DataFrame, audience: Lookup, chosen: DataFrame, popularity: Lookup
+    pairs: DataFrame, phones: DataFrame, audience: Lookup, popularity: DataFrame
 ) -> DataFrame:
-    """The pairs with all that the features need. ``is_liked`` is null for who chose nothing."""
+    """The pairs with all that the features need. ``is_liked`` is null for who chose nothing.
+
+    The pairs move three times at most, and carry a phone's details only the last time.
+    """
+    keys = ["product", "taste"]
+    in_taste = Lookup(_following(having(popularity, "taste"), keys, "fans_brand"), keys)
+    overall = _following(popularity.where(F.isnull("taste")), ["product"], "fans_all")
+    listed = pairs.select("row_id", "product").distinct().join(overall, "product", "left")
     details = phones.select("merit.*", F.struct(*TERMS).alias("phone"))
-    offered = Lookup(details.join(pairs.select("row_id").distinct(), "row_id", "semi"), ["row_id"])
-    marked = pairs.join(chosen.withColumn("is_chosen", F.lit(True)), _PAIR, "left")
-    rows = checkpoint(offered.join(audience.join(marked, deal_by=_PAIR), deal_by=_PAIR))
-    for name, circle in candidates.circles().items():
-        counted = popularity.join(rows.withColumn("circle", circle), deal_by=_PAIR)
-        rows = counted.withColumnRenamed("fans", f"fans_{name}").drop("circle")
-        # A join by shuffle reads its rows more than once.
-        rows = rows if popularity.is_small else checkpoint(rows)
-    return rows.withColumn("is_liked", F.when(F.col("has_chosen"), F.isnotnull("is_chosen")))
+    offered = Lookup(details.join(listed.drop("product"), "row_id"), ["row_id"])
+
+    rows, in_budget = pairs, F.try_element_at("by_budget", F.col("budget"))
+    for lookup, name in ((in_taste, "fans_brand_and_budget"), (offered, "fans_budget")):
+        rows = lookup.join(rows, deal_by=["shopper_id"], like=pairs)
+        rows = rows.withColumn(name, in_budget).drop("by_budget", *keys)
+    rows = audience.join(rows.drop("budget"), deal_by=["row_id"], like=pairs)
+    is_liked = F.when(F.col("has_chosen"), F.isnotnull("is_chosen"))
+    return rows.withColumn("is_liked", is_liked).drop(*candidates.TRAITS)
 
 
 def _features() -> dict[str, Column]:
@@ -77,7 +96,7 @@ def _features() -> dict[str, Column]:
         features[f"lacks_{term}"] = F.log1p(F.greatest(shortfall, F.lit(0.0)))
     # A training shopper is among the fans of their own choices, which must not give those away.
     own_vote = (F.isnotnull("is_chosen") & ~F.col("is_held_out")).cast("int")
-    for name in candidates.circles():
+    for name in candidates.CIRCLES:
         features[f"following_{name}"] = F.log1p(F.coalesce(f"fans_{name}", F.lit(0)) - own_vote)
     return features | {
         "rating": F.greatest(-F.col("danh_gia_order"), F.lit(0.0)),
@@ -100,22 +119,19 @@ def _trained_model(training: DataFrame, features: list[str], path: str) -> Pipel
     return PipelineModel.load(path)
 
 
-def _rankings(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def _rankings(model: PipelineModel, examples: DataFrame, phones: DataFrame) -> DataFrame:
     """The best scored candidates of each shopper who has a profile."""
     offered = examples.where(F.col("is_candidate") & F.isnotnull("wish"))
     scored = model.transform(offered).withColumn("score", F.get(vector_to_array("probability"), 1))
     order = [F.desc("score"), "row_id"]
-    return top_per_group(scored, ["shopper_id"], order, PICKS, "pick_rank").select(
-        "shopper_id",
-        "pick_rank",
-        "row_id",
-        F.col("family").alias("duong_dan"),
-        "gia_moi",
-        "score",
-        "is_pick",
-        "is_held_out",
-        "is_liked",
-    )
+    place = ["shopper_id", "pick_rank", "row_id"]
+    facts = ["gia_moi", "score", "is_pick", "is_held_out", "is_liked"]
+    leading = top_per_group(scored, ["shopper_id"], order, PICKS, "pick_rank")
+    best = narrow_table(leading.select(*place, *facts))
+    urls = phones.select("merit.row_id", F.col("family").alias("duong_dan"))
+    shown = Lookup(best.select("row_id").distinct(), ["row_id"]).hinted
+    named = Lookup(urls.join(shown, "row_id", "semi"), ["row_id"]).join(best, deal_by=place)
+    return named.select(*place, "duong_dan", *facts)
 
 
 def _quality(rankings: DataFrame, examples: DataFrame, choices: DataFrame) -> DataFrame:
@@ -152,25 +168,26 @@ def learn_personal_ranking(
     out_dir = output_folder(spark, out_dir, "personal-ranking")
     profiled = shopper_wishes(read_table(spark, data_dir, "shopper_profiles"))
     phones = phones_on_sale(read_table(spark, data_dir, "phone_listings"))
-    ruled = checkpoint(candidates.by_rule(profiled, phones))
+    ruled = narrow_table(candidates.by_rule(profiled, phones))
     recorded = _recorded_choices(spark, data_dir, choices)
     if recorded is None:
         recorded = ruled.where(F.col("reason") == candidates.PICK).select(*_PAIR)
-    chosen = checkpoint(recorded.distinct())
+    chosen = narrow_table(recorded.distinct())
 
     audience = _audience(profiled, chosen)
-    attributed = checkpoint(audience.join(chosen))
-    lessons = attributed.where(~F.col("is_held_out"))
-    popularity = Lookup(candidates.fans(lessons), ["circle", "family"])
-    pairs = candidates.example_pairs(
-        audience.table, phones, ruled, lessons, popularity.table, favourites
-    )
+    products = candidates.numbered_products(phones)
+    numbered = candidates.with_rivals(chosen, products)
+    attributed = narrow_table(audience.join(numbered, like=chosen).drop("wish"))
+    on_sale = having(attributed, "product")
+    popularity = narrow_table(candidates.fans(on_sale.where(~F.col("is_held_out"))))
+    pairs = candidates.example_pairs(audience, products, ruled, on_sale, popularity, favourites)
+    # Like pairs next to each other compress well, both in the table and in the next shuffle.
+    pairs = narrow_table(pairs.sortWithinPartitions("product", "row_id", *candidates.TRAITS))
     features = _features()
-    described = _described(checkpoint(pairs), phones, audience, chosen, popularity)
-    examples = checkpoint(described.withColumns(features))
+    examples = narrow_table(_described(pairs, phones, audience, popularity)).withColumns(features)
 
     training = having(examples, "is_liked").where(~F.col("is_held_out"))
     model = _trained_model(training, list(features), child(out_dir, "ranking_model"))
-    rankings = save_table(_rankings(model, examples), child(out_dir, "rankings"))
+    rankings = save_table(_rankings(model, examples, phones), child(out_dir, "rankings"))
     save_table(_quality(rankings, examples, attributed), child(out_dir, "ranking_quality"))
     return rankings
