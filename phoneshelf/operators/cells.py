@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 _LEAF_POINTS = 128
+_QUERIES_AT_ONCE = 4_096
 
 # Widens a search radius so that rounding cannot hide a point that lies exactly on it.
 _SLACK = 1 + 1e-9
@@ -100,13 +101,31 @@ def closest(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query row, point row and distance of each query's ``k`` closest points within its radius.
 
-    Points that tie with the k-th are included.
+    Points that tie with the k-th are included. A query has many more candidates than answers, so
+    only a few queries are searched at once.
     """
     if not len(queries) or not len(points):
         return np.empty(0, int), np.empty(0, int), np.empty(0)
     leaves = Cells(points, _LEAF_POINTS)
     residents = dict(_by_cell(np.arange(len(points)), leaves.home(points)))
     found = []
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        query, *answers = _in_leaves(queries[some], radii[some], points, leaves, residents, k)
+        found.append((start + query, *answers))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _in_leaves(
+    queries: np.ndarray,
+    radii: np.ndarray,
+    points: np.ndarray,
+    leaves: Cells,
+    residents: dict[int, np.ndarray],
+    k: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``closest`` among points whose rows are the ``residents`` of these ``leaves``."""
+    found = []
     for leaf, visitors in _by_cell(*leaves.within(queries, radii)):
         distances = _distances(queries[visitors], points[residents[leaf]])
         limits = np.minimum(radii[visitors] * _SLACK, _kth_smallest(distances, k))

@@ -23,7 +23,8 @@ from phoneshelf.sources.workspace import checkpoint
 # Tasks receive that module's code with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(cells)
 
-_CELL_POINTS = (2_000, 100_000)
+# A task holds a cell with all its visitors and their answers, so the upper bound caps its memory.
+_CELL_POINTS = (2_000, 20_000)
 _MAX_CELLS = 32_768
 _SAMPLED_PER_CELL = 64
 

@@ -1,6 +1,7 @@
 """The distributed operators against brute force, with hot groups that span many blocks."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 
@@ -199,6 +200,19 @@ def test_a_point_visits_few_more_cells_than_any_exact_search_must():
     assert len(space.within(points, radii)[0]) < 1.5 * len(space.within(points, true_radii)[0])
 
 
+def test_many_visitors_of_a_cell_need_little_more_memory_than_their_answers():
+    chance = np.random.default_rng(8)
+    points, queries = chance.normal(size=(1_000, 5)), chance.normal(size=(50_000, 5))
+    tracemalloc.start()
+    query, _, distance = cells.closest(queries, np.full(len(queries), 9.0), points, 6)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 60 << 20
+    for row in range(0, len(queries), 997):
+        nearest = np.sort(np.linalg.norm(points - queries[row], axis=1))[:6]
+        assert distance[query == row] == pytest.approx(nearest)
+
+
 def test_a_lone_point_does_not_visit_all_of_space():
     points = np.random.default_rng(6).integers(0, 9, (60_000, 5)).astype(float)
     points[0, 0] = -500
