stream_top_brands: update product counts without Python

Symptom: The live ranking spent most of its CPU in Python workers, although it only picks each product's newest review count.
Evidence: On 150,000 messages Python took 1,839 of 2,097 CPU seconds a GB; the stage that built pandas frames for every product took 56 of 64 task seconds.
Fix: A batch is reduced with the built-in newest aggregate and joined to a patched table of product counts, as the catalogs are. Each batch now scans that table and needs the scratch space, and a stream started before this change needs new output and progress folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1297 -> 304 s, shuffle 0.04 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 34 -> 38 MB; at 6 GB of input CPU 5156 -> 748 s, shuffle 0.26 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 35 -> 75 MB; with hot keys, at 1 GB of input CPU 999 -> 296 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 34 -> 38 MB.

@@ -1,34 +1,35 @@
 """Brand figures that are kept up to date from the message stream.
 
 A message counts however late it arrives, so there is no watermark. The state is one row per day
-and brand, or per product; rows are combined within each task before they reach it. A batch reads
-and writes only the days or products that its messages touch.
+and brand, or per product; rows are combined within each task before they reach it. A batch works
+out new figures only for the days or products that its messages touch.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from phoneshelf.functions.basics import utc_day
+from phoneshelf.operators.dedupe import newest
+from phoneshelf.operators.lookup import Measured
 from phoneshelf.operators.shaping import having
 from phoneshelf.plans.market.brands import most_discussed
 from phoneshelf.plans.messages.cleaning import listings_of, product_attributes
 from phoneshelf.plans.messages.records import phone_records, product_records
 from phoneshelf.schema import ddl
 from phoneshelf.sources.numbered import NumberedFolders
+from phoneshelf.sources.patched import PatchedTable
 from phoneshelf.sources.tables import save_table
 from phoneshelf.sources.topic import Topic
 from phoneshelf.sources.versioned_days import VersionedDays
-from phoneshelf.sources.workspace import child
+from phoneshelf.sources.workspace import checkpoint, child
 from phoneshelf.streaming.consumer import Consumer
 
 _TOTALS = {"hang_dien_thoai": "string", "product_count": "bigint", "comment_total": "bigint"}
 # What is remembered of a product; the fields are in the order that tells which message is newer.
 _LAST_COUNT = {"sent": "bigint", "msg_offset": "bigint", "brand": "string", "comments": "bigint"}
+_LAST_CHANGE = {"batch_id": "bigint", "old_brand": "string", "old_comments": "bigint"}
 
 
 def daily_brand_prices(messages: DataFrame) -> DataFrame:
@@ -47,36 +48,56 @@ def daily_brand_prices(messages: DataFrame) -> DataFrame:
     )
 
 
-def brand_changes(messages: DataFrame) -> DataFrame:
-    """What each batch adds to and takes from the brands' totals.
-
-    A product whose newest review count changes takes back its old count and adds the new one.
-    """
-    fields = list(_LAST_COUNT)
-
-    def thinned(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame.sort_values(fields[:2]).drop_duplicates("url", keep="last")
-
-    def changes(_, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = max(max(zip(*(frame[name].tolist() for name in fields))) for frame in frames)
-        old = state.getOption
-        if old is None or new > old:
-            state.update(new)
-            taken_back = [(old[2], -1, -old[3])] if old else []
-            yield pd.DataFrame([(new[2], 1, new[3]), *taken_back], columns=list(_TOTALS))
-
+def review_counts(messages: DataFrame) -> DataFrame:
+    """The product, brand and review count of each phone's message that has them."""
     products = product_attributes(phone_records(product_records(messages))).select(
         "duong_dan", F.unix_micros("sent_at"), "msg_offset", "hang_dien_thoai", "so_luong_binh_luan"
     )
-    counted = having(products.toDF("url", *fields), "url", "comments")
-    return (
-        counted.mapInPandas(thinned, counted.schema)
-        .groupBy("url")
-        .applyInPandasWithState(
-            changes, ddl(_TOTALS), ddl(_LAST_COUNT), "update", GroupStateTimeout.NoTimeout
+    return having(products.toDF("url", *_LAST_COUNT), "url", "comments")
+
+
+class ProductCounts(PatchedTable):
+    """Each product's newest review count, the batch that brought it and the count it replaced."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        columns = {"url": "string", **_LAST_COUNT, **_LAST_CHANGE}
+        super().__init__(spark, path, columns, "url", F.lit(True))
+
+    def merge(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a batch of ``review_counts`` and return the products that it changes.
+
+        A batch that is redone returns the same rows, whether or not it had stored them. A small
+        batch scans the products of earlier ones, but shuffles only those that it touches.
+        """
+        arrivals = Measured(newest(counts, ["url"], by=list(_LAST_COUNT)))
+        known, count = self.current(), F.struct(*_LAST_COUNT)
+        if batch_id and arrivals.is_small:
+            known = known.join(arrivals.hinted, "url", "semi")
+        news = checkpoint(
+            arrivals.table.join(known.select("url", count.alias("old")), "url", "left")
+            .where(F.isnull("old") | (count > F.col("old")))
+            .select(
+                "url",
+                *_LAST_COUNT,
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                F.col("old.brand").alias("old_brand"),
+                F.col("old.comments").alias("old_comments"),
+            )
         )
-    )
+        stored_already = self.first_rows().where(F.col("batch_id") == batch_id)
+        self.replace(news, news)
+        return news.unionByName(stored_already)
+
+
+def brand_changes(changed: DataFrame) -> DataFrame:
+    """What changed rows of ``ProductCounts`` add to and take from the brands' totals.
+
+    A product whose newest review count changes takes back its old count and adds the new one.
+    """
+    added = changed.select("brand", F.lit(1), "comments")
+    replaced = having(changed, "old_comments")
+    taken_back = replaced.select("old_brand", F.lit(-1), -F.col("old_comments"))
+    return added.union(taken_back).toDF(*_TOTALS)
 
 
 def _store_ranking(
@@ -125,12 +146,17 @@ def stream_top_brands(
     """Keep the table ``top_brands``, the ten most discussed brands, up to date from the stream.
 
     Each batch stores a version of it, and of the ``brand_totals`` on which the next one builds.
+    The products' newest counts are kept with the stream's progress, in ``product_counts``.
     """
     consumer = Consumer.named(
         "top-brands", spark, data_dir, out_dir, source, progress_dir, run_seconds
     )
     totals = NumberedFolders(child(consumer.out_dir, "brand_totals"), "version")
     rankings = NumberedFolders(child(consumer.out_dir, "top_brands"), "version")
-    changes = brand_changes(consumer.messages())
-    consumer.for_each_batch(changes, partial(_store_ranking, totals, rankings))
+    products = ProductCounts(spark, child(consumer.progress_dir, "product_counts"))
+
+    def update(counts: DataFrame, batch_id: int) -> None:
+        _store_ranking(totals, rankings, brand_changes(products.merge(counts, batch_id)), batch_id)
+
+    consumer.for_each_batch(review_counts(consumer.messages()), update)
     return rankings.read_newest(spark, {"brand_rank": "int", **_TOTALS})

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from phoneshelf import streaming
 from phoneshelf.sources.topic import FolderTopic, KafkaTopic, kafka_messages, topic_at
 from phoneshelf.streaming import dashboards
+from phoneshelf.streaming.consumer import Consumer
 from tests.odd_rows import odd_messages
 from tests.support import (
     add_rows,
@@ -197,3 +198,43 @@ def test_a_small_batch_handles_only_the_products_that_it_touches(spark, tmp_path
     ranking = streaming.stream_top_brands(spark, folder, tmp_path / "out")
     assert sorted(handled) == [("B0", 1, 50), ("B10", -1, -7)]
     assert_matches_statement(ranking, folder, "stream_top_brands")
+
+
+def test_the_live_ranking_needs_no_python_worker(spark, tmp_path, monkeypatch, capsys):
+    def explaining(consumer, rows, handle, run=Consumer.for_each_batch):
+        rows.explain()
+        run(consumer, rows, handle)
+
+    monkeypatch.setattr(Consumer, "for_each_batch", explaining)
+    folder = add_rows(tmp_path, "phone_messages", [message(1, payload())])
+    assert rows_of(streaming.stream_top_brands(spark, folder)) == [(1, "Acme", 1, 7)]
+    plan = capsys.readouterr().out
+    assert "from_json" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_the_live_ranking_passes_over_copies_and_messages_without_a_count(spark, tmp_path):
+    twice = [message(1, payload()), message(2, payload(duong_dan="", ten=""))] * 2
+    bodies = [None, b"", payload(duong_dan=None), payload(so_luong_binh_luan=None)]
+    uncounted = [message(3 + n, body, hours=1) for n, body in enumerate(bodies)]
+    for batch in (uncounted, twice, [], twice + uncounted):
+        folder = add_rows(tmp_path, "phone_messages", batch)
+        ranking = streaming.stream_top_brands(spark, folder, tmp_path / "out")
+    assert sorted(rows_of(ranking)) == [(1, "", 1, 7), (2, "Acme", 1, 7)]
+
+
+@pytest.mark.parametrize("products", [2, 20], ids=["rewritten", "patched"])
+def test_a_batch_that_fails_before_its_ranking_counts_once(spark, tmp_path, monkeypatch, products):
+    def failing(*_):
+        raise OSError("The store is away.")
+
+    first = [message(n, payload(duong_dan=f"u{n}")) for n in range(products)]
+    folder = add_rows(tmp_path, "phone_messages", first)
+    streaming.stream_top_brands(spark, folder, tmp_path / "out")
+
+    renamed = payload(duong_dan="u0", ten="Bolt x", so_luong_binh_luan="500")
+    add_rows(tmp_path, "phone_messages", [message(99, renamed)])
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="The store is away"):
+        broken.setattr(dashboards, "_store_ranking", failing)
+        streaming.stream_top_brands(spark, folder, tmp_path / "out")
+    ranking, others = streaming.stream_top_brands(spark, folder, tmp_path / "out"), products - 1
+    assert sorted(rows_of(ranking)) == [(1, "Bolt", 1, 500), (2, "Acme", others, 7 * others)]
