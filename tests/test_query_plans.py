@@ -5,8 +5,11 @@ from datetime import date
 
 import pytest
 
+from phoneshelf.functions import markup
 from phoneshelf.operators.shaping import cached
 from phoneshelf.plans import crawl, exploration, market, pricing
+from phoneshelf.plans.crawl import layout
+from phoneshelf.plans.crawl.scraping import page_contents
 from phoneshelf.plans.messages.cleaning import listings_of
 from phoneshelf.sources.tables import read_table
 from phoneshelf.streaming.staging import distinct_messages
@@ -49,6 +52,20 @@ def test_pages_are_reduced_before_they_are_grouped_or_joined(spark, small_dir, p
     assert "Python" not in plan and "CartesianProduct" not in plan
 
 
+def test_a_search_jumps_to_its_tag_and_ends_at_the_first_match(spark, small_dir, plan_of):
+    pages = read_table(spark, small_dir, "product_pages")
+    plan = plan_of(pages.select(markup.first_content("html", layout.SPEC_BOX).alias("box")))
+    assert re.search(r"regexp_extract\(html#\d+, <div", plan) and "regexp_extract_all" not in plan
+
+
+def test_a_page_carries_its_own_prices_only_without_options(spark):
+    # The pages are made up for the test.
+    price, option = '<p class="price">5</p>', '<i class="storage-item attribute-item">1TB</i>'
+    pages = spark.createDataFrame([(1, price), (2, price + option)], "fetch_id int, html string")
+    carried = dict(page_contents(pages).select("fetch_id", "page_prices").collect())
+    assert carried == {1: ["5", layout.DEFAULT_PRICES[1]], 2: None}
+
+
 def test_a_ranking_reads_two_columns_and_sorts_nothing_whole(spark, small_dir, plan_of):
     plan = plan_of(market.top_brands_by_comments(spark, small_dir))
     assert scanned_columns(plan) == {"hang_dien_thoai", "so_luong_binh_luan"}
