@@ -1,8 +1,8 @@
 """Profiles of any table: its size, its columns, its gaps and its numbers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,17 +17,31 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def size_check(copies: DataFrame, column_count: int, min_rows: int, min_columns: int) -> DataFrame:
+def size_figures() -> list[Column]:
+    """The aggregates from which ``size_check`` follows."""
+    row_count = F.coalesce(F.sum("copies"), F.lit(0))
+    return [row_count.alias("row_count"), F.count("*").alias("distinct_rows")]
+
+
+def size_check(
+    copies: DataFrame,
+    column_count: int,
+    min_rows: int,
+    min_columns: int,
+    tally: DataFrame | None = None,
+) -> DataFrame:
     """One row that says how large a table is, how much of it repeats and whether it is enough.
 
-    ``copies`` has one row per distinct row of the table, with its number of ``copies``.
+    ``copies`` has one row per distinct row of the table, with its number of ``copies``. It is not
+    read if its ``size_figures`` are given, as the one row of ``tally``.
     """
-    row_count = F.coalesce(F.sum("copies"), F.lit(0))
-    return copies.agg(
-        row_count.alias("row_count"),
+    tally = copies.agg(*size_figures()) if tally is None else tally
+    row_count, distinct_rows = F.col("row_count"), F.col("distinct_rows")
+    return tally.select(
+        row_count,
         F.lit(column_count).alias("column_count"),
-        F.count("*").alias("distinct_rows"),
-        (row_count - F.count("*")).alias("duplicate_rows"),
+        distinct_rows,
+        (row_count - distinct_rows).alias("duplicate_rows"),
         ((row_count >= min_rows) & F.lit(column_count >= min_columns)).alias("is_good"),
     )
 
@@ -54,18 +68,23 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def missing_values(rows: DataFrame) -> DataFrame:
-    """Every column's ``missing_count`` and ``missing_pct``, ranked from the emptiest."""
+def gap_figures(columns: Iterable[str]) -> list[Column]:
+    """The aggregates from which ``missing_values`` follows, for a table of these columns."""
+    return [F.count("*").alias("total"), F.array(*map(F.count, columns)).alias("counts")]
+
+
+def missing_values(rows: DataFrame, tally: DataFrame | None = None) -> DataFrame:
+    """Every column's ``missing_count`` and ``missing_pct``, ranked from the emptiest.
+
+    The rows are not read if their ``gap_figures`` are given, as the one row of ``tally``.
+    """
     names = rows.columns
+    tally = rows.agg(*gap_figures(names)) if tally is None else tally
     missing = F.col("total") - F.col("present")
-    per_column = (
-        rows.agg(F.count("*").alias("total"), F.array(*map(F.count, names)).alias("counts"))
-        .select("total", F.posexplode("counts").alias("position", "present"))
-        .select(
-            F.get(F.lit(names), "position").alias("column_name"),
-            missing.alias("missing_count"),
-            percent(missing, "total").alias("missing_pct"),
-        )
+    per_column = tally.select("total", F.posexplode("counts").alias("position", "present")).select(
+        F.get(F.lit(names), "position").alias("column_name"),
+        missing.alias("missing_count"),
+        percent(missing, "total").alias("missing_pct"),
     )
     return top(per_column, [F.desc("missing_count"), "column_name"], len(names), "missing_rank")
 

@@ -23,9 +23,9 @@ def distinct_listings(spark: SparkSession, data_dir: str, *columns: str) -> Data
     return once_per_distinct_row(listings, columns)
 
 
-def archive_size(distinct: DataFrame) -> DataFrame:
+def archive_size(distinct: DataFrame, tally: DataFrame | None = None) -> DataFrame:
     """The size check of an archive whose distinct listings, with their ``copies``, are given."""
-    return size_check(distinct, len(LISTING), MIN_ROWS, MIN_COLUMNS)
+    return size_check(distinct, len(LISTING), MIN_ROWS, MIN_COLUMNS, tally)
 
 
 def dataset_size_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The whole exploration as one job.
 
-Repeats are removed once. Two frequency tables, of the numbers and of the texts, then give both the
-profiles and everything that preparing the listings needs, so the listings are shuffled only once.
+Repeats are removed once, and the rows and gaps that remain are counted while they are stored. Two
+frequency tables, of the numbers and of the texts, then give both the other profiles and everything
+that preparing the listings needs, so the listings are shuffled only once.
 """
 
 import logging
@@ -15,6 +16,7 @@ from phoneshelf.functions.categories import base_colour
 from phoneshelf.functions.scores import camera_total
 from phoneshelf.operators.impute import fill_gaps, fit_fills
 from phoneshelf.operators.lookup import Lookup
+from phoneshelf.operators.profile import gap_figures, size_figures
 from phoneshelf.operators.readings import Readers, Readings
 from phoneshelf.operators.shaping import all_known
 from phoneshelf.plans.exploration import profiles
@@ -34,6 +36,15 @@ _READERS: Readers = {
 }
 
 
+def _stored_and_tallied(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listings as a scratch table, and one row of the size and gap figures seen on the way."""
+    seen, figures = Observation(), [*size_figures(), *gap_figures(LISTING)]
+    stored = scratch_table(distinct.observe(seen, *figures))
+    kinds = dict(stored.agg(*figures).dtypes)
+    values = [F.lit(value).cast(kinds[name]).alias(name) for name, value in seen.get.items()]
+    return stored, distinct.sparkSession.range(1, numPartitions=1).select(values)
+
+
 def _brands(texts: DataFrame) -> Lookup:
     buckets = brand_buckets(texts).select("hang_dien_thoai", "brand", "brand_group")
     return Lookup(buckets, ["hang_dien_thoai"])
@@ -67,17 +78,17 @@ def prepare_exploration_table(
     stored table omits the columns that were more than half empty; the returned rows keep them.
     """
     out_dir = output_folder(spark, out_dir, "exploration")
-    distinct = scratch_table(dedupe_listings(spark, data_dir))
+    distinct, tally = _stored_and_tallied(dedupe_listings(spark, data_dir))
     texts, numbers, gaps = side_by_side(
         spark,
         partial(profiles.text_counts, distinct, *CAMERA_TOTALS.values()),
         partial(profiles.number_counts, distinct),
-        partial(save_table, profiles.profile_gaps(distinct), child(out_dir, _GAPS_TABLE)),
+        partial(save_table, profiles.profile_gaps(distinct, tally), child(out_dir, _GAPS_TABLE)),
     )
     prepared = prepared_listings(distinct, numbers, texts)
     size, prices = Observation(), Observation()
     unpriced = F.count_if(~all_known(*filled_prices())).alias("unpriced")
-    sized = archive_size(distinct)
+    sized = archive_size(distinct, tally)
     checked = prepared.observe(prices, unpriced)
     save_tables(
         spark,

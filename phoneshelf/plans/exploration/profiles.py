@@ -39,9 +39,9 @@ COUNTED_ATTRIBUTES = (
 )
 
 
-def profile_gaps(distinct: DataFrame) -> DataFrame:
+def profile_gaps(distinct: DataFrame, tally: DataFrame | None = None) -> DataFrame:
     """The listing columns from the emptiest down, marking those that are too empty to keep."""
-    return missing_values(distinct.select(*LISTING)).select(
+    return missing_values(distinct.select(*LISTING), tally).select(
         "column_name",
         "missing_count",
         "missing_pct",

@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from phoneshelf.functions import markup
 from phoneshelf.operators.shaping import cached
@@ -83,6 +84,19 @@ def test_counting_distinct_listings_shuffles_only_what_is_reported(spark, small_
     assert "gia_moi" in shuffled and not shuffled & {"ten", "duong_dan", "cpu", "thiet_ke"}
 
 
+def test_the_exploration_scans_nothing_for_size_and_gaps(spark, small_dir, plan_of, monkeypatch):
+    written = {}
+
+    def recording(writer, path, write=DataFrameWriter.parquet):
+        written[path.rpartition("/")[2]] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    exploration.prepare_exploration_table(spark, small_dir)
+    for table in ("size_check", "missing_value_profile"):
+        assert "Scan parquet" not in plan_of(written[table])
+
+
 def test_scoring_never_shuffles_the_listings_for_their_texts(spark, small_dir, plan_of):
     assert "Exchange" not in plan_of(market.cpu_scores(spark, small_dir))
 
