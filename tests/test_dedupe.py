@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from phoneshelf.operators import dedupe
@@ -28,3 +29,27 @@ def test_dealing_rows_to_tasks_keeps_equal_ones_together(spark, monkeypatch):
     monkeypatch.setattr(dedupe, "_TASK_ROWS", 100)
     found = dict(rows_of(dedupe.first_copies(rows, "id").select("id", "copies")))
     assert found == {0: 2, 2: 2, 4: 2, 6: 200} | dict.fromkeys(range(206, 303), 1)
+
+
+def test_a_large_table_without_crowds_is_read_only_twice(spark, monkeypatch):
+    def counted(row):
+        reads.add(1)
+        return row
+
+    reads = spark.sparkContext.accumulator(0)
+    source = spark.sparkContext.parallelize([(n, n // 2, f"t{n // 2}") for n in range(300)], 2)
+    rows = spark.createDataFrame(source.map(counted), "id int, number int, text string")
+    monkeypatch.setattr(dedupe, "_TASK_ROWS", 100)
+    found = dict(rows_of(dedupe.first_copies(rows, "id").select("id", "copies")))
+    assert found == dict.fromkeys(range(0, 300, 2), 2) and reads.value == 600
+
+
+@pytest.mark.parametrize("numbers", [[], [None]], ids=["no numbers", "equal numbers"])
+def test_rows_that_differ_only_in_text_are_no_crowd(spark, monkeypatch, configure, numbers):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    text = F.when(F.col("id") < 400, F.col("id").cast("string")).alias("text")
+    constants = [F.lit(number).cast("int").alias("number") for number in numbers]
+    monkeypatch.setattr(dedupe, "_TASK_ROWS", 100)
+    found = dedupe.first_copies(spark.range(600).select("id", text, *constants), "id")
+    assert dict(rows_of(found.select("id", "copies"))) == dict.fromkeys(range(400), 1) | {400: 200}
+    assert max(size for _, size in rows_of(found.groupBy(F.spark_partition_id()).count())) <= 100
